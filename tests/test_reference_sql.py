@@ -1,0 +1,51 @@
+"""Each operator with a reference SQL statement returns what the statement returns."""
+
+import pytest
+
+from retailstar.operators import reference_sql, reference_sql_names
+from retailstar.plans import reports, star
+
+from frames import assert_same_rows, duckdb_over
+
+JOBS = {
+    "fact_sale": star.fact_sale,
+    "dim_product": star.dim_product,
+    "dim_customer": star.dim_customer,
+    "dim_customer_corrected": star.dim_customer_corrected,
+    "dim_branch": star.dim_branch,
+    "dim_employee": star.dim_employee,
+    "district_geography": star.district_geography,
+    "revenue_by_branch": reports.revenue_by_branch,
+    "revenue_by_state": reports.revenue_by_state,
+    "margin_by_product_group": reports.margin_by_product_group,
+    "supplier_revenue": reports.supplier_revenue,
+    "employee_sales_ranking": reports.employee_sales_ranking,
+    "top_products_per_group": reports.top_products_per_group,
+    "customer_lifetime_spend": reports.customer_lifetime_spend,
+    "basket_size_distribution": reports.basket_size_distribution,
+    "sales_by_marital_status_gender": reports.sales_by_marital_status_gender,
+    "income_band_spend": reports.income_band_spend,
+    "revenue_rollup_geography": reports.revenue_rollup_geography,
+    "product_group_state_cube": reports.product_group_state_cube,
+    "daily_revenue": reports.daily_revenue,
+    "cumulative_branch_revenue": reports.cumulative_branch_revenue,
+    "hour_of_day_profile": reports.hour_of_day_profile,
+    "branch_month_over_month": reports.branch_month_over_month,
+    "pareto_products": reports.pareto_products,
+}
+
+
+def test_every_statement_has_a_job():
+    assert set(reference_sql_names()) <= set(JOBS)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql(spark, data_dir, folder, name):
+    if name not in reference_sql_names():
+        pytest.skip("no reference statement")
+    root = f"{data_dir}/{folder}"
+    expected = duckdb_over(root).execute(reference_sql(name))
+    cols = [d[0] for d in expected.description]
+    df = JOBS[name](spark, root)
+    assert_same_rows(df, expected.fetchall(), columns=cols)
