@@ -6,9 +6,9 @@ from importlib import resources
 def reference_sql(name: str) -> str:
     """The plain-SQL statement of what the operator ``name`` computes.
 
-    The statements run unchanged on Spark SQL and DuckDB over the source tables
-    registered as views under their own names; tests compare each operator
-    with its statement.
+    The statements are written for DuckDB over the source tables registered as
+    views under their own names; tests compare each operator with its
+    statement on a second engine.
     """
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 

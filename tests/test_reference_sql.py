@@ -3,7 +3,7 @@
 import pytest
 
 from retailstar.operators import reference_sql, reference_sql_names
-from retailstar.plans import reports, star
+from retailstar.plans import customers, quality, reports, star
 
 from frames import assert_same_rows, duckdb_over
 
@@ -32,6 +32,19 @@ JOBS = {
     "hour_of_day_profile": reports.hour_of_day_profile,
     "branch_month_over_month": reports.branch_month_over_month,
     "pareto_products": reports.pareto_products,
+    "orphan_sale_items": quality.orphan_sale_items,
+    "dangling_reference_report": quality.dangling_reference_report,
+    "duplicate_sale_item_lines": quality.duplicate_sale_item_lines,
+    "duplicate_parent_ids": quality.duplicate_parent_ids,
+    "gender_code_profile": quality.gender_code_profile,
+    "star_row_accounting": quality.star_row_accounting,
+    "invalid_measure_lines": quality.invalid_measure_lines,
+    "late_arriving_sales": quality.late_arriving_sales,
+    "sales_without_lines": quality.sales_without_lines,
+    "customers_without_sales": quality.customers_without_sales,
+    "products_never_sold": quality.products_never_sold,
+    "customer_purchase_gaps": customers.customer_purchase_gaps,
+    "customer_rfm_scores": customers.customer_rfm_scores,
 }
 
 
