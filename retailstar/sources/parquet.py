@@ -40,6 +40,10 @@ def write_layer(
         raise ValueError(f"refusing to overwrite {path}: the data to write is read from it")
     if sort_by:
         df = df.orderBy(*sort_by)
+    elif partition_by:
+        # Group each partition value's rows into few files; adaptive execution
+        # splits a value too large for one task and merges small ones.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
