@@ -107,3 +107,27 @@ def customer_rfm_scores(tables: Tables) -> DataFrame:
         score("frequency").alias("f_score"),
         score("monetary").alias("m_score"),
     )
+
+
+def shopper_duplicate_candidates(tables: Tables) -> DataFrame:
+    """Pairs of customer ids that share a normalized name and a case-folded email.
+
+    Records with a NULL name or email are left out; repeated rows of one id
+    count once. The records are first reduced to distinct (id, key) pairs,
+    then joined on the key, keeping id_a < id_b.
+    """
+    from retailstar.functions.text import casefold, match_name
+
+    keyed = (
+        tables["shopper"]
+        .where(F.col("name").isNotNull() & F.col("email").isNotNull())
+        .select("id", match_name("name").alias("match_name"), casefold("email").alias("__email"))
+        .distinct()
+    )
+    a = keyed.select(F.col("id").alias("id_a"), "match_name", "__email")
+    b = keyed.select(F.col("id").alias("id_b"), F.col("match_name").alias("__name_b"), F.col("__email").alias("__email_b"))
+    pairs = a.join(
+        b,
+        (a["match_name"] == b["__name_b"]) & (a["__email"] == b["__email_b"]) & (a["id_a"] < b["id_b"]),
+    )
+    return pairs.select("id_a", "id_b", "match_name")

@@ -16,3 +16,8 @@ def customer_purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
 def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score customers 1 to 5 on recency, frequency and monetary value."""
     return customers.customer_rfm_scores(open_tables(spark, root))
+
+
+def shopper_duplicate_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of customer ids that share a normalized name and a case-folded email."""
+    return customers.shopper_duplicate_candidates(open_tables(spark, root))
