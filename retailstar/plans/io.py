@@ -31,6 +31,15 @@ def landing_csv_write(spark: SparkSession, root: str) -> DataFrame:
 INFERRED_TABLES = ("sale", "sale_item", "shopper", "product")
 
 
+def landing_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """Land every source table as CSV, then list the tables found in the landing layer."""
+    from retailstar.sources.discovery import discover
+
+    lake = Lake(scratch_path(spark, "lake"))
+    land(open_tables(spark, root), lake)
+    return discover(spark, lake.layer(LANDING)).select("table_name").distinct()
+
+
 def landing_csv_read(spark: SparkSession, root: str) -> DataFrame:
     """Land four tables as CSV and report the column types inferred from the text."""
     lake = Lake(scratch_path(spark, "lake"))

@@ -33,3 +33,25 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def cluster_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Spark settings sized for reading ``input_bytes`` on ``cores`` executor cores.
+
+    Shuffle partitions start at one per ``target_partition_bytes`` of input
+    (at least two waves of tasks) and adaptive execution coalesces the small
+    ones and splits skewed ones at run time. Pass the result to
+    ``SparkSession.builder.config(map=...)`` or ``spark-submit --conf``.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(min(target_partition_bytes, 512 << 20)),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
