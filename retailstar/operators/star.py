@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.amounts import line_amount
 from retailstar.functions.recode import recode_gender
-from retailstar.operators.joins import fixed_size, lookup
+from retailstar.operators.joins import fixed_size, flatten, join_lines, lookup
 from retailstar.sources.tables import Tables
 
 STAR_TABLES = ("fact_sale", "dim_product", "dim_customer", "dim_branch", "dim_employee")
@@ -69,9 +69,8 @@ def fact_sale(tables: Tables, extra_sale_columns: Sequence[str] = ()) -> DataFra
     product = tables["product"].select(
         F.col("id").alias("product_key"), "cost_price", "sale_price"
     )
-    joined = lines.join(sale, lines["id_sale"] == sale["sale_key"], "inner").join(
-        product, lines["id_product"] == product["product_key"], "inner"
-    )
+    joined = join_lines(sale, lines, key="sale_key", foreign_key="id_sale")
+    joined = joined.join(product, joined["id_product"] == product["product_key"], "inner")
     return joined.select(
         "sale_key",
         "customer_key",
@@ -117,10 +116,14 @@ def district_geography(tables: Tables) -> DataFrame:
         "id_city",
         "id_zone",
     )
-    city = tables["city"].select("id", F.col("name").alias("city_name"), "id_state")
-    out = lookup(district, fixed_size(city), "id_city", {"city_name": "city_name", "id_state": "id_state"})
-    out = lookup(out, fixed_size(tables.code_list("state")), "id_state", {"name": "state_name"})
-    out = lookup(out, fixed_size(tables.code_list("zone")), "id_zone", {"name": "zone_name"})
+    out = flatten(
+        district,
+        [
+            (fixed_size(tables["city"]), "id_city", {"name": "city_name", "id_state": "id_state"}),
+            (fixed_size(tables.code_list("state")), "id_state", {"name": "state_name"}),
+            (fixed_size(tables.code_list("zone")), "id_zone", {"name": "zone_name"}),
+        ],
+    )
     return out.select("district_key", "district_name", "zone_name", "city_name", "state_name")
 
 

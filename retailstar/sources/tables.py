@@ -60,11 +60,15 @@ class Tables(Mapping):
             self._frames[name] = self.spark.read.parquet(self.path(name))
         return self._frames[name]
 
+    def _names(self) -> list[str]:
+        names = list(SOURCE_TABLES) if self.folder is not None else []
+        return names + [n for n in self._frames if n not in names]
+
     def __iter__(self) -> Iterator[str]:
-        return iter(self._frames or SOURCE_TABLES)
+        return iter(self._names())
 
     def __len__(self) -> int:
-        return len(self._frames or SOURCE_TABLES)
+        return len(self._names())
 
     def with_frames(self, **frames: DataFrame) -> "Tables":
         """A copy where the given names are bound to other frames."""
