@@ -1,4 +1,4 @@
-"""Streaming jobs, fed sale lines in two rounds with a restart, end equal to batch results."""
+"""Streaming jobs, fed sale lines in two arrivals with restarts, end equal to batch results."""
 
 from pyspark.sql import functions as F
 
@@ -13,7 +13,7 @@ def _feed(spark, tables, tmp_path, start):
     half = F.pmod(F.xxhash64(*lines.columns), F.lit(2))
     source, target, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     for part in (0, 1):
-        lines.where(half == part).repartition(3).write.parquet(f"{source}/round={part}")
+        lines.where(half == part).repartition(3).write.parquet(f"{source}/arrival={part}")
         start(sales.read_lines(spark, f"{source}/*", files_per_batch=2), tables, target, ckpt).awaitTermination()
         start(sales.read_lines(spark, f"{source}/*", files_per_batch=2), tables, target, ckpt).awaitTermination()
     return spark.read.parquet(target)
