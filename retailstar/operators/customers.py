@@ -32,27 +32,32 @@ def customer_purchase_gaps(tables: Tables) -> DataFrame:
         .withColumn("__day", utc_date("sold_at"))
     )
     in_day = Window.partitionBy("customer_key", "__day").orderBy("__t", "id")
-    inner_gaps = (
+    days = (
         sales.withColumn("__gap", F.col("__t") - F.lag("__t").over(in_day))
-        .groupBy("customer_key")
-        .agg(F.max("__gap").alias("__inner"))
-    )
-    days = sales.groupBy("customer_key", "__day").agg(
-        F.min("__t").alias("__first"), F.max("__t").alias("__last"), F.count(F.lit(1)).alias("__n")
+        .groupBy("customer_key", "__day")
+        .agg(
+            F.min("__t").alias("__first"),
+            F.max("__t").alias("__last"),
+            F.count(F.lit(1)).alias("__n"),
+            F.max("__gap").alias("__inner"),
+        )
     )
     by_day = Window.partitionBy("customer_key").orderBy("__day")
-    cross = days.withColumn("__gap", F.col("__first") - F.lag("__last").over(by_day)).groupBy("customer_key").agg(
-        F.max("__gap").alias("__cross"),
-        F.sum("__n").alias("sales"),
-        F.min("__first").alias("__t0"),
-        F.max("__last").alias("__t1"),
+    out = (
+        days.withColumn("__cross", F.col("__first") - F.lag("__last").over(by_day))
+        .groupBy("customer_key")
+        .agg(
+            F.greatest(F.max("__inner"), F.max("__cross")).alias("__longest"),
+            F.sum("__n").alias("sales"),
+            F.min("__first").alias("__t0"),
+            F.max("__last").alias("__t1"),
+        )
+        .where(F.col("sales") >= 2)
     )
-    out = cross.join(inner_gaps, "customer_key").where(F.col("sales") >= 2)
-    longest = F.greatest(F.col("__inner"), F.col("__cross"))
     return out.select(
         "customer_key",
         F.col("sales").cast("bigint").alias("sales"),
-        F.floor(longest / F.lit(_MICROS)).cast("bigint").alias("max_gap_seconds"),
+        F.floor(F.col("__longest") / F.lit(_MICROS)).cast("bigint").alias("max_gap_seconds"),
         ((F.col("__t1") - F.col("__t0")) / F.lit(float(_MICROS)) / (F.col("sales") - 1)).alias("avg_gap_seconds"),
     )
 
@@ -81,8 +86,12 @@ def customer_rfm_scores(tables: Tables) -> DataFrame:
         F.countDistinct("sale_key").alias("frequency"),
         F.coalesce(F.sum("amount_sale_price"), F.lit(0.0)).alias("monetary"),
     )
-    spark = tables.spark
-    latest = fact.agg(F.max(utc_date("sold_at"))).scalar()
+    # Sums of doubles depend on the order they are added in; materialize the
+    # per-customer values once so every branch below sees the same ones (and
+    # the fact is read once).
+    shared_folder(tables.spark)
+    per_customer = per_customer.checkpoint(eager=True)
+    latest = per_customer.agg(F.max("__last")).scalar()
     n = per_customer.agg(F.count(F.lit(1))).scalar()
     base = per_customer.select(
         "customer_key",
@@ -90,10 +99,6 @@ def customer_rfm_scores(tables: Tables) -> DataFrame:
         "frequency",
         "monetary",
     )
-    # Sums of doubles depend on the order they are added in; materialize the
-    # values once so every branch below sees the same ones.
-    shared_folder(spark)
-    base = base.checkpoint(eager=True)
     out = base
     for column, worse_is_larger in (("recency_days", True), ("frequency", False), ("monetary", False)):
         out = out.join(_worse_count(base, column, worse_is_larger), column)

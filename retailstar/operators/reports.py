@@ -18,6 +18,7 @@ from retailstar.functions.calendar import iso_weekday, utc_date, utc_hour, utc_m
 from retailstar.operators.joins import fixed_size
 from retailstar.operators.ordered import global_running
 from retailstar.operators.star import dim_branch, dim_customer, fact_sale
+from retailstar.session import shared_folder
 from retailstar.sources.tables import Tables
 
 
@@ -251,6 +252,13 @@ def revenue_rollup_geography(tables: Tables) -> DataFrame:
     """
     per_branch = _per_branch(tables)
     joined = per_branch.join(fixed_size(dim_branch(tables)), "branch_key", "inner")
+    # One row per store and geography: small, so it is stored once and the
+    # four levels below read it instead of re-reading the fact.
+    per_store = joined.groupBy("state_name", "city_name", "district_name", "branch_key").agg(
+        F.sum("revenue").alias("revenue"), F.first("sales").alias("sales")
+    )
+    shared_folder(tables.spark)
+    joined = per_store.checkpoint(eager=True)
     levels = [
         (3, ["state_name", "city_name", "district_name"]),
         (2, ["state_name", "city_name"]),
@@ -365,7 +373,8 @@ def pareto_products(tables: Tables, share: float = 0.8) -> DataFrame:
         {"__running": ("sum", F.col("revenue"))},
         position="rank",
     )
-    total = per_product.agg(F.sum("revenue")).scalar()
+    # The running revenue at the last rank is the total.
+    total = ranked.agg(F.max_by("__running", "rank")).scalar()
     share_col = F.col("__running") / total
     preceding = (F.col("__running") - F.col("revenue")) / total
     return ranked.where(preceding < F.lit(share)).select(
