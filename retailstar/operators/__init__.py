@@ -3,7 +3,7 @@
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The plain-SQL statement of what the operator ``name`` computes.
 
     The statements are written for DuckDB over the source tables registered as
@@ -13,8 +13,8 @@ def reference_sql(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
-    """Names of the operators that have a reference SQL statement."""
+def sql_statement_names() -> list[str]:
+    """Names of the operators that have a SQL statement."""
     return sorted(
         p.name[: -len(".sql")] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql")
     )

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,6 +113,16 @@ def layer_tables(spark: SparkSession, lake: Lake, layer: str) -> Tables:
     return Tables(spark, lake.layer(layer), pattern="{root}/{name}")
 
 
+def _columns_if_present(tables: Tables, name: str) -> list[str]:
+    """A layer table's columns, or none when the table was never written."""
+    try:
+        return tables[name].columns
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
+
+
 def consolidate(
     spark: SparkSession,
     lake: Lake,
@@ -125,7 +136,7 @@ def consolidate(
     before writing. Returns the rows written per star table.
     """
     tables = layer_tables(spark, lake, NORMALIZATION)
-    check_columns({t: tables[t].columns for t in required}, required)
+    check_columns({t: _columns_if_present(tables, t) for t in required}, required)
     builders = star_builders(gender_preset=None)
 
     def one(name: str) -> int:

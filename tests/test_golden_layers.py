@@ -124,3 +124,13 @@ def test_extra_column_passes_normalization_not_the_fact(spark, lake):
     fact = spark.read.parquet(lake.table(CONSOLIDATION, "fact_sale"))
     assert "sold_at" not in fact.columns
     assert fact.where(F.col("sale_key") == 1).count() == 3
+
+
+def test_missing_table_is_reported_by_consolidation(spark, lake, tmp_path):
+    layers.normalize(spark, lake)
+    other = Lake(str(tmp_path / "other"))
+    for name in ("sale", "sale_item", "product"):
+        spark.read.parquet(lake.table(NORMALIZATION, name)).write.parquet(other.table(NORMALIZATION, name))
+    with pytest.raises(MissingColumnsError) as err:
+        layers.consolidate(spark, other)
+    assert "provider" in err.value.missing and err.value.missing["provider"] == ["id", "name"]

@@ -1,8 +1,8 @@
-"""Each operator with a reference SQL statement returns what the statement returns."""
+"""Each operator with a SQL statement returns what the statement returns on DuckDB."""
 
 import pytest
 
-from retailstar.operators import reference_sql, reference_sql_names
+from retailstar.operators import sql_statement, sql_statement_names
 from retailstar.plans import customers, quality, reports, star
 
 from frames import assert_same_rows, duckdb_over
@@ -49,16 +49,16 @@ JOBS = {
 
 
 def test_every_statement_has_a_job():
-    assert set(reference_sql_names()) <= set(JOBS)
+    assert set(sql_statement_names()) <= set(JOBS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, data_dir, folder, name):
-    if name not in reference_sql_names():
-        pytest.skip("no reference statement")
+def test_job_matches_its_sql_statement(spark, data_dir, folder, name):
+    if name not in sql_statement_names():
+        pytest.skip("no SQL statement")
     root = f"{data_dir}/{folder}"
-    expected = duckdb_over(root).execute(reference_sql(name))
+    expected = duckdb_over(root).execute(sql_statement(name))
     cols = [d[0] for d in expected.description]
     df = JOBS[name](spark, root)
     assert_same_rows(df, expected.fetchall(), columns=cols)
