@@ -41,3 +41,11 @@ def dim_employee(spark: SparkSession, root: str) -> DataFrame:
 def district_geography(spark: SparkSession, root: str) -> DataFrame:
     """Districts with zone, city and state names."""
     return star.district_geography(open_tables(spark, root))
+
+
+def star_checksums(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and an order-independent checksum of each of the five star tables."""
+    from retailstar.operators.checksums import checksums
+
+    tables = open_tables(spark, root)
+    return checksums(spark, {name: build(tables) for name, build in star.star_builders().items()})

@@ -134,3 +134,17 @@ def test_missing_table_is_reported_by_consolidation(spark, lake, tmp_path):
     with pytest.raises(MissingColumnsError) as err:
         layers.consolidate(spark, other)
     assert "provider" in err.value.missing and err.value.missing["provider"] == ["id", "name"]
+
+
+def test_csv_refresh_matches_direct_build_checksums(spark, sf001, tmp_path):
+    from retailstar.operators.checksums import checksums
+    from retailstar.operators.star import star_builders
+    from retailstar.sources.tables import open_tables
+
+    tables = open_tables(spark, sf001)
+    lake = Lake(str(tmp_path / "lake"))
+    layers.land(tables, lake)
+    layers.refresh(spark, lake.root)
+    stored = {n: spark.read.parquet(lake.table(CONSOLIDATION, n)) for n in EXPECTED}
+    direct = {n: build(tables) for n, build in star_builders().items()}
+    assert sorted(checksums(spark, stored).collect()) == sorted(checksums(spark, direct).collect())
