@@ -9,8 +9,6 @@ per partition) and only then meet their parents.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,53 +77,42 @@ def orphan_sale_items(tables: Tables) -> DataFrame:
     return out.where(no_sale | no_product).select("id_sale", "id_product", "quantity", reason.alias("reason"))
 
 
-def dangling_reference_report(tables: Tables) -> DataFrame:
-    """NULL and dangling foreign keys for every reference between the tables.
-
-    Each child table is read once: its foreign-key columns are unpivoted into
-    (column, key) rows and counted per distinct key, which Spark combines
-    map-side. The counts then meet the distinct ids of all parents in one join.
-    """
-    children: dict[str, list[str]] = {}
-    for child, column, _ in REFERENCES:
-        children.setdefault(child, []).append(column)
-
-    counted = []
-    for child, columns in children.items():
-        pairs = ", ".join(f"'{c}', CAST(`{c}` AS BIGINT)" for c in columns)
-        keys = tables[child].selectExpr(f"stack({len(columns)}, {pairs}) AS (child_column, __key)")
-        counted.append(
-            keys.groupBy("child_column", "__key")
-            .agg(F.count(F.lit(1)).alias("__n"))
-            .select(F.lit(child).alias("child_table"), "child_column", "__key", "__n")
-        )
-    per_key = reduce(DataFrame.unionByName, counted)
-
-    links = tables.spark.createDataFrame(
-        list(REFERENCES), "child_table string, child_column string, parent_table string"
-    )
-    parents = reduce(
-        DataFrame.unionByName,
-        [
-            parent_ids(tables, p).select(F.lit(p).alias("__parent"), "__parent_id")
-            for p in sorted({p for _, _, p in REFERENCES})
-        ],
-    ).withColumn("__found", F.lit(True))
-    keyed = per_key.join(F.broadcast(links), ["child_table", "child_column"])
-    joined = keyed.join(
-        parents,
-        (keyed["parent_table"] == parents["__parent"]) & (keyed["__key"] == parents["__parent_id"]),
-        "left",
-    )
+def _reference_counts(tables: Tables, child: str, column: str, parent: str) -> DataFrame:
+    per_key = tables[child].groupBy(F.col(column).alias("__key")).agg(F.count(F.lit(1)).alias("__n"))
+    ids = parent_ids(tables, parent).withColumn("__found", F.lit(True))
+    joined = per_key.join(ids, per_key["__key"] == ids["__parent_id"], "left")
     dangling = F.col("__key").isNotNull() & F.col("__found").isNull()
-    return joined.groupBy("child_table", "child_column", "parent_table").agg(
-        F.sum("__n").cast("bigint").alias("rows"),
+    return joined.agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("__key").isNull(), F.col("__n"))), F.lit(0)).cast("bigint").alias("null_refs"),
         F.coalesce(F.sum(F.when(dangling, F.col("__n"))), F.lit(0)).cast("bigint").alias("dangling_refs"),
         F.count(F.when(dangling, F.lit(1))).cast("bigint").alias("dangling_keys"),
+    ).select(
+        F.lit(child).alias("child_table"),
+        F.lit(column).alias("child_column"),
+        F.lit(parent).alias("parent_table"),
+        "rows",
+        "null_refs",
+        "dangling_refs",
+        "dangling_keys",
     )
 
 
+def dangling_reference_report(tables: Tables) -> DataFrame:
+    """NULL and dangling foreign keys for every reference between the tables.
+
+    One small plan per reference: the child's key column alone is read (a
+    columnar scan, so three references of one table cost about one scan of
+    three columns), counted per distinct key, and joined to the parent's
+    distinct ids, which Spark broadcasts while they are small.
+    """
+    parts = [_reference_counts(tables, c, col, p) for c, col, p in REFERENCES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def duplicate_sale_item_lines(tables: Tables) -> DataFrame:
     """Sale lines stored two or more times with identical values (NULL equals NULL)."""
     return (
