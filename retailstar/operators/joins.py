@@ -12,15 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def fixed_size(df: DataFrame) -> DataFrame:
-    """Mark a table whose size does not grow with the data for broadcasting.
+# Largest row count broadcast by ``fixed_size``.
+FIXED_SIZE_MAX_ROWS = 200_000
 
-    Only the geography and code lists qualify: they describe the chain itself
-    (a few thousand rows at most) and stay the same at every scale. Growing
-    tables are left to Spark's size-checked join selection and adaptive
-    execution.
+
+def fixed_size(df: DataFrame, max_rows: int = FIXED_SIZE_MAX_ROWS) -> DataFrame:
+    """Broadcast a table that describes the chain itself, after checking its size.
+
+    Only the geography and code lists are passed here: they stay the same at
+    every scale (a few thousand rows). The check counts at most
+    ``max_rows + 1`` rows; a table above the bound is not hinted and Spark's
+    own size-based join selection and adaptive execution decide. Growing tables
+    are never passed here.
     """
-    return F.broadcast(df)
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
 
 
 def lookup(

@@ -31,3 +31,18 @@ def test_unused_columns_are_not_read(spark, sf001):
     sale_scan = [line for line in fact_plan.split("\n") if "/sale.parquet" in line][0]
     assert "sold_at" not in sale_scan
     assert "isnotnull(id" in fact_plan.lower()
+
+
+def test_fixed_size_broadcasts_only_below_the_bound(spark):
+    from retailstar.operators.joins import fixed_size
+
+    small = fixed_size(spark.range(10), max_rows=100)
+    large = fixed_size(spark.range(1000), max_rows=100)
+    probe = spark.range(5000).withColumnRenamed("id", "k")
+    assert "Broadcast" in _plan(probe.join(small, probe.k == small.id))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "Broadcast" not in _plan(probe.join(large, probe.k == large.id))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
