@@ -1,7 +1,6 @@
 """CSV dialect, discovery and Parquet layer behaviour on small made-up files."""
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F

@@ -148,3 +148,16 @@ def test_csv_refresh_matches_direct_build_checksums(spark, sf001, tmp_path):
     stored = {n: spark.read.parquet(lake.table(CONSOLIDATION, n)) for n in EXPECTED}
     direct = {n: build(tables) for n, build in star_builders().items()}
     assert sorted(checksums(spark, stored).collect()) == sorted(checksums(spark, direct).collect())
+
+
+def test_sorted_consolidation_orders_files_by_key(spark, sf001, tmp_path):
+    from retailstar.sources.parquet import read_in_file_order
+    from retailstar.sources.tables import open_tables
+
+    lake = Lake(str(tmp_path / "lake"))
+    layers.normalize_tables(open_tables(spark, sf001), lake)
+    layers.consolidate(spark, lake, sort=True)
+    for name, key in (("fact_sale", "sale_key"), ("dim_customer", "customer_key")):
+        rows = read_in_file_order(spark, lake.table(CONSOLIDATION, name)).select("position", key).collect()
+        keys = [r[1] for r in sorted(rows)]
+        assert keys == sorted(keys) and [r[0] for r in sorted(rows)] == list(range(1, len(rows) + 1))
