@@ -380,3 +380,46 @@ def pareto_products(tables: Tables, share: float = 0.8) -> DataFrame:
     return ranked.where(preceding < F.lit(share)).select(
         F.col("rank").cast("bigint").alias("rank"), "product_key", "revenue", share_col.alias("cumulative_share")
     )
+
+
+def product_return_rate(tables: Tables) -> DataFrame:
+    """Per product: lines, return lines (negative quantity), quantities sold and returned.
+
+    ``return_rate`` is return lines over all lines of the product; zero and
+    NULL quantities count as lines but neither as sales nor as returns.
+    """
+    fact = fact_sale(tables)
+    q = F.col("quantity")
+    agg = fact.groupBy("product_key").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(q < 0, F.lit(1))).alias("return_lines"),
+        F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).cast("bigint").alias("sold_quantity"),
+        F.coalesce(F.sum(F.when(q < 0, -q)), F.lit(0)).cast("bigint").alias("returned_quantity"),
+    )
+    return agg.withColumn("return_rate", F.col("return_lines") / F.col("lines"))
+
+
+def customer_cohort_retention(tables: Tables) -> DataFrame:
+    """Share of each monthly cohort of new customers still buying n months later.
+
+    A customer's cohort is the UTC month of their first purchase. Fact rows
+    are first reduced to one row per customer and active month, so a heavy
+    customer costs at most one row per month.
+    """
+    fact = fact_with_time(tables).where(F.col("customer_key").isNotNull())
+    active = fact.select("customer_key", utc_month("sold_at").alias("month")).distinct()
+    first = active.groupBy("customer_key").agg(F.min("month").alias("cohort_month"))
+    joined = active.join(first, "customer_key")
+    offset = F.months_between("month", "cohort_month").cast("int")
+    counts = joined.groupBy("cohort_month", offset.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers")
+    )
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    out = counts.join(sizes, "cohort_month")
+    return out.select(
+        "cohort_month",
+        "months_since",
+        "customers",
+        "cohort_size",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"),
+    )

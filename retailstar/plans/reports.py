@@ -91,3 +91,13 @@ def branch_month_over_month(spark: SparkSession, root: str) -> DataFrame:
 def pareto_products(spark: SparkSession, root: str) -> DataFrame:
     """The top products by revenue until they make ``share`` of all revenue."""
     return reports.pareto_products(open_tables(spark, root))
+
+
+def product_return_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: lines, return lines (negative quantity), quantities sold and returned."""
+    return reports.product_return_rate(open_tables(spark, root))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each monthly cohort of new customers still buying n months later."""
+    return reports.customer_cohort_retention(open_tables(spark, root))

@@ -32,6 +32,8 @@ JOBS = {
     "hour_of_day_profile": reports.hour_of_day_profile,
     "branch_month_over_month": reports.branch_month_over_month,
     "pareto_products": reports.pareto_products,
+    "product_return_rate": reports.product_return_rate,
+    "customer_cohort_retention": reports.customer_cohort_retention,
     "orphan_sale_items": quality.orphan_sale_items,
     "dangling_reference_report": quality.dangling_reference_report,
     "duplicate_sale_item_lines": quality.duplicate_sale_item_lines,
