@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.operators.normalize import apply_rules, check_columns, default_rules
+from retailstar.operators.quality import orphan_sale_items
 from retailstar.operators.star import REQUIRED_COLUMNS, STAR_TABLES, star_builders
 from retailstar.session import scratch_path
 from retailstar.sources.csv import LANDING as LANDING_DIALECT
@@ -123,17 +124,24 @@ def _columns_if_present(tables: Tables, name: str) -> list[str]:
         raise
 
 
+# Table of sale lines the fact drops, stored next to it.
+QUARANTINE_TABLE = "orphan_sale_items"
+
+
 def consolidate(
     spark: SparkSession,
     lake: Lake,
     sort: bool = False,
     required: Mapping[str, Iterable[str]] = REQUIRED_COLUMNS,
+    quarantine: bool = True,
 ) -> dict[str, int]:
     """Build the fact and four dimensions from the normalization layer.
 
     The shopper gender is already recoded there, so the customer dimension
     keeps it as stored. With ``sort`` each table is globally sorted by its key
-    before writing. Returns the rows written per star table.
+    before writing. With ``quarantine`` the sale lines whose sale or product
+    is missing are also stored, with the reason, as ``orphan_sale_items``
+    next to the fact. Returns the rows written per star table.
     """
     tables = layer_tables(spark, lake, NORMALIZATION)
     check_columns({t: _columns_if_present(tables, t) for t in required}, required)
@@ -146,7 +154,11 @@ def consolidate(
             df, lambda d: write_layer(d, lake.table(CONSOLIDATION, name), sort_by=[key] if key else ())
         )
 
-    return _each_table(STAR_TABLES, one)
+    counts = _each_table(STAR_TABLES, one)
+    if quarantine:
+        orphans = orphan_sale_items(tables)
+        write_layer(orphans, lake.table(CONSOLIDATION, QUARANTINE_TABLE))
+    return counts
 
 
 def refresh(spark: SparkSession, lake_root: str, rules=None, sort: bool = False) -> dict[str, int]:

@@ -161,3 +161,9 @@ def test_sorted_consolidation_orders_files_by_key(spark, sf001, tmp_path):
         rows = read_in_file_order(spark, lake.table(CONSOLIDATION, name)).select("position", key).collect()
         keys = [r[1] for r in sorted(rows)]
         assert keys == sorted(keys) and [r[0] for r in sorted(rows)] == list(range(1, len(rows) + 1))
+
+
+def test_orphan_lines_are_stored_next_to_the_fact(spark, lake):
+    layers.refresh(spark, lake.root)
+    orphans = spark.read.parquet(lake.table(CONSOLIDATION, layers.QUARANTINE_TABLE))
+    assert sorted(tuple(r) for r in orphans.collect()) == [(1, 9, 1, "no_product"), (9, 1, 1, "no_sale")]
