@@ -70,3 +70,28 @@ def test_match_name(spark):
     got = [r.m for r in df.select(match_name("n").alias("m")).collect()]
     assert got == ["joão da silva", "strasse", "strasse", None]
     assert df.select(casefold("n").alias("c")).collect()[2].c == "strasse"
+
+
+def test_recommendations_with_ids_beyond_32_bits(spark, sf001):
+    tables = open_tables(spark, sf001)
+    big = 10**12
+    shifted = tables.with_frames(
+        sale=tables["sale"].withColumn("id_customer", F.col("id_customer") + big),
+        sale_item=tables["sale_item"].withColumn("id_product", F.col("id_product") + big),
+        product=tables["product"].withColumn("id", F.col("id") + big),
+    )
+    wide = models.product_recommendations(shifted, n=3)
+    customers = shifted["sale"].select(F.col("id_customer").alias("customer_key")).distinct()
+    products = shifted["product"].select(F.col("id").alias("product_key"))
+    assert wide.count() > 0
+    assert wide.join(customers, "customer_key", "left_anti").count() == 0
+    assert wide.join(products, "product_key", "left_anti").count() == 0
+    fact = models.fact_with_time(shifted).where("customer_key is not null")
+    bought = fact.groupBy("customer_key", "product_key").agg(F.sum("quantity").alias("q")).where("q > 0")
+    assert wide.join(bought, ["customer_key", "product_key"]).count() == 0
+
+
+def test_dense_index_is_a_gapless_numbering(spark):
+    df = spark.createDataFrame([(5,), (3,), (3,), (10**15,), (-2,)], "k bigint")
+    got = sorted(tuple(r) for r in models.dense_index(df, "k", "i").collect())
+    assert got == [(-2, 0), (3, 1), (5, 2), (10**15, 3)]
