@@ -36,3 +36,20 @@ def test_streaming_customer_spend_equals_batch(spark, sf001, tmp_path):
           & (F.coalesce(F.abs(F.col("g.revenue") - F.col("w.revenue")), F.lit(0.0)) < 1e-6))
     )
     assert bad.count() == 0
+
+
+def test_streaming_hourly_revenue_equals_batch(spark, sf001, tmp_path):
+    from retailstar.functions.calendar import utc_hour_start
+
+    tables = open_tables(spark, sf001)
+    got = _feed(spark, tables, tmp_path, sales.start_hourly_revenue)
+    fact = fact_sale(tables, extra_sale_columns=("sold_at",)).where(F.col("branch_key").isNotNull())
+    want = fact.groupBy("branch_key", utc_hour_start("sold_at").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("amount_sale_price").alias("revenue")
+    )
+    joined = got.alias("g").join(want.alias("w"), ["branch_key", "hour_start"], "full_outer")
+    bad = joined.where(
+        ~(F.col("g.lines").eqNullSafe(F.col("w.lines"))
+          & (F.coalesce(F.abs(F.col("g.revenue") - F.col("w.revenue")), F.lit(0.0)) < 1e-6))
+    )
+    assert bad.count() == 0
