@@ -86,3 +86,26 @@ def test_sample_is_repeatable_and_real(spark, sf001):
     assert len(ids) == len(set(ids)) > 0
     assert sorted(ids) == sorted(r.id for r in b.collect())
     assert a.join(tables["sale"].select("id"), "id", "left_anti").count() == 0
+
+
+def test_basket_quantiles_within_rank_bounds(spark, sf001):
+    from retailstar.operators.star import fact_sale
+
+    tables = open_tables(spark, sf001)
+    got = {r.branch_key: r for r in approx.approx_basket_value_quantiles(tables).collect()}
+    baskets = (
+        fact_sale(tables).where("branch_key IS NOT NULL").groupBy("branch_key", "sale_key")
+        .agg(F.sum("amount_sale_price").alias("v")).where("v IS NOT NULL")
+    )
+    values = {}
+    for r in baskets.collect():
+        values.setdefault(r.branch_key, []).append(r.v)
+    assert set(got) == set(values)
+    for key, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        assert got[key].baskets == n
+        for q, est in ((0.5, got[key].p50), (0.9, got[key].p90)):
+            lo = sum(1 for v in vs if v < est)
+            hi = sum(1 for v in vs if v <= est)
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n, (key, q)
