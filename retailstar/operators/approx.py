@@ -78,3 +78,14 @@ def sale_sample_by_branch(tables: Tables, fraction: float = 0.01, seed: int = 42
     draw = F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(scale))
     picked = sale.where(draw < F.lit(int(fraction * scale)))
     return picked.dropDuplicates(["id"]).select("id", "id_customer", "id_branch", "id_employee", "sold_at")
+
+
+def merged_customer_estimate(sketches: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Distinct customers over several stores' (or periods') sketches, without the sales.
+
+    ``sketches`` is the output of ``customer_sketches`` (or any table with a
+    ``customer_sketch`` column); ``by`` groups the sketches to merge, and an
+    empty ``by`` merges them all.
+    """
+    merged = sketches.groupBy(*(by or [])).agg(F.hll_union_agg("customer_sketch").alias("__sketch"))
+    return merged.select(*(by or []), F.hll_sketch_estimate("__sketch").cast("bigint").alias("approx_customers"))

@@ -36,6 +36,7 @@ def counted_write(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Run ``write`` on ``df`` and return the number of rows it wrote.
 
     The count is observed during the write itself, with no second pass.
+    ``write`` must not add a global sort: sort ``df`` before passing it.
     """
     obs = Observation()
     write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
@@ -149,10 +150,11 @@ def consolidate(
 
     def one(name: str) -> int:
         df = builders[name](tables)
-        key = df.columns[0] if sort else None
-        return counted_write(
-            df, lambda d: write_layer(d, lake.table(CONSOLIDATION, name), sort_by=[key] if key else ())
-        )
+        if sort:
+            # Sort before observing: the range sort samples its input in a
+            # separate pass, which would count observed rows twice.
+            df = df.orderBy(df.columns[0])
+        return counted_write(df, lambda d: write_layer(d, lake.table(CONSOLIDATION, name)))
 
     counts = _each_table(STAR_TABLES, one)
     if quarantine:

@@ -109,3 +109,10 @@ def test_basket_quantiles_within_rank_bounds(spark, sf001):
             lo = sum(1 for v in vs if v < est)
             hi = sum(1 for v in vs if v <= est)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n, (key, q)
+
+
+def test_merged_sketches_estimate_all_stores(spark, sf001):
+    tables = open_tables(spark, sf001)
+    total = approx.merged_customer_estimate(approx.customer_sketches(tables)).first().approx_customers
+    exact = tables["sale"].where("id_branch IS NOT NULL").select(F.countDistinct("id_customer")).first()[0]
+    assert abs(total - exact) <= 0.05 * exact

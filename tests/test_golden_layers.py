@@ -156,7 +156,8 @@ def test_sorted_consolidation_orders_files_by_key(spark, sf001, tmp_path):
 
     lake = Lake(str(tmp_path / "lake"))
     layers.normalize_tables(open_tables(spark, sf001), lake)
-    layers.consolidate(spark, lake, sort=True)
+    counts = layers.consolidate(spark, lake, sort=True)
+    assert counts == {n: spark.read.parquet(lake.table(CONSOLIDATION, n)).count() for n in counts}
     for name, key in (("fact_sale", "sale_key"), ("dim_customer", "customer_key")):
         rows = read_in_file_order(spark, lake.table(CONSOLIDATION, name)).select("position", key).collect()
         keys = [r[1] for r in sorted(rows)]

@@ -47,3 +47,16 @@ def test_database_to_star(spark, data_dir, tmp_path):
     direct = {n: build(tables) for n, build in star_builders().items()}
     assert sorted(checksums(spark, stored).collect()) == sorted(checksums(spark, direct).collect())
     assert stored["fact_sale"].where(F.col("sale_key").isNull()).count() == 0
+
+
+def test_command_line_land_and_refresh(spark, data_dir, tmp_path, capsys):
+    from retailstar import cli
+
+    tables = open_tables(spark, f"{data_dir}/sf0.001")
+    url = _load(spark, tables)
+    lake = str(tmp_path / "lake")
+    landed = cli.main(["land", lake, "--url", url, "--driver", DERBY, "--split", "sale=id", "--partitions", "3"], spark)
+    assert landed == {n: tables[n].count() for n in SOURCE_TABLES}
+    star = cli.main(["refresh", lake, "--sort"], spark)
+    assert star == {name: build(tables).count() for name, build in star_builders().items()}
+    assert '"fact_sale"' in capsys.readouterr().out
