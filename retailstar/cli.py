@@ -1,8 +1,9 @@
 """Command-line entry point for the layer jobs, for a scheduler or ``spark-submit``.
 
-    spark-submit retailstar/cli.py land --url jdbc:postgresql://db/store \\
-        --split sale=id --split sale_item=id_sale --partitions 64 s3a://bucket/lake
-    spark-submit retailstar/cli.py refresh s3a://bucket/lake
+    spark-submit --py-files retailstar.zip retailstar/cli.py land \\
+        --url jdbc:postgresql://db/store --split sale=id --split sale_item=id_sale \\
+        --partitions 64 s3a://bucket/lake
+    spark-submit --py-files retailstar.zip retailstar/cli.py refresh s3a://bucket/lake
 
 ``land`` exports every source table over JDBC to ``<lake>/landing``;
 ``normalize``, ``consolidate`` and ``refresh`` (both) build the later layers.
