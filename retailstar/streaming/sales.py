@@ -37,20 +37,27 @@ def fact_rows(lines: DataFrame, tables: Tables, with_time: bool = False) -> Data
     return fact_sale(tables.with_frames(sale_item=lines), extra_sale_columns=extra)
 
 
-def _start(df: DataFrame, checkpoint: str, output_mode: str, sink) -> StreamingQuery:
-    """Start a query that processes what is available now and then stops."""
+# Default trigger: process everything that has arrived, then stop (a scheduled
+# catch-up run). Pass e.g. {"processingTime": "1 minute"} to keep running.
+CATCH_UP = {"availableNow": True}
+
+
+def _start(df: DataFrame, checkpoint: str, output_mode: str, sink, trigger: dict | None) -> StreamingQuery:
+    """Start a query with its checkpoint folder and trigger."""
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return sink(writer).trigger(availableNow=True).start()
+    return sink(writer).trigger(**(trigger or CATCH_UP)).start()
 
 
-def start_fact_sale(lines: DataFrame, tables: Tables, target: str, checkpoint: str) -> StreamingQuery:
+def start_fact_sale(
+    lines: DataFrame, tables: Tables, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Append fact rows to the Parquet table ``target`` as micro-batches complete.
 
     The file sink records each batch in its own log, so a batch is visible
     exactly once even if it is replayed after a failure.
     """
     rows = fact_rows(lines, tables)
-    return _start(rows, checkpoint, "append", lambda w: w.format("parquet").option("path", target))
+    return _start(rows, checkpoint, "append", lambda w: w.format("parquet").option("path", target), trigger)
 
 
 def _replace_table(target: str):
@@ -73,9 +80,12 @@ def hourly_revenue(lines: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def start_hourly_revenue(lines: DataFrame, tables: Tables, target: str, checkpoint: str) -> StreamingQuery:
+def start_hourly_revenue(
+    lines: DataFrame, tables: Tables, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Keep the table ``target`` equal to the current hourly revenue after each batch."""
-    return _start(hourly_revenue(lines, tables), checkpoint, "complete", lambda w: w.foreachBatch(_replace_table(target)))
+    sink = lambda w: w.foreachBatch(_replace_table(target))
+    return _start(hourly_revenue(lines, tables), checkpoint, "complete", sink, trigger)
 
 
 def customer_spend(lines: DataFrame, tables: Tables) -> DataFrame:
@@ -102,6 +112,9 @@ def customer_spend(lines: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def start_customer_spend(lines: DataFrame, tables: Tables, target: str, checkpoint: str) -> StreamingQuery:
+def start_customer_spend(
+    lines: DataFrame, tables: Tables, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Keep the table ``target`` equal to the current per-customer totals after each batch."""
-    return _start(customer_spend(lines, tables), checkpoint, "complete", lambda w: w.foreachBatch(_replace_table(target)))
+    sink = lambda w: w.foreachBatch(_replace_table(target))
+    return _start(customer_spend(lines, tables), checkpoint, "complete", sink, trigger)

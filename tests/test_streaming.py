@@ -53,3 +53,19 @@ def test_streaming_hourly_revenue_equals_batch(spark, sf001, tmp_path):
           & (F.coalesce(F.abs(F.col("g.revenue") - F.col("w.revenue")), F.lit(0.0)) < 1e-6))
     )
     assert bad.count() == 0
+
+
+def test_processing_time_trigger_keeps_running(spark, sf001, tmp_path):
+    tables = open_tables(spark, sf001)
+    source = str(tmp_path / "src")
+    tables["sale_item"].write.parquet(f"{source}/arrival=0")
+    query = sales.start_fact_sale(
+        sales.read_lines(spark, f"{source}/*"), tables, str(tmp_path / "out"), str(tmp_path / "ckpt"),
+        trigger={"processingTime": "1 second"},
+    )
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == fact_sale(tables).count()
