@@ -18,12 +18,16 @@ from retailstar.sources.tables import Tables
 
 
 def transactions(tables: Tables) -> DataFrame:
-    """One row per sale: ``items``, its distinct product keys."""
+    """One row per sale: ``items``, its distinct product keys.
+
+    Callers cache the result: FP-growth reads it several times, and its
+    frequent sets are computed from it lazily.
+    """
     return fact_sale(tables).groupBy("sale_key").agg(F.collect_set("product_key").alias("items"))
 
 
-def _mine(baskets: DataFrame, min_count: int, min_confidence: float = 0.0) -> FPGrowthModel:
-    n = baskets.count()
+def _mine(baskets: DataFrame, n: int, min_count: int, min_confidence: float = 0.0) -> FPGrowthModel:
+    """Fit FP-growth on ``n`` transactions, keeping sets in at least ``min_count`` of them."""
     # FP-growth keeps sets with freq >= ceil(minSupport * n); aim half a
     # transaction below min_count so rounding cannot lose the boundary.
     support = max(min_count - 0.5, 0.5) / max(n, 1)
@@ -39,7 +43,7 @@ def frequent_itemsets(tables: Tables, min_support: float = 0.002) -> DataFrame:
     """Every product set contained in at least ``min_support`` of the transactions."""
     baskets = transactions(tables).cache()
     n = baskets.count()
-    model = _mine(baskets, _min_count(min_support, n))
+    model = _mine(baskets, n, _min_count(min_support, n))
     sets = model.freqItemsets.where(F.col("freq") >= F.lit(min_support * n))
     return sets.select(
         F.array_sort("items").alias("items"), F.size("items").alias("size"), F.col("freq").cast("bigint").alias("freq")
@@ -50,7 +54,7 @@ def association_rules(tables: Tables, min_support: float = 0.002, min_confidence
     """Rules X → y over the frequent sets, with confidence, lift and support."""
     baskets = transactions(tables).cache()
     n = baskets.count()
-    model = _mine(baskets, _min_count(min_support, n), min_confidence)
+    model = _mine(baskets, n, _min_count(min_support, n), min_confidence)
     frequent = model.freqItemsets.where(F.col("freq") >= F.lit(min_support * n)).select(
         F.array_sort("items").alias("__set")
     )
@@ -69,7 +73,7 @@ def product_pair_affinity(tables: Tables, min_sales: int = 20) -> DataFrame:
     """Product pairs bought together in at least ``min_sales`` sales, with lift."""
     baskets = transactions(tables).cache()
     n = baskets.count()
-    sets = _mine(baskets, min_sales).freqItemsets.where(F.col("freq") >= min_sales)
+    sets = _mine(baskets, n, min_sales).freqItemsets.where(F.col("freq") >= min_sales)
     singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("__item"), F.col("freq").alias("__f"))
     pairs = sets.where(F.size("items") == 2).select(
         F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"), F.col("freq").alias("pair_sales")
