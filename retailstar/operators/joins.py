@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 FIXED_SIZE_MAX_ROWS = 200_000
 
 
+def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` only if it has at most ``max_rows`` rows (at most that many are counted)."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def fixed_size(df: DataFrame, max_rows: int = FIXED_SIZE_MAX_ROWS) -> DataFrame:
     """Broadcast a table that describes the chain itself, after checking its size.
 
@@ -25,9 +32,7 @@ def fixed_size(df: DataFrame, max_rows: int = FIXED_SIZE_MAX_ROWS) -> DataFrame:
     own size-based join selection and adaptive execution decide. Growing tables
     are never passed here.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return checked_broadcast(df, max_rows)
 
 
 def lookup(

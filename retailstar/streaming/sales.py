@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailstar.functions.calendar import utc_hour_start
+from retailstar.operators.joins import checked_broadcast
 from retailstar.operators.star import fact_sale
 from retailstar.sources.tables import Tables
 
@@ -31,10 +32,17 @@ def read_lines(spark: SparkSession, folder: str, files_per_batch: int | None = N
     return reader.parquet(folder)
 
 
+# Largest product table broadcast to the stream. Micro-batches run without
+# adaptive execution, so a shuffle join could not split a product that sits on
+# a large share of all lines; broadcasting avoids the shuffle altogether.
+STREAM_PRODUCT_MAX_ROWS = 2_000_000
+
+
 def fact_rows(lines: DataFrame, tables: Tables, with_time: bool = False) -> DataFrame:
     """Fact rows of streaming sale lines, joined with the sale and product tables."""
     extra = ("sold_at",) if with_time else ()
-    return fact_sale(tables.with_frames(sale_item=lines), extra_sale_columns=extra)
+    product = checked_broadcast(tables["product"], STREAM_PRODUCT_MAX_ROWS)
+    return fact_sale(tables.with_frames(sale_item=lines, product=product), extra_sale_columns=extra)
 
 
 # Default trigger: process everything that has arrived, then stop (a scheduled
