@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -60,15 +60,20 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
 def read_in_file_order(spark: SparkSession, path: str, position: str = "position") -> DataFrame:
     """Read a table with each row's 1-based place in file-name order, then row order.
 
-    Each file's row count gives the offset of the next file; offsets are one
-    row per file, and the position is offset + the row's index in its file.
+    Each file's row count gives the offset of the files after it; the offsets
+    are a running sum over the files (computed in parallel, as a large table
+    has many files), and a row's position is its file's offset plus its index
+    in the file.
     """
+    from retailstar.operators.ordered import global_running
+
     df = spark.read.parquet(path).select(
         "*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row")
     )
     counts = df.groupBy("__file").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__file", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    offsets = global_running(
+        counts, [F.col("__file").asc()], {"__before": ("sum", F.col("__n"))}, inclusive=False
+    ).select("__file", F.coalesce(F.col("__before"), F.lit(0)).alias("__offset"))
     out = df.join(offsets, "__file")
     return out.withColumn(position, F.col("__offset") + F.col("__row") + F.lit(1)).drop(
         "__file", "__row", "__offset"
