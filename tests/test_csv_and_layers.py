@@ -102,3 +102,20 @@ def test_partition_replace(spark, tmp_path):
     write_layer(df, path, partition_by=["day"], replace_partitions=True)
     write_layer(df.where("day = 'b'"), path, partition_by=["day"], replace_partitions=True)
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "a"), (2, "a"), (3, "b")]
+
+
+def test_landing_twice_leaves_one_exact_copy(spark, data_dir, tmp_path):
+    from retailstar.plans.layers import land
+    from retailstar.sources.lake import LANDING, Lake
+    from retailstar.sources.tables import open_tables
+
+    tables = open_tables(spark, f"{data_dir}/odd")
+    lake = Lake(str(tmp_path / "lake"))
+    names = ("shopper", "sale", "product")
+    for _ in range(2):
+        counts = land(tables, lake, names)
+    for name in names:
+        source = tables[name]
+        back = read_csv(spark, lake.table(LANDING, name), schema=source.schema)
+        assert counts[name] == source.count()
+        assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
