@@ -107,7 +107,10 @@ def snapshot_diff(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return committed.read_committed(spark, path, HISTORY_SCHEMA)
+    """The price history: closed periods plus the open (current) ones."""
+    closed = committed.read_committed(spark, f"{path.rstrip('/')}/closed", HISTORY_SCHEMA)
+    current = committed.read_committed(spark, f"{path.rstrip('/')}/current", HISTORY_SCHEMA)
+    return closed.unionByName(current)
 
 
 def apply_price_snapshot(
@@ -116,18 +119,27 @@ def apply_price_snapshot(
     """Apply one daily product snapshot to the stored price history (type-2).
 
     Open periods whose prices changed, or whose product is gone, close on the
-    snapshot date; changed and new products open a period there. Closed periods
-    keep their values. The history is written to a new folder and committed,
-    so a stopped run leaves the previous history in place.
+    snapshot date; changed and new products open a period there. The history
+    has two parts: closed periods, which never change again and are only
+    appended to, and open periods, one per live product, which are replaced.
+    A run therefore costs the size of the catalogue, not of the history.
+    Each commit records the snapshot day: a rerun of an applied day changes
+    nothing, and a rerun after a stop between the two commits only commits
+    the open part.
     """
-    history = read_history(spark, path)
+    root = path.rstrip("/")
+    closed_path, current_path = f"{root}/closed", f"{root}/current"
+    day_number = _day_number(snapshot_date)
+    if day_number in {c.high_water for c in committed.commits(spark, current_path)}:
+        return
+    closing_done = day_number in {c.high_water for c in committed.commits(spark, closed_path)}
+    current = committed.read_committed(spark, current_path, HISTORY_SCHEMA)
     day = F.lit(snapshot_date).cast("date")
-    closed = history.where(~F.col("is_current"))
-    current = history.where(F.col("is_current")).select(
+    open_rows = current.select(
         F.col("id").alias("__hid"), *[F.col(c).alias(f"h_{c}") for c in columns], "valid_from"
     )
     snap = snapshot.select(F.col("id").alias("__sid"), *[F.col(c).alias(f"s_{c}") for c in columns])
-    j = current.join(snap, current["__hid"] == snap["__sid"], "full_outer")
+    j = open_rows.join(snap, open_rows["__hid"] == snap["__sid"], "full_outer")
     same = F.lit(True)
     for c in columns:
         same = same & F.col(f"h_{c}").eqNullSafe(F.col(f"s_{c}"))
@@ -144,4 +156,22 @@ def apply_price_snapshot(
         F.col("__sid").alias("id"), *[F.col(f"s_{c}").alias(c) for c in columns],
         day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"),
     )
-    _rewrite(spark, path, closed.unionByName(keep_open).unionByName(close).unionByName(open_new))
+    # Write both parts before committing either, so that the closing rows and
+    # the new open rows come from the same read of the open part.
+    closed_dir = None
+    if not closing_done:
+        closed_dir = committed.new_data_dir(closed_path)
+        close.write.parquet(closed_dir)
+    current_dir = committed.new_data_dir(current_path)
+    keep_open.unionByName(open_new).write.parquet(current_dir)
+    if closed_dir is not None:
+        committed.commit(spark, closed_path, closed_dir, replaces=False, high_water=day_number)
+    committed.commit(spark, current_path, current_dir, replaces=True, high_water=day_number)
+
+
+def _day_number(day) -> int:
+    """Days since 1970-01-01 of a date, kept with each commit of the history."""
+    import datetime as dt
+
+    value = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
+    return (value - dt.date(1970, 1, 1)).days

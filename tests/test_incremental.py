@@ -70,3 +70,44 @@ def test_price_history(spark, tmp_path):
         (2, d2): (None, True), (3, d1): (d2, False), (3, d3): (None, True),
     }
     assert {(r[0], r[3]): (r[4], r[5]) for r in got} == expected
+
+
+def test_price_history_reruns_change_nothing(spark, tmp_path, monkeypatch):
+    from retailstar.sources import committed
+
+    schema = "id bigint, name string, cost_price double, sale_price double"
+    day1, day2 = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
+    first = spark.createDataFrame([(1, "a", 1.0, 2.0), (2, "b", 1.0, 3.0)], schema)
+    second = spark.createDataFrame([(1, "a", 1.5, 2.0)], schema)
+
+    def history(path):
+        return sorted(map(tuple, incremental.read_history(spark, path).collect()), key=repr)
+
+    clean = str(tmp_path / "clean")
+    incremental.apply_price_snapshot(spark, clean, first, day1)
+    incremental.apply_price_snapshot(spark, clean, second, day2)
+    want = history(clean)
+    assert want == sorted([
+        (1, 1.0, 2.0, day1, day2, False), (1, 1.5, 2.0, day2, None, True), (2, 1.0, 3.0, day1, day2, False),
+    ], key=repr)
+    incremental.apply_price_snapshot(spark, clean, second, day2)
+    assert history(clean) == want
+
+    # A stop after the closing rows were committed, before the open rows were.
+    stopped = str(tmp_path / "stopped")
+    incremental.apply_price_snapshot(spark, stopped, first, day1)
+    real_commit = committed.commit
+
+    def stop_on_open_part(spark_, path, data_dir, replaces, high_water=None):
+        if path.endswith("/current") and high_water == (day2 - dt.date(1970, 1, 1)).days:
+            raise RuntimeError("stopped")
+        return real_commit(spark_, path, data_dir, replaces, high_water)
+
+    monkeypatch.setattr(committed, "commit", stop_on_open_part)
+    try:
+        incremental.apply_price_snapshot(spark, stopped, second, day2)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(committed, "commit", real_commit)
+    incremental.apply_price_snapshot(spark, stopped, second, day2)
+    assert history(stopped) == want
