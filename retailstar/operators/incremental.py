@@ -175,3 +175,22 @@ def _day_number(day) -> int:
 
     value = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
     return (value - dt.date(1970, 1, 1)).days
+
+
+def fact_by_date(tables: Tables) -> DataFrame:
+    """Fact rows with ``sale_date``, the UTC date of their sale."""
+    from retailstar.functions.calendar import utc_date
+
+    fact = fact_sale(tables, extra_sale_columns=("sold_at",))
+    return fact.withColumn("sale_date", utc_date("sold_at")).drop("sold_at")
+
+
+def replace_dates(batch: DataFrame, path: str) -> None:
+    """Store ``batch`` in the date-partitioned table at ``path``, replacing only its dates.
+
+    Dates absent from the batch keep their files. Spark stages the new files
+    and swaps the touched date folders when the write commits.
+    """
+    from retailstar.sources.parquet import write_layer
+
+    write_layer(batch, path, partition_by=["sale_date"], replace_partitions=True)
