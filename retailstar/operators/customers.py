@@ -102,7 +102,10 @@ def customer_rfm_scores(tables: Tables) -> DataFrame:
     out = base
     for column, worse_is_larger in (("recency_days", True), ("frequency", False), ("monetary", False)):
         out = out.join(_worse_count(base, column, worse_is_larger), column)
-    score = lambda c: (F.lit(1) + F.floor(F.lit(5) * F.col(f"__w_{c}") / n)).cast("int")
+
+    def score(column: str) -> Column:
+        return (F.lit(1) + F.floor(F.lit(5) * F.col(f"__w_{column}") / n)).cast("int")
+
     return out.select(
         "customer_key",
         "recency_days",

@@ -69,11 +69,15 @@ def start_fact_sale(
 
 
 def _replace_table(target: str):
-    """A batch writer that replaces ``target`` with the batch (a complete result)."""
+    """A sink that replaces ``target`` with each batch (a complete result)."""
+
     def write(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)
 
-    return write
+    def sink(writer):
+        return writer.foreachBatch(write)
+
+    return sink
 
 
 def hourly_revenue(lines: DataFrame, tables: Tables) -> DataFrame:
@@ -92,8 +96,7 @@ def start_hourly_revenue(
     lines: DataFrame, tables: Tables, target: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep the table ``target`` equal to the current hourly revenue after each batch."""
-    sink = lambda w: w.foreachBatch(_replace_table(target))
-    return _start(hourly_revenue(lines, tables), checkpoint, "complete", sink, trigger)
+    return _start(hourly_revenue(lines, tables), checkpoint, "complete", _replace_table(target), trigger)
 
 
 def customer_spend(lines: DataFrame, tables: Tables) -> DataFrame:
@@ -124,5 +127,4 @@ def start_customer_spend(
     lines: DataFrame, tables: Tables, target: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep the table ``target`` equal to the current per-customer totals after each batch."""
-    sink = lambda w: w.foreachBatch(_replace_table(target))
-    return _start(customer_spend(lines, tables), checkpoint, "complete", sink, trigger)
+    return _start(customer_spend(lines, tables), checkpoint, "complete", _replace_table(target), trigger)
