@@ -46,3 +46,13 @@ def test_fixed_size_broadcasts_only_below_the_bound(spark):
         assert "Broadcast" not in _plan(probe.join(large, probe.k == large.id))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_incremental_filter_reaches_the_line_scan(spark, sf001):
+    from pyspark.sql import functions as F
+
+    tables = open_tables(spark, sf001)
+    newer = tables.with_frames(sale=tables["sale"].where(F.col("id") > 1000))
+    plan = _plan(star.fact_sale(newer))
+    line_scan = [line for line in plan.split("\n") if "sale_item.parquet" in line][0]
+    assert "GreaterThan(id_sale,1000)" in line_scan
