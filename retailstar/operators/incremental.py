@@ -33,7 +33,9 @@ def append_new_sales(spark: SparkSession, path: str, tables: Tables) -> int:
     The highest loaded ``sale_key`` is kept in the fact table's commit log.
     Only sales above it are read (the filter reaches the sale scan), their
     fact rows go to a new folder, and the commit records the new mark. A run
-    with no new sale appends nothing.
+    with no new sale appends nothing. Sale ids are given in arrival order, so
+    the mark is safe; lines added later to an already loaded sale are not
+    picked up (reload the fact for such corrections).
     """
     mark = committed.high_water(spark, path)
     sale = tables["sale"]
