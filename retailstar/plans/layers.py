@@ -78,13 +78,16 @@ def normalize(
     rules=None,
     required: Mapping[str, Iterable[str]] = REQUIRED_COLUMNS,
     dialect: CsvDialect = LANDING_DIALECT,
+    schemas: Mapping[str, object] | None = None,
 ) -> dict[str, int]:
     """Convert every landed table to typed Parquet at ``normalization/<table>``.
 
     Tables are discovered under the landing folder. Every table's header is
     checked for the columns the star reads before anything is written; a
     table that lacks them stops the job with an error naming it. Column types
-    are inferred from the text. Returns the rows written per table.
+    are inferred from the text, which reads each file twice; a table given a
+    schema in ``schemas`` is read once with it. Returns the rows written per
+    table.
     """
     rules = default_rules() if rules is None else rules
     landing = lake.layer(LANDING)
@@ -92,8 +95,11 @@ def normalize(
     headers = {n: header_columns(spark, lake.table(LANDING, n), dialect) for n in names}
     check_columns(headers, {t: c for t, c in required.items() if t in headers})
 
+    schemas = dict(schemas or {})
+
     def one(name: str) -> int:
-        df = apply_rules(name, read_csv(spark, lake.table(LANDING, name), dialect), rules)
+        landed = read_csv(spark, lake.table(LANDING, name), dialect, schema=schemas.get(name))
+        df = apply_rules(name, landed, rules)
         return counted_write(df, lambda d: write_layer(d, lake.table(NORMALIZATION, name)))
 
     return _each_table(names, one)

@@ -168,3 +168,11 @@ def test_orphan_lines_are_stored_next_to_the_fact(spark, lake):
     layers.refresh(spark, lake.root)
     orphans = spark.read.parquet(lake.table(CONSOLIDATION, layers.QUARANTINE_TABLE))
     assert sorted(tuple(r) for r in orphans.collect()) == [(1, 9, 1, "no_product"), (9, 1, 1, "no_sale")]
+
+
+def test_normalize_with_a_known_schema(spark, lake):
+    layers.normalize(spark, lake, schemas={"sale_item": "id_sale bigint, id_product bigint, quantity int"})
+    lines = spark.read.parquet(lake.table(NORMALIZATION, "sale_item"))
+    assert lines.dtypes == [("id_sale", "bigint"), ("id_product", "bigint"), ("quantity", "int")]
+    assert lines.count() == 7
+    assert dict(spark.read.parquet(lake.table(NORMALIZATION, "sale")).dtypes)["id"] == "int"
