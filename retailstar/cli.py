@@ -35,6 +35,11 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("lake")
         if name != "normalize":
             p.add_argument("--sort", action="store_true", help="sort each star table by its key")
+        if name != "consolidate":
+            p.add_argument(
+                "--schema", action="append", default=[], metavar="TABLE=DDL",
+                help="read TABLE with this schema instead of inferring it (one pass less)",
+            )
     return parser
 
 
@@ -61,11 +66,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         source = JdbcSource(spark, args.url, SOURCE_TABLES, splits, args.partitions, **options)
         counts = layers.land(source, lake)
     elif args.command == "normalize":
-        counts = layers.normalize(spark, lake)
+        counts = layers.normalize(spark, lake, schemas=dict(s.split("=", 1) for s in args.schema))
     elif args.command == "consolidate":
         counts = layers.consolidate(spark, lake, sort=args.sort)
     else:
-        counts = layers.refresh(spark, lake.root, sort=args.sort)
+        schemas = dict(s.split("=", 1) for s in args.schema)
+        counts = layers.refresh(spark, lake.root, sort=args.sort, schemas=schemas)
     print(json.dumps(counts, sort_keys=True))
     return counts
 

@@ -169,10 +169,12 @@ def consolidate(
     return counts
 
 
-def refresh(spark: SparkSession, lake_root: str, rules=None, sort: bool = False) -> dict[str, int]:
+def refresh(
+    spark: SparkSession, lake_root: str, rules=None, sort: bool = False, schemas: Mapping[str, object] | None = None
+) -> dict[str, int]:
     """Landed CSV files to the finished star in one run: normalize, then consolidate."""
     lake = Lake(lake_root)
-    normalize(spark, lake, rules)
+    normalize(spark, lake, rules, schemas=schemas)
     return consolidate(spark, lake, sort=sort)
 
 

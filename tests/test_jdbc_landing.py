@@ -57,6 +57,6 @@ def test_command_line_land_and_refresh(spark, data_dir, tmp_path, capsys):
     lake = str(tmp_path / "lake")
     landed = cli.main(["land", lake, "--url", url, "--driver", DERBY, "--split", "sale=id", "--partitions", "3"], spark)
     assert landed == {n: tables[n].count() for n in SOURCE_TABLES}
-    star = cli.main(["refresh", lake, "--sort"], spark)
+    star = cli.main(["refresh", lake, "--sort", "--schema", "sale_item=id_sale bigint, id_product bigint, quantity int"], spark)
     assert star == {name: build(tables).count() for name, build in star_builders().items()}
     assert '"fact_sale"' in capsys.readouterr().out
