@@ -41,7 +41,9 @@ def global_running(
     ``inclusive`` the current row counts; otherwise only rows before it. NULL
     inputs are skipped, and a running value is NULL while no non-NULL input has
     been seen. Rows that tie on the whole order get an arbitrary but fixed
-    order, so give a unique order when positions must be repeatable.
+    order, so give a unique order when positions must be repeatable. Rows that
+    tie also share a range partition, so the order should be (nearly) unique:
+    every caller here orders distinct keys or ids.
     """
     aggregates = dict(aggregates or {})
     spark = df.sparkSession
