@@ -95,3 +95,18 @@ def test_dense_index_is_a_gapless_numbering(spark):
     df = spark.createDataFrame([(5,), (3,), (3,), (10**15,), (-2,)], "k bigint")
     got = sorted(tuple(r) for r in models.dense_index(df, "k", "i").collect())
     assert got == [(-2, 0), (3, 1), (5, 2), (10**15, 3)]
+
+
+def test_every_customer_gets_n_new_products_when_enough_exist(spark, sf001):
+    tables = open_tables(spark, sf001)
+    n = 5
+    recs = models.product_recommendations(tables, n=n)
+    fact = models.fact_with_time(tables).where("customer_key is not null")
+    bought = fact.groupBy("customer_key", "product_key").agg(F.sum("quantity").alias("q")).where("q > 0")
+    products = bought.select("product_key").distinct().count()
+    per_customer = bought.groupBy("customer_key").agg(F.count(F.lit(1)).alias("b"))
+    got = recs.groupBy("customer_key").agg(F.count(F.lit(1)).alias("r"))
+    joined = per_customer.join(got, "customer_key", "left").fillna(0, ["r"])
+    short = joined.where(F.col("r") < F.least(F.lit(n), F.lit(products) - F.col("b")))
+    assert short.count() == 0
+    assert per_customer.agg(F.max("b")).first()[0] > 50
