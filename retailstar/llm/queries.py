@@ -9,8 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm import decontamination, exact_dedup, language, mixing, quality, simhash
+from retailstar.llm import (
+    decontamination, exact_dedup, language, line_dedup, mixing, quality, simhash, url_filter, warc,
+)
 from retailstar.llm.frames import held_out
+from retailstar.llm.url_filter import Rule
+from retailstar.session import scratch_path
+
+# Which parts of the crawl to use: a rule holds for its host and all hosts below it.
+CRAWL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -55,3 +68,27 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How often the training mix takes each document: doc_id, source, size, source_size, target, passes, taken."""
     return mixing.mix_sources(table(spark, root, "documents"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the crawl rules allow each page: page_id, host, path, rule, verdict."""
+    return url_filter.judge_urls(table(spark, root, "pages"), CRAWL_RULES)
+
+
+def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of each document that copy an earlier line: doc_id, lines, dropped."""
+    return line_dedup.repeated_lines(table(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages, archived as WARC and read back: page_id, payload_bytes, payload_digest, record_type, refers_to."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(table(spark, root, "pages"), path)
+    page = lambda record: F.regexp_extract(record, r":(-?\d+)>$", 1).try_cast("long")
+    return warc.captures(warc.read_records(spark, path)).select(
+        page(F.col("record_id")).alias("page_id"),
+        "response.payload_bytes",
+        "response.payload_digest",
+        F.col("response.type").alias("record_type"),
+        page(F.col("response.refers_to")).alias("refers_to"),
+    )
