@@ -8,7 +8,8 @@ merge groups by that whole content, not only by its digest:
    ``salts`` groups, any other in one;
 3. the winners of those salted groups are merged into one winner.
 
-Only step 2 moves texts of the whole corpus, once; step 3 moves a few texts.
+Step 2 moves the texts once. Step 3 moves those of frequent contents only: any
+other has a single group by then.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.llm.frames import unused
+from retailstar.llm.frames import stored, unused
 
 # At most this many contents can each have over 1/FREQUENT_SHARE of the rows.
 FREQUENT_SHARE = 1000
@@ -25,7 +26,10 @@ BLANKS = " \t\n\u000b\f\r"
 
 def content_of(text: Column) -> Column:
     """The text without its ASCII blanks; null counts as empty."""
-    return F.translate(F.coalesce(text, F.lit("")), BLANKS, "")
+    content = F.coalesce(text, F.lit(""))
+    for blank in BLANKS:
+        content = F.replace(content, F.lit(blank), F.lit(""))
+    return content
 
 
 def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", salts: int = 64) -> DataFrame:
@@ -37,43 +41,38 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     An empty table gives an empty result; other columns are ignored. Two
     different contents with one SHA-256 stop the job with an error.
     """
-    text = F.col(text_col)
-    rows = docs.select(
-        F.col(id_col).alias("doc_id"),
-        F.coalesce(F.char_length(text), F.lit(0)).alias("chars"),
-        F.sha2(content_of(text), 256).alias("digest"),
-        content_of(text).alias("content"),
-    )
-    digests = rows.select("doc_id", "digest")
-    counts = digests.groupBy("digest").agg(F.count("*").alias("n"))
+    doc_id, text = F.col(id_col).alias("doc_id"), F.col(text_col)
+    digests = stored(docs.select(doc_id, F.sha2(content_of(text), 256).alias("digest")), "digests")
     total = digests.agg(F.count("*").alias("total"))
     frequent = F.broadcast(  # fewer than FREQUENT_SHARE rows by its own condition
-        counts.join(F.broadcast(total), F.col("n") * FREQUENT_SHARE > F.col("total")).select("digest")
+        digests.groupBy("digest").agg(F.count("*").alias("n"))
+        .join(F.broadcast(total), F.col("n") * FREQUENT_SHARE > F.col("total"))
+        .select("digest", F.lit(True).alias("frequent"))
     )
-
     best = F.min(F.struct((-F.col("chars")).alias("shorter"), F.col("doc_id").isNull().alias("no_id"), "doc_id"))
-    single = (
-        rows.join(frequent, "digest", "left_anti")
-        .groupBy("digest", "content")
-        .agg(best.alias("best"), F.count("*").alias("size"))
-    )
-    salted = (
-        rows.join(frequent, "digest", "left_semi")
-        .groupBy("digest", "content", F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"))
+    groups = (
+        docs.select(doc_id, F.coalesce(F.char_length(text), F.lit(0)).alias("chars"), content_of(text).alias("content"))
+        .withColumn("digest", F.sha2("content", 256))
+        .join(frequent, "digest", "left")
+        .withColumn("salt", F.when(F.col("frequent"), F.pmod(F.xxhash64("doc_id"), F.lit(salts))))
+        .groupBy("digest", "content", "salt")
         .agg(best.alias("best"), F.count("*").alias("size"))
-        .groupBy("digest", "content")
-        .agg(F.min("best").alias("best"), F.sum("size").alias("size"))
     )
     winners = (
-        single.select("digest", "best", "size")
-        .unionByName(salted.select("digest", "best", "size"))
+        groups.select("digest", F.when(F.col("salt").isNotNull(), F.col("content")).alias("content"), "salt", "best", "size")
+        .groupBy("digest", "content")
+        .agg(F.min("best").alias("best"), F.sum("size").alias("size"), F.sum(F.isnull("salt").cast("int")).alias("unsalted"))
         .groupBy("digest")
-        .agg(F.min("best").alias("best"), F.sum("size").alias("size"), F.count("*").alias("contents"))
+        .agg(
+            F.min("best").alias("best"),
+            F.sum("size").alias("group_size"),
+            F.greatest(F.count("*"), F.max("unsalted")).alias("contents"),
+        )
         .select(
             "digest",
-            F.when(F.col("contents") > 1, F.raise_error(F.lit("different texts share a SHA-256")).cast("bigint"))
-            .otherwise(F.col("size")).alias("group_size"),
             F.col("best.doc_id").alias("keep_id"),
+            F.when(F.col("contents") == 1, F.col("group_size"))
+            .otherwise(F.raise_error(F.lit("different texts share a SHA-256")).cast("bigint")).alias("group_size"),
         )
     )
     return digests.join(winners, "digest").select(
