@@ -84,33 +84,35 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text_lines = docs.where(F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("number", "text")
     ).withColumn("words", _words(F.col("text")))
-    # Two 64-bit hashes of its words stand for a line.
-    line = F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit("line"), "words").alias("b")).alias("line")
+    # Two 64-bit hashes of its words stand for a content. One is enough to see that halves belong to different lines.
+    content = F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit("line"), "words").alias("b")).alias("content")
     lines = stored(
-        text_lines.select("doc_id", "number", (F.size("words") > 0).alias("has_words"), line, _half_keys(F.col("words")).alias("halves")),
+        text_lines.select("doc_id", "number", (F.size("words") > 0).alias("has_words"), content, _half_keys(F.col("words")).alias("halves")),
         "lines",
     )
-    firsts = lines.where("has_words").groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"))
+    # From here on a line's first place, document and number, identifies it.
+    firsts = lines.where("has_words").groupBy("content").agg(F.min(F.struct("doc_id", "number")).alias("line"))
 
-    halves = lines.select("line", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high")
-    candidates = halves.join(shared, "half", "left_semi").select("line").distinct()
+    halves = lines.select(F.col("content.a").alias("a"), F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low <> high")
+    candidates = halves.join(shared, "half", "left_semi").select("a").distinct()
     texts = stored(
-        text_lines.where(F.size("words") >= LEAST_WORDS).select(line, "words")
-        .join(candidates, "line", "left_semi").dropDuplicates(["line"]).join(firsts, "line"),
+        text_lines.where(F.size("words") >= LEAST_WORDS).select(F.xxhash64("words").alias("a"), "text")
+        .join(candidates, "a", "left_semi")
+        .select(_words(F.col("text")).alias("words")).select(content, "words")
+        .dropDuplicates(["content"]).join(firsts, "content").select("line", "words"),
         "candidates",
     )
-    variants = _variants(texts.select("line", "words")).join(texts.select("line", "first"), "line")
-    member = F.struct("first", "line", "deleted")
     nearest = (
-        variants.withColumn("earliest", F.min(member).over(Window.partitionBy("key")))
-        .where(F.col("earliest.first") < F.col("first"))
+        _variants(texts)
+        .withColumn("earliest", F.min(F.struct("line", "deleted")).over(Window.partitionBy("key")))
+        .where(F.col("earliest.line") < F.col("line"))
         .groupBy("line").agg(F.min(F.struct("earliest", "place", "deleted")).alias("copy"))
         .select("line", "copy.*")
     )
     earlier = texts.select(F.col("line").alias("earlier"), F.col("words").alias("earlier_words"))
     copies = (
-        nearest.join(texts.select("line", "words"), "line").join(earlier, F.col("earliest.line") == F.col("earlier"))
+        nearest.join(texts, "line").join(earlier, F.col("earliest.line") == F.col("earlier"))
         .where(
             _without(F.col("words"), F.col("place"), F.col("deleted"))
             == _without(F.col("earlier_words"), F.col("place"), F.col("earliest.deleted"))
@@ -118,10 +120,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .select("line", F.lit(True).alias("copied"))
     )
     fate = firsts.join(copies, "line", "left")
-    here = F.struct("doc_id", "number")
-    drop = F.col("copied").isNotNull() | (F.col("first") < here)
+    drop = F.col("copied").isNotNull() | (F.col("line") < F.struct("doc_id", "number"))
     return (
-        lines.select("doc_id", "number", "line").join(fate, "line", "left")
+        lines.select("doc_id", "number", "content").join(fate, "content", "left")
         .groupBy("doc_id")
         .agg(
             (F.max("number") + 1).cast("long").alias("lines"),
