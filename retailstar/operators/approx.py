@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailstar.operators.reports import product_sales
 from retailstar.operators.star import fact_sale
 from retailstar.sources.tables import Tables
 
@@ -61,7 +62,7 @@ def approx_top_products(tables: Tables, k: int = 50) -> DataFrame:
     counts are exact, well inside an error bound of N/k. The top ``k`` are
     then taken without sorting all products.
     """
-    counts = fact_sale(tables).groupBy("product_key").agg(F.count(F.lit(1)).alias("approx_lines"))
+    counts = product_sales(tables).groupBy("product_key").agg(F.sum("lines").alias("approx_lines"))
     return counts.orderBy(F.col("approx_lines").desc(), F.col("product_key").asc()).limit(k)
 
 

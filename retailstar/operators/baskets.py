@@ -70,22 +70,31 @@ def association_rules(tables: Tables, min_support: float = 0.002, min_confidence
 
 
 def product_pair_affinity(tables: Tables, min_sales: int = 20) -> DataFrame:
-    """Product pairs bought together in at least ``min_sales`` sales, with lift."""
-    baskets = transactions(tables).cache()
-    n = baskets.count()
-    sets = _mine(baskets, n, min_sales).freqItemsets.where(F.col("freq") >= min_sales)
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("__item"), F.col("freq").alias("__f"))
-    pairs = sets.where(F.size("items") == 2).select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"), F.col("freq").alias("pair_sales")
+    """Product pairs bought together in at least ``min_sales`` sales, with lift.
+
+    A pair can't be in more sales than either product, so products in fewer
+    than ``min_sales`` are left out first. What remains of each basket is paired
+    within the basket, whose size is that of a receipt, and pairs are counted
+    before they are shuffled.
+    """
+    baskets = transactions(tables)
+    bought = baskets.select("sale_key", F.explode("items").alias("item"))
+    sales = bought.groupBy("item").agg(F.count(F.lit(1)).alias("sales")).where(F.col("sales") >= min_sales)
+    often = (
+        bought.join(sales.select("item"), "item", "left_semi")
+        .groupBy("sale_key").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    )
+    pairs = (
+        often.select("items", F.posexplode("items").alias("at", "product_a"))
+        .select("product_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("pair_sales"))
+        .where(F.col("pair_sales") >= min_sales)
     )
-    a = singles.select(F.col("__item").alias("product_a"), F.col("__f").alias("sales_a"))
-    b = singles.select(F.col("__item").alias("product_b"), F.col("__f").alias("sales_b"))
-    out = pairs.join(a, "product_a").join(b, "product_b")
-    return out.select(
-        "product_a",
-        "product_b",
-        F.col("pair_sales").cast("bigint").alias("pair_sales"),
-        F.col("sales_a").cast("bigint").alias("sales_a"),
-        F.col("sales_b").cast("bigint").alias("sales_b"),
-        (F.col("pair_sales") * F.lit(n) / (F.col("sales_a") * F.col("sales_b"))).alias("lift"),
+    a = sales.select(F.col("item").alias("product_a"), F.col("sales").alias("sales_a"))
+    b = sales.select(F.col("item").alias("product_b"), F.col("sales").alias("sales_b"))
+    n = F.broadcast(baskets.agg(F.count(F.lit(1)).alias("n")))
+    lift = F.col("pair_sales") * F.col("n") / (F.col("sales_a") * F.col("sales_b"))
+    return pairs.join(a, "product_a").join(b, "product_b").join(n).select(
+        "product_a", "product_b", "pair_sales", "sales_a", "sales_b", lift.alias("lift")
     )

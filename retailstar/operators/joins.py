@@ -12,29 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Largest row count broadcast by ``fixed_size``.
-FIXED_SIZE_MAX_ROWS = 200_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows (at most that many are counted)."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def fixed_size(df: DataFrame, max_rows: int = FIXED_SIZE_MAX_ROWS) -> DataFrame:
-    """Broadcast a table that describes the chain itself, after checking its size.
-
-    Only the geography and code lists are passed here: they stay the same at
-    every scale (a few thousand rows). The check counts at most
-    ``max_rows + 1`` rows; a table above the bound is not hinted and Spark's
-    own size-based join selection and adaptive execution decide. Growing tables
-    are never passed here.
-    """
-    return checked_broadcast(df, max_rows)
-
-
 def lookup(
     df: DataFrame,
     parent: DataFrame,

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.functions.recode import recode_gender
-from retailstar.operators.joins import fixed_size
 from retailstar.operators.star import district_geography, fact_sale
 from retailstar.sources.tables import Tables
 
@@ -229,18 +228,18 @@ def star_row_accounting(tables: Tables) -> DataFrame:
         ),
         _accounting(
             tables["shopper"].select("id_district", "id_marital_status"),
-            [("id_district", fixed_size(geo), "geo"),
-             ("id_marital_status", fixed_size(code("marital_status")), "marital_status")],
+            [("id_district", geo, "geo"),
+             ("id_marital_status", code("marital_status"), "marital_status")],
             "dim_customer", "shopper",
         ),
         _accounting(
             tables["branch"].select("id_district"),
-            [("id_district", fixed_size(geo), "geo")],
+            [("id_district", geo, "geo")],
             "dim_branch", "branch",
         ),
         _accounting(
             tables["employee"].select("id_department"),
-            [("id_department", fixed_size(code("department")), "department")],
+            [("id_department", code("department"), "department")],
             "dim_employee", "employee",
         ),
     ]

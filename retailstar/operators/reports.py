@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions.calendar import iso_weekday, utc_date, utc_hour, utc_month
-from retailstar.operators.joins import fixed_size
 from retailstar.operators.ordered import global_running
 from retailstar.operators.star import dim_branch, dim_customer, fact_sale
 from retailstar.session import shared_folder
@@ -38,13 +37,31 @@ def fact_with_time(tables: Tables) -> DataFrame:
     return fact_sale(tables, extra_sale_columns=("sold_at",))
 
 
-def fact_with_product_group(tables: Tables) -> DataFrame:
-    """Fact rows with their product's group id and supplier id."""
-    fact = fact_sale(tables)
+def product_sales(tables: Tables, *keys: str) -> DataFrame:
+    """What the fact holds per product and the given sale columns: lines, quantities and amounts.
+
+    The lines are counted and summed before they meet the product table, so a
+    product on a large share of all lines is a few rows by then. Amounts follow
+    exactly: a product's lines all have its prices. Columns: product_key,
+    ``keys``, lines, quantity, sold_quantity, returned_quantity, return_lines,
+    revenue, cost, id_product_group and id_supplier.
+    """
+    sale = tables["sale"].select(F.col("id").alias("__sale"), *keys)
+    lines = tables["sale_item"].select("id_sale", "id_product", "quantity")
+    quantity = F.col("quantity")
+    sums = lines.join(sale, F.col("id_sale") == F.col("__sale")).groupBy("id_product", *keys).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(quantity).alias("quantity"),
+        F.sum(F.when(quantity > 0, quantity)).alias("sold_quantity"),
+        F.sum(F.when(quantity < 0, -quantity)).alias("returned_quantity"),
+        F.count(F.when(quantity < 0, 1)).alias("return_lines"),
+    )
     product = tables["product"].select(
-        F.col("id").alias("__pid"), "id_product_group", "id_supplier"
+        F.col("id").alias("product_key"), "cost_price", "sale_price", "id_product_group", "id_supplier"
     )
-    return fact.join(product, fact["product_key"] == product["__pid"]).drop("__pid")
+    return sums.join(product, sums["id_product"] == product["product_key"]).select(
+        "*", (quantity * F.col("sale_price")).alias("revenue"), (quantity * F.col("cost_price")).alias("cost")
+    ).drop("id_product", "sale_price", "cost_price")
 
 
 def branch_states(tables: Tables) -> DataFrame:
@@ -61,9 +78,9 @@ def branch_states(tables: Tables) -> DataFrame:
         .groupBy(F.col("id").alias("state_id"))
         .agg(F.min("name").alias("state_name"))
     )
-    out = branch.join(fixed_size(district), branch["id_district"] == district["__did"], "left")
-    out = out.join(fixed_size(city), out["id_city"] == city["__cid"], "left")
-    out = out.join(fixed_size(state), out["id_state"] == state["state_id"], "left")
+    out = branch.join(district, branch["id_district"] == district["__did"], "left")
+    out = out.join(city, out["id_city"] == city["__cid"], "left")
+    out = out.join(state, out["id_state"] == state["state_id"], "left")
     return out.select("branch_key", "state_id", "state_name")
 
 
@@ -77,7 +94,7 @@ def revenue_by_branch(tables: Tables) -> DataFrame:
         cost().alias("cost"),
     )
     names = tables["branch"].select(F.col("id").alias("__bid"), F.col("name").alias("branch_name"))
-    out = agg.join(fixed_size(names), agg["branch_key"] == names["__bid"], "left")
+    out = agg.join(names, agg["branch_key"] == names["__bid"], "left")
     return out.select("branch_key", "branch_name", "sales", "lines", "quantity", "revenue", "cost")
 
 
@@ -91,7 +108,7 @@ def _per_branch(tables: Tables) -> DataFrame:
 def revenue_by_state(tables: Tables) -> DataFrame:
     """Revenue and distinct sales per state of the sale's store (NULL is a group)."""
     per_branch = _per_branch(tables)
-    states = fixed_size(branch_states(tables))
+    states = branch_states(tables)
     joined = per_branch.join(states, "branch_key", "left")
     return joined.groupBy("state_id").agg(
         F.first("state_name", ignorenulls=True).alias("state_name"),
@@ -102,21 +119,20 @@ def revenue_by_state(tables: Tables) -> DataFrame:
 
 def margin_by_product_group(tables: Tables) -> DataFrame:
     """Revenue, cost and gross margin per product group id, as stored on the product."""
-    fact = fact_with_product_group(tables)
-    both = F.col("amount_sale_price").isNotNull() & F.col("amount_cost_price").isNotNull()
-    agg = fact.groupBy(F.col("id_product_group").alias("product_group_id")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        revenue().alias("revenue"),
-        cost().alias("cost"),
-        F.sum(F.when(both, F.col("amount_sale_price") - F.col("amount_cost_price"))).alias("gross_margin"),
-        F.sum(F.when(both, F.col("amount_sale_price"))).alias("__margin_base"),
+    # The margin is NULL, and left out, where either amount is.
+    agg = product_sales(tables).groupBy(F.col("id_product_group").alias("product_group_id")).agg(
+        F.sum("lines").alias("lines"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("cost").alias("cost"),
+        F.sum(F.col("revenue") - F.col("cost")).alias("gross_margin"),
+        F.sum(F.when(F.col("cost").isNotNull(), F.col("revenue"))).alias("__margin_base"),
     )
     names = (
         tables.code_list("product_group")
         .groupBy(F.col("id").alias("__gid"))
         .agg(F.min("name").alias("product_group_name"))
     )
-    out = agg.join(fixed_size(names), agg["product_group_id"] == names["__gid"], "left")
+    out = agg.join(names, agg["product_group_id"] == names["__gid"], "left")
     ratio = F.when(
         F.col("__margin_base").isNotNull() & (F.col("__margin_base") != 0),
         F.col("gross_margin") / F.col("__margin_base"),
@@ -134,11 +150,10 @@ def margin_by_product_group(tables: Tables) -> DataFrame:
 
 def supplier_revenue(tables: Tables) -> DataFrame:
     """Revenue, lines and distinct products sold per supplier id."""
-    fact = fact_with_product_group(tables)
-    agg = fact.groupBy(F.col("id_supplier").alias("supplier_id")).agg(
+    agg = product_sales(tables).groupBy(F.col("id_supplier").alias("supplier_id")).agg(
         F.countDistinct("product_key").alias("products_sold"),
-        F.count(F.lit(1)).alias("lines"),
-        revenue().alias("revenue"),
+        F.sum("lines").alias("lines"),
+        F.sum("revenue").alias("revenue"),
     )
     names = tables["provider"].select(F.col("id").alias("__sid"), F.col("name").alias("supplier_name"))
     out = agg.join(names, agg["supplier_id"] == names["__sid"], "left")
@@ -170,9 +185,9 @@ def top_products_per_group(tables: Tables, n: int = 10) -> DataFrame:
     a small one.
     """
     per_product = (
-        fact_sale(tables)
+        product_sales(tables)
         .groupBy("product_key")
-        .agg(revenue().alias("revenue"))
+        .agg(F.sum("revenue").alias("revenue"))
         .where(F.col("revenue").isNotNull())
     )
     product = tables["product"].select(
@@ -251,7 +266,7 @@ def revenue_rollup_geography(tables: Tables) -> DataFrame:
     multiply its revenue, while its sales count once per grouping row.
     """
     per_branch = _per_branch(tables)
-    joined = per_branch.join(fixed_size(dim_branch(tables)), "branch_key", "inner")
+    joined = per_branch.join(dim_branch(tables), "branch_key", "inner")
     # One row per store and geography: small, so it is stored once and the
     # four levels below read it instead of re-reading the fact.
     per_store = joined.groupBy("state_name", "city_name", "district_name", "branch_key").agg(
@@ -286,11 +301,12 @@ def revenue_rollup_geography(tables: Tables) -> DataFrame:
 
 def product_group_state_cube(tables: Tables) -> DataFrame:
     """Lines and revenue over product group × store state, with every subtotal."""
-    fact = fact_with_product_group(tables)
-    per_pair = fact.groupBy("id_product_group", "branch_key").agg(
-        F.count(F.lit(1)).alias("__lines"), revenue().alias("__revenue")
+    per_pair = (
+        product_sales(tables, "id_branch")
+        .groupBy("id_product_group", F.col("id_branch").alias("branch_key"))
+        .agg(F.sum("lines").alias("__lines"), F.sum("revenue").alias("__revenue"))
     )
-    states = fixed_size(branch_states(tables).select("branch_key", "state_id"))
+    states = branch_states(tables).select("branch_key", "state_id")
     joined = per_pair.join(states, "branch_key", "left").withColumnRenamed(
         "id_product_group", "product_group_id"
     )
@@ -362,9 +378,9 @@ def pareto_products(tables: Tables, share: float = 0.8) -> DataFrame:
     ordered scan over range partitions instead of one task.
     """
     per_product = (
-        fact_sale(tables)
+        product_sales(tables)
         .groupBy("product_key")
-        .agg(revenue().alias("revenue"))
+        .agg(F.sum("revenue").alias("revenue"))
         .where(F.col("revenue").isNotNull())
     )
     ranked = global_running(
@@ -388,13 +404,11 @@ def product_return_rate(tables: Tables) -> DataFrame:
     ``return_rate`` is return lines over all lines of the product; zero and
     NULL quantities count as lines but neither as sales nor as returns.
     """
-    fact = fact_sale(tables)
-    q = F.col("quantity")
-    agg = fact.groupBy("product_key").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(q < 0, F.lit(1))).alias("return_lines"),
-        F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).cast("bigint").alias("sold_quantity"),
-        F.coalesce(F.sum(F.when(q < 0, -q)), F.lit(0)).cast("bigint").alias("returned_quantity"),
+    agg = product_sales(tables).groupBy("product_key").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("return_lines").alias("return_lines"),
+        F.coalesce(F.sum("sold_quantity"), F.lit(0)).alias("sold_quantity"),
+        F.coalesce(F.sum("returned_quantity"), F.lit(0)).alias("returned_quantity"),
     )
     return agg.withColumn("return_rate", F.col("return_lines") / F.col("lines"))
 

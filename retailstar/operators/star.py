@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.amounts import line_amount
 from retailstar.functions.recode import recode_gender
-from retailstar.operators.joins import fixed_size, flatten, join_lines, lookup
+from retailstar.operators.joins import flatten, join_lines, lookup
 from retailstar.sources.tables import Tables
 
 STAR_TABLES = ("fact_sale", "dim_product", "dim_customer", "dim_branch", "dim_employee")
@@ -96,7 +96,7 @@ def dim_product(tables: Tables) -> DataFrame:
     )
     out = lookup(
         product,
-        fixed_size(tables.code_list("product_group")),
+        tables.code_list("product_group"),
         "id_product_group",
         {"name": "product_group_name"},
     )
@@ -119,16 +119,16 @@ def district_geography(tables: Tables) -> DataFrame:
     out = flatten(
         district,
         [
-            (fixed_size(tables["city"]), "id_city", {"name": "city_name", "id_state": "id_state"}),
-            (fixed_size(tables.code_list("state")), "id_state", {"name": "state_name"}),
-            (fixed_size(tables.code_list("zone")), "id_zone", {"name": "zone_name"}),
+            (tables["city"], "id_city", {"name": "city_name", "id_state": "id_state"}),
+            (tables.code_list("state"), "id_state", {"name": "state_name"}),
+            (tables.code_list("zone"), "id_zone", {"name": "zone_name"}),
         ],
     )
     return out.select("district_key", "district_name", "zone_name", "city_name", "state_name")
 
 
 def _with_geography(df: DataFrame, tables: Tables, foreign_key: str) -> DataFrame:
-    geo = fixed_size(district_geography(tables))
+    geo = district_geography(tables)
     return df.join(geo, df[foreign_key] == geo["district_key"], "inner")
 
 
@@ -151,7 +151,7 @@ def dim_customer(tables: Tables, gender_preset: str = "as_written") -> DataFrame
     )
     out = lookup(
         base,
-        fixed_size(tables.code_list("marital_status")),
+        tables.code_list("marital_status"),
         "id_marital_status",
         {"name": "marital_status"},
     )
@@ -187,7 +187,7 @@ def dim_employee(tables: Tables) -> DataFrame:
     )
     out = lookup(
         employee,
-        fixed_size(tables.code_list("department")),
+        tables.code_list("department"),
         "id_department",
         {"name": "department_name"},
     )

@@ -33,21 +33,6 @@ def test_unused_columns_are_not_read(spark, sf001):
     assert "isnotnull(id" in fact_plan.lower()
 
 
-def test_fixed_size_broadcasts_only_below_the_bound(spark):
-    from retailstar.operators.joins import fixed_size
-
-    small = fixed_size(spark.range(10), max_rows=100)
-    large = fixed_size(spark.range(1000), max_rows=100)
-    probe = spark.range(5000).withColumnRenamed("id", "k")
-    assert "Broadcast" in _plan(probe.join(small, probe.k == small.id))
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "Broadcast" not in _plan(probe.join(large, probe.k == large.id))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-
-
 def test_incremental_filter_reaches_the_line_scan(spark, sf001):
     from pyspark.sql import functions as F
 
@@ -56,3 +41,16 @@ def test_incremental_filter_reaches_the_line_scan(spark, sf001):
     plan = _plan(star.fact_sale(newer))
     line_scan = [line for line in plan.split("\n") if "sale_item.parquet" in line][0]
     assert "GreaterThan(id_sale,1000)" in line_scan
+
+
+def test_product_reports_sum_lines_before_the_product_join(spark, sf001):
+    """With broadcasting off, no sale line is shuffled by product: a few rows per product are."""
+    from retailstar.operators import reports
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = reports.supplier_revenue(open_tables(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = plan.split("Exchange hashpartitioning(id_product#")[1:]
+    assert shuffles and all("partial_sum(quantity" in s.split("Exchange")[0] for s in shuffles)
