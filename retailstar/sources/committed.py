@@ -5,7 +5,8 @@ appends one row to the table's commit log (a small Parquet table). Readers see
 only committed folders, so a job stopped between the two steps leaves nothing
 visible, and its rerun writes a fresh folder instead of adding rows twice.
 Nothing is ever deleted; a rewrite of the table is a new folder committed with
-``replaces=True``, and readers then start from it.
+``replaces=True``, and readers then start from it. One job at a time may
+commit to a table: two at once could take the same version.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -32,15 +34,14 @@ def _log_path(path: str) -> str:
     return f"{path.rstrip('/')}/{_LOG}"
 
 
-def _ensure_log(spark: SparkSession, path: str) -> None:
-    """Create the commit log of a new table (appending no rows to an existing one)."""
-    spark.createDataFrame([], _LOG_SCHEMA).write.mode("append").parquet(_log_path(path))
-
-
 def commits(spark: SparkSession, path: str) -> list:
-    """The commit log of the table at ``path``, oldest first (one row per commit)."""
-    _ensure_log(spark, path)
-    log = spark.read.schema(_LOG_SCHEMA).parquet(_log_path(path))
+    """The commit log of the table at ``path``, oldest first (one row per commit); empty for a new table."""
+    try:
+        log = spark.read.schema(_LOG_SCHEMA).parquet(_log_path(path))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
     return sorted(log.collect(), key=lambda r: r.version)
 
 
@@ -57,10 +58,15 @@ def commit(spark: SparkSession, path: str, data_dir: str, replaces: bool, high_w
     spark.createDataFrame([row], _LOG_SCHEMA).write.mode("append").parquet(_log_path(path))
 
 
-def live_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Data folders that make up the table now: since the last replacing commit."""
+def live_dirs(spark: SparkSession, path: str, before: int | None = None) -> list[str]:
+    """Data folders that make up the table now: since the last replacing commit.
+
+    With ``before``, as it was when all high-water marks were below that.
+    """
     dirs: list[str] = []
     for c in commits(spark, path):
+        if before is not None and c.high_water is not None and c.high_water >= before:
+            continue
         dirs = [c.data_dir] if c.replaces else dirs + [c.data_dir]
     return dirs
 
@@ -71,9 +77,18 @@ def high_water(spark: SparkSession, path: str) -> int | None:
     return max(marks) if marks else None
 
 
-def read_committed(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+def read_committed(
+    spark: SparkSession, path: str, schema: T.StructType | str, before: int | None = None
+) -> DataFrame:
     """The table's committed rows (empty, with ``schema``, before the first commit)."""
-    dirs = live_dirs(spark, path)
+    dirs = live_dirs(spark, path, before)
     if not dirs:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*dirs)
+
+
+def write_committed(df: DataFrame, path: str, replaces: bool, high_water: int | None = None) -> None:
+    """Write ``df`` to a fresh folder and commit it."""
+    folder = new_data_dir(path)
+    df.write.parquet(folder)
+    commit(df.sparkSession, path, folder, replaces, high_water)

@@ -48,7 +48,8 @@ class Tables(Mapping):
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else None
         self.pattern = pattern
-        self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._given: dict[str, DataFrame] = dict(frames or {})
+        self._frames = dict(self._given)
 
     def path(self, name: str) -> str:
         if self.folder is None:
@@ -72,8 +73,11 @@ class Tables(Mapping):
 
     def with_frames(self, **frames: DataFrame) -> "Tables":
         """A copy where the given names are bound to other frames."""
-        merged = {**self._frames, **frames}
-        return Tables(self.spark, self.folder, self.pattern, merged)
+        return Tables(self.spark, self.folder, self.pattern, {**self._given, **frames})
+
+    def reopened(self) -> "Tables":
+        """A copy that reads its tables anew, with the files they have by then."""
+        return self.with_frames()
 
     def code_list(self, code_set: str) -> DataFrame:
         """One code list of ref_code as a table (id, name)."""

@@ -1,27 +1,39 @@
 """Continuous versions of the fact table and two of its reports.
 
-Sale lines arrive as a stream of files; sales and products are tables read
-afresh for each micro-batch (stream-static joins), so a line whose sale or
-product is missing yields nothing, exactly as in the batch fact. Every query
-keeps its progress and state in a checkpoint folder: after a stop, a restart
-with the same folder resumes where it left off, with no line lost or counted
-twice. State stores should use RocksDB on a cluster
-(``spark.sql.streaming.stateStore.providerClass``) because the per-customer
-state grows with the number of customers and sales.
+Sale lines arrive as a stream of files, while sales and products are tables
+that grow beside it. Each micro-batch opens those tables anew and reads only
+the sales its lines belong to. A line whose sale or product is not there yet
+waits, and is tried again with every later batch, so the order of arrival does
+not change the result.
+
+Results are committed tables: a batch is visible whole or not at all, and one
+that is replayed after a failure is not counted again. Read them with
+``read_facts``, ``read_hourly_revenue`` and ``read_customer_spend``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailstar.functions.calendar import utc_hour_start
-from retailstar.operators.joins import checked_broadcast
+from retailstar.operators.incremental import FACT_SCHEMA
 from retailstar.operators.star import fact_sale
+from retailstar.session import shared_folder
+from retailstar.sources.committed import high_water, read_committed, write_committed
 from retailstar.sources.tables import Tables
 
 SALE_ITEM_SCHEMA = "id_sale bigint, id_product bigint, quantity int"
+HOURLY_SCHEMA = "branch_key bigint, hour_start timestamp, lines bigint, revenue double"
+SPEND_SCHEMA = "customer_key bigint, sales bigint, lines bigint, revenue double"
+SEEN_SCHEMA = "customer_key bigint, sale_key bigint"
+
+# Default trigger: process everything that has arrived, then stop (a scheduled
+# catch-up run). Pass e.g. {"processingTime": "1 minute"} to keep running.
+CATCH_UP = {"availableNow": True}
 
 
 def read_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -32,99 +44,107 @@ def read_lines(spark: SparkSession, folder: str, files_per_batch: int | None = N
     return reader.parquet(folder)
 
 
-# Largest product table broadcast to the stream. Micro-batches run without
-# adaptive execution, so a shuffle join could not split a product that sits on
-# a large share of all lines; broadcasting avoids the shuffle altogether.
-STREAM_PRODUCT_MAX_ROWS = 2_000_000
-
-
-def fact_rows(lines: DataFrame, tables: Tables, with_time: bool = False) -> DataFrame:
-    """Fact rows of streaming sale lines, joined with the sale and product tables."""
-    extra = ("sold_at",) if with_time else ()
-    product = checked_broadcast(tables["product"], STREAM_PRODUCT_MAX_ROWS)
-    return fact_sale(tables.with_frames(sale_item=lines, product=product), extra_sale_columns=extra)
+def _arrived(batch: DataFrame, batch_id: int, tables: Tables, waiting: str) -> DataFrame:
+    """Fact rows, with ``sold_at``, of the new and waiting lines that have their sale and product by now."""
+    spark = batch.sparkSession
+    shared_folder(spark)
+    lines = batch.unionByName(read_committed(spark, waiting, SALE_ITEM_SCHEMA, before=batch_id))
+    lines = lines.where("id_sale IS NOT NULL AND id_product IS NOT NULL").checkpoint()
+    now = tables.reopened()
+    sale = now["sale"].join(lines.select(F.col("id_sale").alias("id")).distinct(), "id", "left_semi")
+    there = lambda parent, key: parent.select(F.col("id").alias(key), F.lit(True).alias(f"__{key}")).distinct()
+    rest = (
+        lines.join(there(sale, "id_sale"), "id_sale", "left")
+        .join(there(now["product"], "id_product"), "id_product", "left")
+        .where("__id_sale IS NULL OR __id_product IS NULL")
+        .select(*lines.columns)
+    )
+    write_committed(rest, waiting, replaces=True, high_water=batch_id)
+    return fact_sale(now.with_frames(sale=sale, sale_item=lines), extra_sale_columns=("sold_at",))
 
 
-# Default trigger: process everything that has arrived, then stop (a scheduled
-# catch-up run). Pass e.g. {"processingTime": "1 minute"} to keep running.
-CATCH_UP = {"availableNow": True}
+def _start(
+    lines: DataFrame, tables: Tables, target: str, checkpoint: str, trigger: dict | None,
+    store: Callable[[DataFrame, int], None],
+) -> StreamingQuery:
+    """Start a query that passes each batch's fact rows to ``store``, once."""
 
+    def take(batch: DataFrame, batch_id: int) -> None:
+        done = high_water(batch.sparkSession, target)
+        if done is None or done < batch_id:
+            store(_arrived(batch, batch_id, tables, f"{target}/waiting"), batch_id)
 
-def _start(df: DataFrame, checkpoint: str, output_mode: str, sink, trigger: dict | None) -> StreamingQuery:
-    """Start a query with its checkpoint folder and trigger."""
-    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return sink(writer).trigger(**(trigger or CATCH_UP)).start()
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(take)
+    return writer.trigger(**(trigger or CATCH_UP)).start()
 
 
 def start_fact_sale(
     lines: DataFrame, tables: Tables, target: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append fact rows to the Parquet table ``target`` as micro-batches complete.
-
-    The file sink records each batch in its own log, so a batch is visible
-    exactly once even if it is replayed after a failure.
-    """
-    rows = fact_rows(lines, tables)
-    return _start(rows, checkpoint, "append", lambda w: w.format("parquet").option("path", target), trigger)
+    """Add fact rows to the table ``target`` as micro-batches complete."""
 
+    def store(facts: DataFrame, batch_id: int) -> None:
+        write_committed(facts.drop("sold_at"), target, replaces=False, high_water=batch_id)
 
-def _replace_table(target: str):
-    """A sink that replaces ``target`` with each batch (a complete result)."""
+    return _start(lines, tables, target, checkpoint, trigger, store)
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
 
-    def sink(writer):
-        return writer.foreachBatch(write)
-
-    return sink
-
-
-def hourly_revenue(lines: DataFrame, tables: Tables) -> DataFrame:
-    """Lines and revenue per store and UTC hour, as a streaming aggregate.
-
-    There is no watermark: a line counts in its hour however late it arrives,
-    so the state holds one row per store and hour ever seen.
-    """
-    rows = fact_rows(lines, tables, with_time=True).where(F.col("branch_key").isNotNull())
-    return rows.groupBy("branch_key", utc_hour_start("sold_at").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("amount_sale_price").alias("revenue")
-    )
+def read_facts(spark: SparkSession, target: str) -> DataFrame:
+    """The fact rows stored so far."""
+    return read_committed(spark, target, FACT_SCHEMA)
 
 
 def start_hourly_revenue(
     lines: DataFrame, tables: Tables, target: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep the table ``target`` equal to the current hourly revenue after each batch."""
-    return _start(hourly_revenue(lines, tables), checkpoint, "complete", _replace_table(target), trigger)
+    """Keep lines and revenue per store and UTC hour in ``target``, however late a line arrives."""
 
+    def store(facts: DataFrame, batch_id: int) -> None:
+        new = facts.where(F.col("branch_key").isNotNull()).select(
+            "branch_key", utc_hour_start("sold_at").alias("hour_start"), F.lit(1).alias("lines"),
+            F.col("amount_sale_price").alias("revenue"),
+        )
+        totals = read_hourly_revenue(facts.sparkSession, target).unionByName(new).groupBy("branch_key", "hour_start").agg(
+            F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")
+        )
+        write_committed(totals, target, replaces=True, high_water=batch_id)
 
-def customer_spend(lines: DataFrame, tables: Tables) -> DataFrame:
-    """Running sales, lines and revenue per customer, as a streaming aggregate.
+    return _start(lines, tables, target, checkpoint, trigger, store)
 
-    Distinct sales are counted by a streaming de-duplication on (customer,
-    sale): its first line adds one sale, and every line adds one line and its
-    amount.
-    """
-    rows = fact_rows(lines, tables).where(F.col("customer_key").isNotNull())
-    every_line = rows.select(
-        "customer_key", F.lit(0).alias("__sales"), F.lit(1).alias("__lines"), "amount_sale_price"
-    )
-    first_line = rows.dropDuplicates(["customer_key", "sale_key"]).select(
-        "customer_key",
-        F.lit(1).alias("__sales"),
-        F.lit(0).alias("__lines"),
-        F.lit(None).cast("double").alias("amount_sale_price"),
-    )
-    return every_line.unionByName(first_line).groupBy("customer_key").agg(
-        F.sum("__sales").cast("bigint").alias("sales"),
-        F.sum("__lines").cast("bigint").alias("lines"),
-        F.sum("amount_sale_price").alias("revenue"),
-    )
+
+def read_hourly_revenue(spark: SparkSession, target: str) -> DataFrame:
+    """Lines and revenue per store and hour so far."""
+    return read_committed(spark, target, HOURLY_SCHEMA)
 
 
 def start_customer_spend(
     lines: DataFrame, tables: Tables, target: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep the table ``target`` equal to the current per-customer totals after each batch."""
-    return _start(customer_spend(lines, tables), checkpoint, "complete", _replace_table(target), trigger)
+    """Keep sales, lines and revenue per customer in ``target``.
+
+    The sales counted so far are kept beside it, so that one whose lines arrive
+    in several batches counts once.
+    """
+
+    def store(facts: DataFrame, batch_id: int) -> None:
+        spark, counted = facts.sparkSession, f"{target}/counted"
+        facts = facts.where(F.col("customer_key").isNotNull()).checkpoint()
+        seen = read_committed(spark, counted, SEEN_SCHEMA, before=batch_id)
+        sales = facts.select("customer_key", "sale_key").distinct().join(seen, ["customer_key", "sale_key"], "left_anti")
+        write_committed(sales, counted, replaces=False, high_water=batch_id)
+        none = F.lit(0).cast("bigint")
+        new_lines = facts.select("customer_key", none.alias("sales"), F.lit(1).alias("lines"), F.col("amount_sale_price").alias("revenue"))
+        new_sales = sales.select("customer_key", F.lit(1).alias("sales"), none.alias("lines"), F.lit(None).cast("double").alias("revenue"))
+        totals = (
+            read_customer_spend(spark, target).unionByName(new_lines).unionByName(new_sales)
+            .groupBy("customer_key")
+            .agg(F.sum("sales").alias("sales"), F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
+        )
+        write_committed(totals, target, replaces=True, high_water=batch_id)
+
+    return _start(lines, tables, target, checkpoint, trigger, store)
+
+
+def read_customer_spend(spark: SparkSession, target: str) -> DataFrame:
+    """Sales, lines and revenue per customer so far."""
+    return read_committed(spark, target, SPEND_SCHEMA)

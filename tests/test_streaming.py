@@ -1,5 +1,7 @@
 """Streaming jobs, fed sale lines in two arrivals with restarts, end equal to batch results."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from retailstar.operators.reports import customer_lifetime_spend
@@ -8,7 +10,7 @@ from retailstar.sources.tables import open_tables
 from retailstar.streaming import sales
 
 
-def _feed(spark, tables, tmp_path, start):
+def _feed(spark, tables, tmp_path, start, read):
     lines = tables["sale_item"]
     half = F.pmod(F.xxhash64(*lines.columns), F.lit(2))
     source, target, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
@@ -16,19 +18,19 @@ def _feed(spark, tables, tmp_path, start):
         lines.where(half == part).repartition(3).write.parquet(f"{source}/arrival={part}")
         start(sales.read_lines(spark, f"{source}/*", files_per_batch=2), tables, target, ckpt).awaitTermination()
         start(sales.read_lines(spark, f"{source}/*", files_per_batch=2), tables, target, ckpt).awaitTermination()
-    return spark.read.parquet(target)
+    return read(spark, target)
 
 
 def test_streaming_fact_equals_batch_fact(spark, sf001, tmp_path):
     tables = open_tables(spark, sf001)
-    got = _feed(spark, tables, tmp_path, sales.start_fact_sale)
+    got = _feed(spark, tables, tmp_path, sales.start_fact_sale, sales.read_facts)
     want = fact_sale(tables)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_streaming_customer_spend_equals_batch(spark, sf001, tmp_path):
     tables = open_tables(spark, sf001)
-    got = _feed(spark, tables, tmp_path, sales.start_customer_spend)
+    got = _feed(spark, tables, tmp_path, sales.start_customer_spend, sales.read_customer_spend)
     want = customer_lifetime_spend(tables).select("customer_key", "sales", "lines", "revenue")
     joined = got.alias("g").join(want.alias("w"), "customer_key", "full_outer")
     bad = joined.where(
@@ -42,7 +44,7 @@ def test_streaming_hourly_revenue_equals_batch(spark, sf001, tmp_path):
     from retailstar.functions.calendar import utc_hour_start
 
     tables = open_tables(spark, sf001)
-    got = _feed(spark, tables, tmp_path, sales.start_hourly_revenue)
+    got = _feed(spark, tables, tmp_path, sales.start_hourly_revenue, sales.read_hourly_revenue)
     fact = fact_sale(tables, extra_sale_columns=("sold_at",)).where(F.col("branch_key").isNotNull())
     want = fact.groupBy("branch_key", utc_hour_start("sold_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("amount_sale_price").alias("revenue")
@@ -68,4 +70,48 @@ def test_processing_time_trigger_keeps_running(spark, sf001, tmp_path):
         assert query.isActive
     finally:
         query.stop()
-    assert spark.read.parquet(str(tmp_path / "out")).count() == fact_sale(tables).count()
+    assert sales.read_facts(spark, str(tmp_path / "out")).count() == fact_sale(tables).count()
+
+
+def test_lines_wait_for_their_sale_and_product(spark, tmp_path):
+    """Lines arrive before their sale or product: all are counted once these are there."""
+    root, source = tmp_path / "tables", str(tmp_path / "src")
+
+    def add(name, rows, schema):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(root / f"{name}.parquet"))
+
+    def arrive(*lines):
+        spark.createDataFrame(lines, sales.SALE_ITEM_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        for name, start in starts.items():
+            start(sales.read_lines(spark, source), tables, str(tmp_path / name), str(tmp_path / f"{name}-ckpt")).awaitTermination()
+
+    def sale(key):
+        return (key, 7, 3, 4, dt.datetime(2026, 1, 1, 10))
+
+    sale_schema = "id bigint, id_customer bigint, id_branch bigint, id_employee bigint, sold_at timestamp"
+    product_schema = "id bigint, cost_price double, sale_price double"
+    starts = {"fact": sales.start_fact_sale, "hours": sales.start_hourly_revenue, "spend": sales.start_customer_spend}
+    tables = open_tables(spark, str(root))
+    add("sale", [sale(1)], sale_schema)
+    add("product", [(10, 1.0, 2.0)], product_schema)
+    arrive((1, 10, 1), (2, 10, 5), (1, 11, 1))
+    assert sales.read_facts(spark, str(tmp_path / "fact")).count() == 1
+    add("sale", [sale(2)], sale_schema)
+    add("product", [(11, 1.0, 3.0)], product_schema)
+    arrive((2, 11, 2), (99, 10, 1))
+    got = {(r.sale_key, r.product_key, r.amount_sale_price) for r in sales.read_facts(spark, str(tmp_path / "fact")).collect()}
+    assert got == {(1, 10, 2.0), (2, 10, 10.0), (1, 11, 3.0), (2, 11, 6.0)}
+    (hour,) = sales.read_hourly_revenue(spark, str(tmp_path / "hours")).collect()
+    assert (hour.branch_key, hour.lines, hour.revenue) == (3, 4, 21.0)
+    assert [tuple(r) for r in sales.read_customer_spend(spark, str(tmp_path / "spend")).collect()] == [(7, 2, 4, 21.0)]
+
+
+def test_reading_a_committed_table_leaves_its_log_as_it_is(spark, tmp_path):
+    from retailstar.sources import committed
+
+    path = tmp_path / "table"
+    assert committed.read_committed(spark, str(path), "id bigint").count() == 0 and not path.exists()
+    committed.write_committed(spark.range(3), str(path), replaces=False)
+    before = sorted(path.rglob("*"))
+    assert committed.read_committed(spark, str(path), "id bigint").count() == 3
+    assert sorted(path.rglob("*")) == before
