@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.operators.reports import product_sales
@@ -11,6 +11,8 @@ from retailstar.sources.tables import Tables
 
 # HyperLogLog sketch size (log2 of buckets): relative error about 0.8%.
 HLL_LG_K = 14
+# Parts of a store's sales that are counted on their own to find where its sample ends.
+SAMPLE_SLICES = 4096
 
 
 def customer_sketches(tables: Tables, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -67,18 +69,36 @@ def approx_top_products(tables: Tables, k: int = 50) -> DataFrame:
 
 
 def sale_sample_by_branch(tables: Tables, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A repeatable Bernoulli sample of each store's sales.
+    """A repeatable sample of each store's sales, of ``fraction`` of them to within one sale.
 
-    Each sale is kept when a seeded hash of its id falls below ``fraction``:
-    every sale has the same chance, independently of the others, and the same
-    seed and input give the same sample on any cluster. Exact copies of a
-    sale share the decision and collapse after the (small) sample is taken.
+    A store's sales are taken in the order of a seeded hash of their ids, so each
+    has the same chance, and the same seed and input give the same sample on any
+    cluster. A fraction of a sale is rounded up with that chance. Exact copies
+    of a sale count once.
+
+    Counts per store and slice of the hash range show which slices are taken
+    whole and which one in part. Only sales in those are moved and ranked, each
+    slice on its own, so a store with a large share of all sales is no hot spot.
     """
     sale = tables["sale"].where(F.col("id_branch").isNotNull())
-    scale = 1 << 30
-    draw = F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(scale))
-    picked = sale.where(draw < F.lit(int(fraction * scale)))
-    return picked.dropDuplicates(["id"]).select("id", "id_customer", "id_branch", "id_employee", "sold_at")
+    sale = sale.select("id", "id_customer", "id_branch", "id_employee", "sold_at")
+    draw = F.xxhash64("id", F.lit(seed))
+    slice_of = F.pmod(draw, F.lit(SAMPLE_SLICES)).alias("slice")
+    slices = sale.select("id", "id_branch").distinct().groupBy("id_branch", slice_of).agg(F.count(F.lit(1)).alias("n"))
+    store = Window.partitionBy("id_branch")
+    before = F.sum("n").over(store.orderBy("slice")) - F.col("n")
+    chance = F.pmod(F.xxhash64("id_branch", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    wanted = F.floor(F.sum("n").over(store) * fraction + chance)
+    taken = slices.select("id_branch", "slice", (wanted - before).alias("still")).where("still > 0")
+    ranked = Window.partitionBy("id_branch", "slice").orderBy(draw, "id")
+    return (
+        sale.withColumn("slice", slice_of)
+        .join(taken, ["id_branch", "slice"])
+        .dropDuplicates(["id"])
+        .withColumn("place", F.row_number().over(ranked))
+        .where("place <= still")
+        .select(sale.columns)
+    )
 
 
 def merged_customer_estimate(sketches: DataFrame, by: list[str] | None = None) -> DataFrame:

@@ -81,15 +81,10 @@ def preview(df: DataFrame, order_by, n: int = 5) -> DataFrame:
 
 
 def star_table_preview(spark: SparkSession, root: str) -> DataFrame:
-    """The first five normalized shoppers by id, income, district and name."""
+    """The first five normalized shoppers by id, then by all other columns."""
     shopper = apply_rules("shopper", open_tables(spark, root)["shopper"], default_rules())
-    order = [
-        F.col("id").asc(),
-        F.col("income").asc_nulls_last(),
-        F.col("id_district").asc_nulls_last(),
-        F.col("name").asc(),
-    ]
-    return preview(shopper, order)
+    order = ("id", "income", "id_district", "name", "gender", "id_marital_status", "email", "registered_at")
+    return preview(shopper, [F.col(c).asc_nulls_last() for c in order])
 
 
 def gender_recode_corrected(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +14,21 @@ def _path_part(path: str) -> str:
     return (parsed.path if parsed.scheme else path).rstrip("/")
 
 
+def _input_roots(df: DataFrame) -> Iterator[str]:
+    """The paths that the plan of ``df`` reads, as given to the reader: no file is listed."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in (leaves.apply(i) for i in range(leaves.size())):
+        if leaf.getClass().getSimpleName() == "LogicalRelation":
+            relation = leaf.relation()
+            if relation.getClass().getSimpleName() == "HadoopFsRelation":
+                roots = relation.location().rootPaths()
+                yield from (_path_part(roots.apply(i).toString()) + "/" for i in range(roots.size()))
+
+
 def reads_from(df: DataFrame, path: str) -> bool:
-    """Whether the plan of ``df`` reads any file under ``path``."""
+    """Whether the plan of ``df`` reads ``path``, a folder in it or one around it."""
     target = _path_part(path) + "/"
-    return any(_path_part(f).startswith(target) or _path_part(f) + "/" == target for f in df.inputFiles())
+    return any(root.startswith(target) or target.startswith(root) for root in _input_roots(df))
 
 
 def write_layer(
