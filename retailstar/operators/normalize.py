@@ -11,7 +11,7 @@ from retailstar.functions.recode import recode_gender
 Rule = Callable[[DataFrame], DataFrame]
 
 # Tables whose gender column is recoded during normalization (exact names).
-GENDER_TABLES = ("shopper", "employee")
+GENDER_TABLES = ("shopper", "customer", "employee")
 
 
 def gender_rule(preset: str = "as_written") -> Rule:
@@ -20,7 +20,7 @@ def gender_rule(preset: str = "as_written") -> Rule:
 
 
 def default_rules(preset: str = "as_written") -> dict[str, list[Rule]]:
-    """The normalization rules: the gender recode for shoppers and employees."""
+    """The normalization rules: the gender recode for customers and employees."""
     return {name: [gender_rule(preset)] for name in GENDER_TABLES}
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from retailstar.functions.amounts import line_amount
 from retailstar.functions.recode import recode_gender
 from retailstar.operators.joins import flatten, join_lines, lookup
-from retailstar.sources.tables import Tables
+from retailstar.sources.tables import CODE_SETS, SEPARATE_NAMES, Tables
 
 STAR_TABLES = ("fact_sale", "dim_product", "dim_customer", "dim_branch", "dim_employee")
 
@@ -48,6 +48,10 @@ REQUIRED_COLUMNS = {
     "sale": ("id", "id_customer", "id_branch", "id_employee"),
     "sale_item": ("id_sale", "id_product", "quantity"),
 }
+# The same for a database that keeps each code list in a table of its own.
+REQUIRED_SEPARATE_COLUMNS = {code_set: ("id", "name") for code_set in CODE_SETS} | {
+    SEPARATE_NAMES.get(table, table): columns for table, columns in REQUIRED_COLUMNS.items() if table != "ref_code"
+}
 
 
 def fact_sale(tables: Tables, extra_sale_columns: Sequence[str] = ()) -> DataFrame:

@@ -13,21 +13,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from retailstar.functions.recode import FEMININE, MASCULINE
 from retailstar.operators.normalize import apply_rules, check_columns, default_rules
 from retailstar.operators.quality import orphan_sale_items
-from retailstar.operators.star import REQUIRED_COLUMNS, STAR_TABLES, star_builders
+from retailstar.operators.star import REQUIRED_COLUMNS, REQUIRED_SEPARATE_COLUMNS, STAR_TABLES, star_builders
 from retailstar.session import scratch_path
 from retailstar.sources.csv import LANDING as LANDING_DIALECT
 from retailstar.sources.csv import CsvDialect, header_columns, read_csv, write_csv
 from retailstar.sources.discovery import landed_tables
 from retailstar.sources.lake import CONSOLIDATION, LANDING, NORMALIZATION, Lake
 from retailstar.sources.parquet import write_layer
-from retailstar.sources.tables import SOURCE_TABLES, Tables, open_tables
+from retailstar.sources.tables import SOURCE_TABLES, Tables, from_separate_lists, open_tables
 
 _PARALLEL_TABLES = 4
 
@@ -76,7 +78,7 @@ def normalize(
     spark: SparkSession,
     lake: Lake,
     rules=None,
-    required: Mapping[str, Iterable[str]] = REQUIRED_COLUMNS,
+    required: Mapping[str, Iterable[str]] = REQUIRED_COLUMNS | REQUIRED_SEPARATE_COLUMNS,
     dialect: CsvDialect = LANDING_DIALECT,
     schemas: Mapping[str, object] | None = None,
 ) -> dict[str, int]:
@@ -139,19 +141,23 @@ def consolidate(
     spark: SparkSession,
     lake: Lake,
     sort: bool = False,
-    required: Mapping[str, Iterable[str]] = REQUIRED_COLUMNS,
     quarantine: bool = True,
+    separate_lists: bool = False,
 ) -> dict[str, int]:
     """Build the fact and four dimensions from the normalization layer.
 
-    The shopper gender is already recoded there, so the customer dimension
+    With ``separate_lists`` the layer holds the fourteen tables of a database
+    that keeps each code list in its own table. The shopper gender is already recoded there, so the customer dimension
     keeps it as stored. With ``sort`` each table is globally sorted by its key
     before writing. With ``quarantine`` the sale lines whose sale or product
     is missing are also stored, with the reason, as ``orphan_sale_items``
     next to the fact. Returns the rows written per star table.
     """
     tables = layer_tables(spark, lake, NORMALIZATION)
+    required = REQUIRED_SEPARATE_COLUMNS if separate_lists else REQUIRED_COLUMNS
     check_columns({t: _columns_if_present(tables, t) for t in required}, required)
+    if separate_lists:
+        tables = from_separate_lists(tables)
     builders = star_builders(gender_preset=None)
 
     def one(name: str) -> int:
@@ -170,12 +176,33 @@ def consolidate(
 
 
 def refresh(
-    spark: SparkSession, lake_root: str, rules=None, sort: bool = False, schemas: Mapping[str, object] | None = None
+    spark: SparkSession, lake_root: str, rules=None, sort: bool = False, schemas: Mapping[str, object] | None = None,
+    separate_lists: bool = False,
 ) -> dict[str, int]:
     """Landed CSV files to the finished star in one run: normalize, then consolidate."""
     lake = Lake(lake_root)
     normalize(spark, lake, rules, schemas=schemas)
-    return consolidate(spark, lake, sort=sort)
+    return consolidate(spark, lake, sort=sort, separate_lists=separate_lists)
+
+
+def gender_accounts(lake: Lake, spark: SparkSession, names: Mapping[str, Iterable[str]]) -> DataFrame:
+    """Rows and recoded genders of stored tables, given by layer: layer, table_name, row_count, feminino, masculino, unknown.
+
+    The last three are NULL for a table without a gender column.
+    """
+    def one(layer: str, name: str) -> DataFrame:
+        stored = spark.read.parquet(lake.table(layer, name))
+        gender = F.col("gender")
+        counted = (
+            [F.count_if(gender == FEMININE), F.count_if(gender == MASCULINE), F.count_if(gender.isNull())]
+            if "gender" in stored.columns else [F.lit(None).cast("bigint")] * 3
+        )
+        counts = [c.alias(a) for c, a in zip(counted, ("feminino", "masculino", "unknown"))]
+        return stored.agg(F.count(F.lit(1)).alias("row_count"), *counts).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "*"
+        )
+
+    return reduce(DataFrame.unionByName, [one(layer, name) for layer, tables in names.items() for name in tables])
 
 
 # Jobs over a folder of source tables. Each writes a fresh lake under the

@@ -1,13 +1,17 @@
 """The retail store tables and how to open them.
 
-The source database has ten tables. Five small code lists (state, zone,
+A source database has ten tables. Five small code lists (state, zone,
 marital_status, department, product_group) are kept together in ``ref_code``,
-told apart by ``code_set``.
+told apart by ``code_set``. Or it has fourteen: each code list is a table of its
+own, and customers and suppliers are in ``customer`` and ``supplier`` instead of
+``shopper`` and ``provider``. Operators use the names of the ten;
+``from_separate_lists`` gives the fourteen those names.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +33,10 @@ SOURCE_TABLES = (
 # The code lists stored in ref_code, by their code_set value.
 CODE_SETS = ("state", "zone", "marital_status", "department", "product_group")
 
+# Other names for tables in a database of fourteen.
+SEPARATE_NAMES = {"provider": "supplier", "shopper": "customer"}
+SEPARATE_TABLES = (*CODE_SETS, *(SEPARATE_NAMES.get(t, t) for t in SOURCE_TABLES if t != "ref_code"))
+
 
 class Tables(Mapping):
     """Lazily opened tables, looked up by name.
@@ -85,6 +93,16 @@ class Tables(Mapping):
         return ref.where(F.col("code_set") == F.lit(code_set)).select("id", "name")
 
 
+def from_separate_lists(tables: Tables) -> Tables:
+    """The fourteen tables of ``SEPARATE_TABLES`` under the names of the ten."""
+    lists = [
+        tables[code_set].select(F.lit(code_set).alias("code_set"), "id", F.col("name").cast("string").alias("name"))
+        for code_set in CODE_SETS
+    ]
+    renamed = {name: tables[other] for name, other in SEPARATE_NAMES.items()}
+    return tables.with_frames(ref_code=reduce(DataFrame.unionByName, lists), **renamed)
+
+
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """Open a folder holding ``<table>.parquet`` for each source table."""
     return Tables(spark, folder)
