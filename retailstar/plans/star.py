@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailstar.operators import star
+from retailstar.operators import mart, star
+from retailstar.session import scratch_path
+from retailstar.sources.parquet import stored_layer
 from retailstar.sources.tables import open_tables
 
 
@@ -49,3 +51,8 @@ def star_checksums(spark: SparkSession, root: str) -> DataFrame:
 
     tables = open_tables(spark, root)
     return checksums(spark, {name: build(tables) for name, build in star.star_builders().items()})
+
+
+def sales_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Write the wide table of all sale lines and read it back."""
+    return stored_layer(mart.sales_mart(open_tables(spark, root)), scratch_path(spark, "sales-mart"))

@@ -63,6 +63,12 @@ def write_layer(
     writer.parquet(path)
 
 
+def stored_layer(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and read it back."""
+    write_layer(df, path)
+    return read_layer(df.sparkSession, path)
+
+
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet layer table."""
     return spark.read.parquet(path)

@@ -13,6 +13,7 @@ JOBS = {
     "dim_customer": star.dim_customer,
     "dim_customer_corrected": star.dim_customer_corrected,
     "dim_branch": star.dim_branch,
+    "sales_mart": star.sales_mart,
     "dim_employee": star.dim_employee,
     "district_geography": star.district_geography,
     "revenue_by_branch": reports.revenue_by_branch,
