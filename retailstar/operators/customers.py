@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions.calendar import utc_date
+from retailstar.functions.text import casefold, match_name
 from retailstar.operators.ordered import global_running
 from retailstar.operators.reports import fact_with_time
 from retailstar.session import shared_folder
@@ -117,6 +118,15 @@ def customer_rfm_scores(tables: Tables) -> DataFrame:
     )
 
 
+def match_keys(shopper: DataFrame) -> DataFrame:
+    """Distinct (id, match_name, match_email); records with a NULL name or email are left out."""
+    return (
+        shopper.where(F.col("name").isNotNull() & F.col("email").isNotNull())
+        .select("id", match_name("name").alias("match_name"), casefold("email").alias("match_email"))
+        .distinct()
+    )
+
+
 def shopper_duplicate_candidates(tables: Tables) -> DataFrame:
     """Pairs of customer ids that share a normalized name and a case-folded email.
 
@@ -124,16 +134,9 @@ def shopper_duplicate_candidates(tables: Tables) -> DataFrame:
     count once. The records are first reduced to distinct (id, key) pairs,
     then joined on the key, keeping id_a < id_b.
     """
-    from retailstar.functions.text import casefold, match_name
-
-    keyed = (
-        tables["shopper"]
-        .where(F.col("name").isNotNull() & F.col("email").isNotNull())
-        .select("id", match_name("name").alias("match_name"), casefold("email").alias("__email"))
-        .distinct()
-    )
-    a = keyed.select(F.col("id").alias("id_a"), "match_name", "__email")
-    b = keyed.select(F.col("id").alias("id_b"), F.col("match_name").alias("__name_b"), F.col("__email").alias("__email_b"))
+    keyed = match_keys(tables["shopper"])
+    a = keyed.select(F.col("id").alias("id_a"), "match_name", F.col("match_email").alias("__email"))
+    b = keyed.select(F.col("id").alias("id_b"), F.col("match_name").alias("__name_b"), F.col("match_email").alias("__email_b"))
     pairs = a.join(
         b,
         (a["match_name"] == b["__name_b"]) & (a["__email"] == b["__email_b"]) & (a["id_a"] < b["id_b"]),

@@ -9,7 +9,7 @@ per partition) and only then meet their parents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions.recode import recode_gender
@@ -272,24 +272,28 @@ def invalid_measure_lines(tables: Tables) -> DataFrame:
     )
 
 
+# Sale ids per range when looking for late ones: what one window sorts.
+ARRIVAL_RANGE = 1 << 16
+
+
 def late_arriving_sales(tables: Tables, threshold_seconds: int = 3600) -> DataFrame:
     """Sales whose time is more than the threshold before that of an earlier-arrived sale.
 
     Lateness is the latest ``sold_at`` among sales with a smaller id minus the
-    sale's own. The running maximum over the id order is computed in parallel
-    range partitions (``global_running``). Exact copies of a sale share id and
-    time, so they cannot make each other late; they collapse after the filter.
+    sale's own. Ids are cut into ranges of ``ARRIVAL_RANGE``. The latest time of
+    all ranges before comes from one row per range, and the sales within a range
+    are compared by a window, so the sales are shuffled once. Exact copies of a
+    sale share id and time, so they cannot make each other late; they collapse
+    after the filter.
     """
-    from retailstar.operators.ordered import global_running
-
-    sale = tables["sale"].select("id", "sold_at")
-    running = global_running(
-        sale,
-        [F.col("id").asc()],
-        {"__prev_max": ("max", F.col("sold_at"))},
-        inclusive=False,
+    sale = tables["sale"].select("id", "sold_at", F.floor(F.col("id") / ARRIVAL_RANGE).alias("range"))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = sale.groupBy("range").agg(F.max("sold_at").alias("latest")).select(
+        "range", F.max("latest").over(earlier).alias("before")
     )
-    micros = F.unix_micros(F.col("__prev_max")) - F.unix_micros(F.col("sold_at"))
+    within = Window.partitionBy("range").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    running = sale.withColumn("latest", F.max("sold_at").over(within)).join(ranges, "range")
+    micros = F.unix_micros(F.greatest("latest", "before")) - F.unix_micros(F.col("sold_at"))
     late = running.where(micros > F.lit(threshold_seconds * 1_000_000))
     return late.select(
         "id", "sold_at", F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("lateness_seconds")

@@ -356,14 +356,10 @@ def branch_month_over_month(tables: Tables) -> DataFrame:
     """Monthly revenue per store and its growth over the calendar month before."""
     fact = fact_with_time(tables).where(F.col("branch_key").isNotNull())
     monthly = fact.groupBy("branch_key", utc_month("sold_at").alias("month")).agg(revenue().alias("revenue"))
-    prev = monthly.select(
-        F.col("branch_key").alias("__b"),
-        F.add_months("month", 1).alias("__m"),
-        F.col("revenue").alias("prev_revenue"),
-    )
-    out = monthly.join(
-        prev, (monthly["branch_key"] == prev["__b"]) & (monthly["month"] == prev["__m"]), "left"
-    )
+    store = Window.partitionBy("branch_key").orderBy("month")
+    # The row before is the month before only if no month lies between them.
+    adjacent = F.lag("month").over(store) == F.add_months("month", -1)
+    out = monthly.withColumn("prev_revenue", F.when(adjacent, F.lag("revenue").over(store)))
     growth = F.when(
         F.col("revenue").isNotNull() & F.col("prev_revenue").isNotNull() & (F.col("prev_revenue") != 0),
         F.col("revenue") / F.col("prev_revenue") - 1,
@@ -422,14 +418,14 @@ def customer_cohort_retention(tables: Tables) -> DataFrame:
     """
     fact = fact_with_time(tables).where(F.col("customer_key").isNotNull())
     active = fact.select("customer_key", utc_month("sold_at").alias("month")).distinct()
-    first = active.groupBy("customer_key").agg(F.min("month").alias("cohort_month"))
-    joined = active.join(first, "customer_key")
+    joined = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_key")))
     offset = F.months_between("month", "cohort_month").cast("int")
     counts = joined.groupBy("cohort_month", offset.alias("months_since")).agg(
         F.count(F.lit(1)).alias("customers")
     )
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    out = counts.join(sizes, "cohort_month")
+    # All of a cohort buy in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    out = counts.withColumn("cohort_size", size)
     return out.select(
         "cohort_month",
         "months_since",

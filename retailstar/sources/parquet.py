@@ -66,7 +66,7 @@ def write_layer(
 def stored_layer(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and read it back."""
     write_layer(df, path)
-    return read_layer(df.sparkSession, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
