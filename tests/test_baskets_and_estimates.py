@@ -86,6 +86,9 @@ def test_sample_is_repeatable_and_real(spark, sf001):
     assert len(ids) == len(set(ids)) > 0
     assert sorted(ids) == sorted(r.id for r in b.collect())
     assert a.join(tables["sale"].select("id"), "id", "left_anti").count() == 0
+    sales = tables["sale"].where("id_branch IS NOT NULL").groupBy("id_branch").agg(F.countDistinct("id").alias("n"))
+    sizes = sales.join(a.groupBy("id_branch").agg(F.count("*").alias("k")), "id_branch", "left").fillna(0, ["k"])
+    assert sizes.where("abs(k - 0.01 * n) >= 1").count() == 0
 
 
 def test_basket_quantiles_within_rank_bounds(spark, sf001):
