@@ -18,10 +18,10 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.llm.frames import stored
+from retailstar.llm.frames import stored, unused
 from retailstar.operators.components import components
 
 SEED = 42
@@ -52,15 +52,19 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
     return int(np.packbits(2 * ones > count, bitorder="little").view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
-    """One row (doc_id, fingerprint) per row of ``docs``."""
+def _bits(text_col: str, shingle: int) -> Column:
+    """The fingerprint of each text in a column."""
 
     def hashed(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series([fingerprint(t, shingle) for t in batch], dtype="int64")
 
-    bits = F.pandas_udf(hashed, "long")(F.col(text_col).cast("binary"))
-    return docs.select(F.col(id_col).alias("doc_id"), bits.alias("fingerprint"))
+    return F.pandas_udf(hashed, "long")(F.col(text_col).cast("binary"))
+
+
+def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
+    """One row (doc_id, fingerprint) per row of ``docs``."""
+    return docs.select(F.col(id_col).alias("doc_id"), _bits(text_col, shingle).alias("fingerprint"))
 
 
 @lru_cache(maxsize=None)
@@ -152,6 +156,13 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     )
 
 
+def _rooted(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_bits: int) -> DataFrame:
+    """One row (doc_id, fingerprint, root) per row of ``docs``; those that links connect share a root."""
+    prints = stored(fingerprints(docs, id_col, text_col, shingle), "documents")
+    roots = components(near_links(prints, max_bits)).select(F.col("node").alias("fingerprint"), "root")
+    return prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_copy_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, max_bits: int = 4
 ) -> DataFrame:
@@ -163,20 +174,28 @@ def near_copy_groups(
     null ones included, have fingerprint zero and link like any other. Repeated
     rows stay repeated; an empty table gives an empty result.
     """
-    prints = stored(fingerprints(docs, id_col, text_col, shingle), "documents")
-    roots = components(near_links(prints, max_bits)).select(F.col("node").alias("fingerprint"), "root")
-    rooted = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = _rooted(docs, id_col, text_col, shingle, max_bits)
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return rooted.join(smallest, "root").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
-def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **params: int) -> DataFrame:
-    """``docs`` with one row of each group of near copies: that of the smallest id."""
+def drop_near_copies(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, max_bits: int = 4
+) -> DataFrame:
+    """``docs`` with one row of each group of near copies, all columns unchanged.
+
+    The smallest id stays (a null id comes last), then the smallest fingerprint.
+    Ids may be null or repeated: a row is told by its id and fingerprint together.
+    """
+    bits = unused(docs, "fingerprint")
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fingerprint"))
     kept = (
-        near_copy_groups(docs, id_col, text_col, **params)
-        .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .select(F.col("doc_id").alias("kept_id"))
+        _rooted(docs, id_col, text_col, shingle, max_bits).groupBy("root").agg(best.alias("best"))
+        .select(F.col("best.doc_id").alias("kept_id"), F.col("best.fingerprint").alias("kept_bits"))
     )
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates([id_col])
+    tagged = docs.withColumn(bits, _bits(text_col, shingle))
+    # Null-safe on both: a plain comparison adds a null check, for which Spark would compute the fingerprints again.
+    same = tagged[id_col].eqNullSafe(kept["kept_id"]) & tagged[bits].eqNullSafe(kept["kept_bits"])
+    return tagged.join(kept, same, "left_semi").dropDuplicates([id_col, bits]).drop(bits)

@@ -88,6 +88,15 @@ def test_groups_of_documents(spark):
     assert sorted(r.doc_id for r in left.collect()) == sorted(set(groups.values()))
 
 
+def test_only_near_copies_are_dropped_where_ids_are_null_or_repeated(spark):
+    rng = random.Random(3)
+    a, b, c, d, e = (" ".join(f"w{rng.randrange(500)}" for _ in range(300)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b.upper()), (None, c), (7, c), (8, d), (8, e), (8, e), (9, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [(r.doc_id, r.text.lower()) for r in simhash.drop_near_copies(docs).collect()]
+    assert sorted(left, key=str) == sorted([(None, a), (None, b), (7, c), (8, d), (8, e)], key=str)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_copy_groups(docs).count() == 0
