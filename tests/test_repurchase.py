@@ -1,11 +1,14 @@
 """Repurchase probabilities against what customers did in the days held out."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from retailstar.operators.repurchase import purchase_days, repurchase_probabilities
+from retailstar.plans.models import customer_repurchase_model
+from retailstar.session import shared_folder
 from retailstar.sources.tables import open_tables
 
 
@@ -30,6 +33,16 @@ def test_ranks_buyers_as_well_as_their_number_of_sales_does(spark, sf001):
     assert abs(sum(r["probability"] for r in rows) / len(rows) - share) < 0.1
 
 
+def test_the_job_stores_the_probabilities_for_the_days_to_come(spark, sf001):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.glob("repurchase-probabilities-*"))
+    customer_repurchase_model(spark, sf001)
+    (path,) = set(folder.glob("repurchase-probabilities-*")) - before
+    stored = {r.customer_key: r.probability for r in spark.read.parquet(str(path)).collect()}
+    expected = repurchase_probabilities(purchase_days(open_tables(spark, sf001))).collect()
+    assert stored == pytest.approx({r.customer_key: r.probability for r in expected}, abs=1e-6)
+
+
 def test_short_histories(spark):
     none = spark.createDataFrame([], "customer_key bigint, day date, sales bigint, spend double")
     assert repurchase_probabilities(none).count() == 0
