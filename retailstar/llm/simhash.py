@@ -6,13 +6,14 @@ bits of it (its ball), and fingerprints that meet on a value are near copies.
 
 A ball has 2,081 values for ``r = 2``. They are not all sent over the network:
 a fingerprint goes to each group of values that share their leading bits, where
-its part of the ball is unfolded, in slices of bounded size.
+its part of the ball is unfolded, in slices of bounded size. Groups that many
+fingerprints reach, as those of one page's copies do, are split by further bits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import combinations
 
 import numpy as np
@@ -31,6 +32,9 @@ BLOCK = 1 << 16
 # Distinct fingerprints per group of leading bits, and values unfolded at a time.
 GROUP = 2048
 SLICE = 1 << 22
+# A group with more values than this is split by so many further bits at a time.
+CROWDED = 2 * SLICE
+STEP = 8
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -101,9 +105,8 @@ def _meetings(low: np.ndarray, slack: np.ndarray, owner: np.ndarray, bits: int)
     yield np.unique(np.stack([first[meet], owners[meet]], axis=1), axis=0)
 
 
-def _forest(size: int, pairs: np.ndarray) -> np.ndarray:
-    """For each of ``size`` nodes the smallest node that the pairs connect it to."""
-    label = np.arange(size)
+def _merged(label: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """``label``, each node's smallest connected node, once ``pairs`` connect nodes too."""
     while len(pairs):
         ends = np.sort(label[pairs], axis=1)
         apart = ends[:, 0] != ends[:, 1]
@@ -121,17 +124,54 @@ def _links_of_group(key_bits: int, max_bits: int):
         prints = group["fingerprint"].to_numpy(np.int64)
         slack = group["slack"].to_numpy(np.int64)
         low = prints.view(np.uint64) & np.uint64((1 << (BITS - key_bits)) - 1)
-        found = [np.empty((0, 2), np.int64)]
+        label = np.arange(len(prints))
         for pairs in _meetings(low, slack, np.arange(len(prints)), BITS - key_bits):
             apart = np.bitwise_count(prints[pairs[:, 0]].view(np.uint64) ^ prints[pairs[:, 1]].view(np.uint64))
-            found.append(pairs[apart <= max_bits])
-        label = _forest(len(prints), np.concatenate(found))
+            label = _merged(label, pairs[apart <= max_bits])
         linked = np.flatnonzero(label != np.arange(len(prints)))
         return pd.DataFrame({"a": prints[linked], "b": prints[label[linked]]})
 
     return links
 
 
+def _groups(distinct: DataFrame, key_bits: int, radius: int) -> Iterator[tuple[DataFrame, int]]:
+    """Rows (fingerprint, slack, key) to group by key, and how many leading bits their keys have.
+
+    The first keys have ``key_bits`` bits. Crowded ones are split until none is
+    left; a key of all bits is a single value, which few fingerprints can reach.
+    """
+    rows = distinct.select("fingerprint", F.col("fingerprint").alias("value"), F.lit(radius).alias("slack"))
+    fixed = more = key_bits
+    while True:
+        rest = BITS - fixed
+        masks = _masks(more, radius)
+        flips = zip((masks << np.uint64(rest)).view(np.int64).tolist(), np.bitwise_count(masks).tolist())
+        near = F.array(*[F.struct(F.lit(m).cast("long").alias("mask"), F.lit(n).alias("ones")) for m, n in flips])
+        rows = (
+            rows.select("fingerprint", "value", "slack", F.explode(near).alias("near")).where("near.ones <= slack")
+            .select(
+                "fingerprint",
+                F.col("value").bitwiseXOR(F.col("near.mask")).alias("value"),
+                (F.col("slack") - F.col("near.ones")).alias("slack"),
+            )
+            .withColumn("key", F.shiftrightunsigned("value", rest))
+        )
+        sizes = F.array(*[F.lit(len(_masks(rest, s))).cast("long") for s in range(radius + 1)])
+        crowded = stored(
+            rows.groupBy("key").agg(F.sum(F.get(sizes, F.col("slack"))).alias("values"))
+            .where(F.col("values") > CROWDED).select("key"),
+            "crowded",
+        )
+        if not rest or crowded.isEmpty():
+            yield rows.select("fingerprint", "slack", "key"), fixed
+            return
+        crowded = F.broadcast(crowded)  # one key per thousands of fingerprints at most
+        yield rows.join(crowded, "key", "left_anti").select("fingerprint", "slack", "key"), fixed
+        rows = rows.join(crowded, "key", "left_semi")
+        more = min(STEP, rest)
+        fixed += more
+
+
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that connect the distinct fingerprints within ``max_bits`` bits of each other.
 
@@ -142,18 +182,11 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
         raise ValueError("max_bits must be 0, 2, 4 or 6: a ball has half that radius")
     distinct = stored(prints.select("fingerprint").distinct(), "fingerprints")
     key_bits = min(24, max(4, (distinct.count() // GROUP).bit_length()))
-    masks = [(int(m), int(m).bit_count()) for m in _masks(key_bits, max_bits // 2)]
-    near_keys = F.array(*[F.struct(F.lit(m).alias("mask"), F.lit(max_bits // 2 - n).alias("slack")) for m, n in masks])
-    return (
-        distinct.select("fingerprint", F.explode(near_keys).alias("near"))
-        .select(
-            "fingerprint",
-            F.col("near.slack").alias("slack"),
-            F.shiftrightunsigned("fingerprint", BITS - key_bits).bitwiseXOR(F.col("near.mask")).alias("key"),
-        )
-        .groupBy("key")
-        .applyInPandas(_links_of_group(key_bits, max_bits), "a long, b long")
-    )
+    links = [
+        rows.groupBy("key").applyInPandas(_links_of_group(bits, max_bits), "a long, b long")
+        for rows, bits in _groups(distinct, key_bits, max_bits // 2)
+    ]
+    return reduce(DataFrame.unionByName, links)
 
 
 def _rooted(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_bits: int) -> DataFrame:

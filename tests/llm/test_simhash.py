@@ -1,6 +1,8 @@
 import random
 import re
+import tracemalloc
 
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -51,8 +53,6 @@ def test_near_links_connect_what_all_close_pairs_connect(spark, monkeypatch, sli
     signed = [(p - (1 << 64) if p >> 63 else p,) for p in prints.values()]
     groups = slow_groups(prints, 4)
     links_of = simhash._links_of_group(4, 4)
-    import pandas as pd
-
     links = []
     distinct = sorted(set(x[0] for x in signed))
     for key in range(16):
@@ -68,6 +68,44 @@ def test_near_links_connect_what_all_close_pairs_connect(spark, monkeypatch, sli
     assert len({(root[p], g) for p, g in by_print.items()}) == len(set(groups.values()))
 
 
+def edited_copies(count, bits):
+    """Distinct signed fingerprints that differ from one another in a few of their lowest ``bits`` bits."""
+    rng, found = random.Random(9), set()
+    while len(found) < count:
+        found.add(sum(1 << b for b in rng.sample(range(bits), 3)))
+    return sorted(found)
+
+
+def test_pairs_of_a_large_group_are_not_kept(monkeypatch):
+    monkeypatch.setattr(simhash, "SLICE", 1 << 14)
+    group = pd.DataFrame({"fingerprint": edited_copies(1500, 24), "slack": 2})
+    simhash._links_of_group(4, 4)(group.head(10))
+    tracemalloc.start()
+    links = simhash._links_of_group(4, 4)(group)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(links) == 1499
+    assert peak < 4 << 20
+
+
+def test_crowded_groups_are_split(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "CROWDED", 20_000)
+    prints = edited_copies(150, 40) + [-1, -2, 1 << 62]
+    distinct = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+    groups = list(simhash._groups(distinct, 4, 2))
+    assert len(groups) > 1
+    for rows, bits in groups:
+        values = [len(simhash._masks(64 - bits, s)) for s in range(3)]
+        sizes = {}
+        for row in rows.collect():
+            sizes[row.key] = sizes.get(row.key, 0) + values[row.slack]
+        assert max(sizes.values(), default=0) <= 20_000
+    root = {r.node: r.root for r in components(simhash.near_links(distinct, 4)).collect()}
+    expected = slow_groups({p: p & (1 << 64) - 1 for p in prints}, 4)
+    pairs = {(root.get(p, p), expected[p]) for p in prints}
+    assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
+
+
 def test_groups_of_documents(spark):
     rng = random.Random(1)
     words = [f"w{i}" for i in range(500)]
