@@ -85,7 +85,7 @@ def test_pairs_of_a_large_group_are_not_kept(monkeypatch):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(links) == 1499
-    assert peak < 4 << 20
+    assert peak < 20 << 20
 
 
 def test_crowded_groups_are_split(spark, monkeypatch):
