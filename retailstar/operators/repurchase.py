@@ -7,8 +7,7 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions.amounts import line_amount
@@ -35,23 +34,31 @@ def purchase_days(tables: Tables) -> DataFrame:
     )
 
 
-def _as_of(days: DataFrame, dates: list[dt.date], horizon: int) -> DataFrame:
-    """One row per customer and date with a sale up to it: when, how often and how much; ``bought`` in the horizon after."""
-    dates_col = F.array(*[F.lit(d) for d in dates])
-    reach = F.filter(dates_col, lambda date: F.date_add(date, horizon) >= F.col("day"))
-    seen = days.withColumn("as_of", F.explode(reach))
-    past, age = F.col("day") <= F.col("as_of"), F.datediff("as_of", "day")
-    return (
-        seen.groupBy("customer_key", "as_of")
-        .agg(
-            F.log1p(F.min(F.when(past, age))).alias("recency"),
-            F.log1p(F.sum(F.when(past, F.col("sales")))).alias("frequency"),
-            F.log1p(F.coalesce(F.sum(F.when(past & (age < horizon), F.col("sales"))), F.lit(0))).alias("recent"),
-            F.log1p(F.greatest(F.sum(F.when(past, F.col("spend"))), F.lit(0.0))).alias("spend"),
-            F.log1p(F.max(F.when(past, age))).alias("tenure"),
-            F.max((~past).cast("double")).alias("bought"),
-        )
-        .where(F.col("recency").isNotNull())
+def _histories(days: DataFrame, last: dt.date, horizon: int) -> DataFrame:
+    """What was known of each customer ``back`` horizons before ``last``, and whether they ``bought`` in the horizon after.
+
+    One row per customer and whole number of horizons back, from their first
+    sale on. Sales are first summed per horizon; then each sum stands for all
+    dates up to the customer's next sale.
+    """
+    spans = days.groupBy("customer_key", F.floor(F.datediff(F.lit(last), "day") / horizon).cast("int").alias("span")).agg(
+        F.sum("sales").alias("sales"), F.sum("spend").alias("spend"), F.min("day").alias("first"), F.max("day").alias("last"),
+    )
+    in_time = Window.partitionBy("customer_key").orderBy(F.desc("span"))
+    known = spans.select(
+        "customer_key", "span", F.col("sales").alias("recent"), "last",
+        F.sum("sales").over(in_time).alias("frequency"), F.sum("spend").over(in_time).alias("spend"),
+        F.min("first").over(in_time).alias("first"), F.lead("span", 1, -1).over(in_time).alias("next"),
+    )
+    age = lambda day: F.datediff(F.lit(last), day) - F.col("back") * horizon
+    return known.withColumn("back", F.explode(F.sequence("span", F.col("next") + 1))).select(
+        "customer_key", "back",
+        F.log1p(age("last")).alias("recency"),
+        F.log1p("frequency").alias("frequency"),
+        F.log1p(F.when(F.col("back") == F.col("span"), F.col("recent")).otherwise(0)).alias("recent"),
+        F.log1p(F.greatest("spend", F.lit(0.0))).alias("spend"),
+        F.log1p(age("first")).alias("tenure"),
+        (F.col("back") == F.col("next") + 1).cast("double").alias("bought"),
     )
 
 
@@ -66,18 +73,22 @@ def repurchase_probabilities(days: DataFrame, as_of: dt.date | None = None, hori
     if as_of is not None:
         days = days.where(F.col("day") <= F.lit(as_of))
     shared_folder(days.sparkSession)
-    days = days.checkpoint(eager=True)  # read by every pass of the fit
+    days = days.checkpoint(eager=True)
     first, last = days.agg(F.min("day"), F.max("day")).first()
     if last is None:
         return days.select("customer_key", F.lit(0.0).alias("probability"))
     as_of = as_of or last
-    earlier = [as_of - dt.timedelta(days=n) for n in range(horizon, (as_of - first).days + 1, horizon)]
-    if not earlier:
+    if (as_of - first).days < horizon:
         raise ValueError(f"the history must be longer than {horizon} days")
-    model = Pipeline(stages=[
+    histories = _histories(days, as_of, horizon).checkpoint(eager=True)  # read by every pass of the fit
+    scaler, regression = Pipeline(stages=[
         VectorAssembler(inputCols=_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
-        LogisticRegression(labelCol="bought", probabilityCol="chances", regParam=1e-3),
-    ]).fit(_as_of(days, earlier, horizon).checkpoint(eager=True))
-    scored = model.transform(_as_of(days, [as_of], horizon))
-    return scored.select("customer_key", vector_to_array("chances")[1].alias("probability"))
+        LogisticRegression(labelCol="bought", regParam=1e-3),
+    ]).fit(histories.where("back > 0")).stages[1:]
+    # Plain columns: a fitted model in the plan would take its Spark session along to the executors.
+    margin = F.lit(float(regression.intercept))
+    for name, mean, deviation, weight in zip(_FEATURES, scaler.mean, scaler.std, regression.coefficients):
+        if deviation > 0:
+            margin = margin + (F.col(name) - float(mean)) * float(weight / deviation)
+    return histories.where("back = 0").select("customer_key", (1 / (1 + F.exp(-margin))).alias("probability"))

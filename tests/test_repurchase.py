@@ -1,12 +1,14 @@
 """Repurchase probabilities against what customers did in the days held out."""
 
 import datetime as dt
+import math
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from retailstar.operators.repurchase import purchase_days, repurchase_probabilities
+from retailstar.operators.repurchase import _histories, purchase_days, repurchase_probabilities
+from retailstar.plans.layers import counted_write
 from retailstar.plans.models import customer_repurchase_model
 from retailstar.session import shared_folder
 from retailstar.sources.tables import open_tables
@@ -49,3 +51,28 @@ def test_short_histories(spark):
     one = spark.createDataFrame([(1, dt.date(2026, 1, 1), 1, 5.0)], none.schema)
     with pytest.raises(ValueError):
         repurchase_probabilities(one)
+
+
+def test_works_after_a_counted_write(spark, sf001):
+    counted_write(spark.range(10), lambda df: df.write.format("noop").mode("overwrite").save())
+    got = repurchase_probabilities(purchase_days(open_tables(spark, sf001)))
+    assert 0 <= got.agg(F.min("probability")).first()[0] <= got.agg(F.max("probability")).first()[0] <= 1
+
+
+def test_histories_equal_a_scan_of_each_customers_days(spark):
+    last, horizon = dt.date(2026, 1, 1), 10
+    sales = {1: [0, 3, 11, 12, 45], 2: [29], 3: [10, 20, 30], None: [5]}  # days before the last date
+    rows = [(c, last - dt.timedelta(days=d), d % 3 + 1, float(d)) for c, days in sales.items() for d in days]
+    got = _histories(spark.createDataFrame(rows, "customer_key bigint, day date, sales bigint, spend double"), last, horizon)
+    expected = {}
+    for c, days in sales.items():
+        for back in range(max(days) // horizon + 1):
+            past = [d for d in days if d >= back * horizon]
+            recent = [d for d in past if d < (back + 1) * horizon]
+            expected[c, back] = (
+                min(past) - back * horizon, sum(d % 3 + 1 for d in past), sum(d % 3 + 1 for d in recent), sum(past),
+                max(past) - back * horizon, back == 0 or any((back - 1) * horizon <= d < back * horizon for d in days),
+            )
+    features = ["recency", "frequency", "recent", "spend", "tenure"]
+    found = {(r.customer_key, r.back): (*(round(math.expm1(r[f])) for f in features), r.back == 0 or r.bought == 1) for r in got.collect()}
+    assert found == expected
