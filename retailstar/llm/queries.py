@@ -6,11 +6,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.llm import (
-    decontamination, exact_dedup, language, line_dedup, mixing, quality, simhash, url_filter, warc,
+    decontamination, exact_dedup, language, line_dedup, mixing, phrases, quality, sentencepieces, simhash, url_filter, warc,
 )
 from retailstar.llm.frames import held_out
 from retailstar.llm.url_filter import Rule
@@ -92,3 +94,24 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.col("response.type").alias("record_type"),
         page(F.col("response.refers_to")).alias("refers_to"),
     )
+
+
+def document_pieces(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents as SentencePiece ids and back: doc_id, n_tokens, ids_sha256, decoded_sha256.
+
+    The model is a file in ``tokenizers``, or else in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    encoded = sentencepieces.encode_texts(table(spark, root, "documents").select("doc_id", "text"), model)
+    return sentencepieces.decode_ids(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The collocations of each language: lang, rank, phrase, a, l, r, n, score."""
+    return phrases.collocations(table(spark, root, "documents"))
