@@ -104,13 +104,17 @@ class Buckets:
         self.langs = np.array([zlib.crc32(lang.encode()) for lang in words.langs], np.uint64)[words.lang]
         self.bits = bits
 
-    def of(self, starts: np.ndarray, size: int) -> np.ndarray:
-        """The bucket of the phrase of ``size`` words at each of ``starts``."""
+    def hashes(self, starts: np.ndarray, size: int) -> np.ndarray:
+        """The 64-bit hash of the phrase of ``size`` words at each of ``starts``."""
         mixed = self.langs[starts]
         for i in range(size):
             mixed = (mixed ^ self.words[starts + i]) * np.uint64(_FACTOR)
             mixed ^= mixed >> np.uint64(32)
-        return ((mixed * np.uint64(_FACTOR)) >> np.uint64(64 - self.bits)).astype(np.int64)
+        return mixed * np.uint64(_FACTOR)
+
+    def of(self, starts: np.ndarray, size: int) -> np.ndarray:
+        """The buckets of these phrases: the first bits of their hashes."""
+        return (self.hashes(starts, size) >> np.uint64(64 - self.bits)).astype(np.int64)
 
 
 def _possible(words: Words, buckets: Buckets, size: int, frequent: dict[int, np.ndarray]) -> np.ndarray:
@@ -120,28 +124,60 @@ def _possible(words: Words, buckets: Buckets, size: int, frequent: dict[int, np.
         if part in frequent:
             for i in range(size - part + 1):
                 bucket = buckets.of(starts + i, part)
-                starts = starts[(frequent[part][bucket >> 6] >> (bucket & 63).astype(np.uint64)) & np.uint64(1) == 1]
+                starts = starts[(frequent[part][bucket >> 3] >> (bucket & 7).astype(np.uint8)) & 1 == 1]
     return starts
 
 
+def _in_parts(parts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """A row (part, data) for each part: its values, up to the next end, as bytes."""
+    offsets = np.append(0, ends * values.itemsize).astype(np.int32)
+    data = pa.BinaryArray.from_buffers(pa.binary(), len(parts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+    return pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), data], ["part", "data"])
+
+
+def _summed(parts: DataFrame, count: Callable[[np.ndarray, int], np.ndarray], close: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+    """The sum per part, in order, of what ``count`` makes of the bytes of some rows (part, data)."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, total = None, 0
+        row = lambda: pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([close(total).tobytes()], pa.binary())], ["part", "data"])
+        for batch in batches:
+            numbers, data = batch.column(0).to_numpy(), batch.column(1).cast(pa.large_binary())
+            firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
+            for i, j in zip(firsts, np.append(firsts[1:], len(numbers))):
+                if numbers[i] != part:
+                    if part is not None:
+                        yield row()
+                    part, total = int(numbers[i]), 0
+                # The rows of a part follow one another, and so do their bytes.
+                ends = np.frombuffer(data.buffers()[1], np.int64)[data.offset:]
+                total = total + count(np.frombuffer(data.buffers()[2], np.uint8)[ends[i]:ends[j]], int(j - i))
+        if part is not None:
+            yield row()
+
+    return parts.repartition("part").sortWithinPartitions("part").mapInArrow(add, "part int, data binary").toArrow().sort_by("part")
+
+
 def _frequent_buckets(texts: DataFrame, size: int, least: int, frequent: dict[int, np.ndarray], bits: int) -> np.ndarray:
     """A bit per bucket: whether its phrases of ``size`` words occur ``least`` times or more together."""
     sent = texts.sparkSession.sparkContext.broadcast(frequent)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _read(batches):
             buckets = Buckets(words, bits)
-            found, n = np.unique(buckets.of(_possible(words, buckets, size, sent.value), size), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(n.astype(np.int32))], ["bucket", "n"])
-
-    counts = texts.mapInArrow(count, "bucket int, n int").groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.expr("shiftleft(1L, bucket & 63)")
-    # At most one row for every 64 buckets.
-    rows = counts.groupBy(F.expr("bucket >> 6").alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    out = np.zeros(max(1, (1 << bits) >> 6), np.uint64)
-    out[rows["place"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+            found = np.sort(buckets.of(_possible(words, buckets, size, sent.value), size))
+            parts, firsts = np.unique(found >> 16, return_index=True)
+            yield _in_parts(parts, np.append(firsts[1:], len(found))[:len(parts)], found.astype(np.uint16))
+
+    rows = _summed(
+        texts.mapInArrow(find, "part int, data binary"),
+        lambda data, _: np.bincount(data.view(np.uint16), minlength=1 << 16),
+        lambda total: np.packbits(total >= least, bitorder="little"),
+    )
+    out = np.zeros((max(1, 1 << bits >> 16), 1 << 13), np.uint8)
+    for part, data in zip(rows["part"].to_pylist(), rows["data"]):
+        out[part] = np.frombuffer(data.as_buffer(), np.uint8)
     sent.destroy()
-    return out
+    return out.ravel()
 
 
 def _candidates(texts: DataFrame, max_words: int, frequent: dict[int, np.ndarray], bits: int) -> DataFrame:
@@ -150,15 +186,19 @@ def _candidates(texts: DataFrame, max_words: int, frequent: dict[int, np.ndarray
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _read(batches):
-            buckets, text, found = Buckets(words, bits), words.text.tobytes(), set()
+            buckets = Buckets(words, bits)
             for size in range(2, max_words + 1):
                 starts = _possible(words, buckets, size, sent.value)
-                spans = zip(words.lang[starts].tolist(), words.at[starts].tolist(), (words.at[starts + size] - 1).tolist())
-                found |= {(lang, text[a:b]) for lang, a, b in spans}
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([words.langs[lang] for lang, _ in found], pa.string()), pa.array([p.decode() for _, p in found], pa.string())],
-                ["lang", "phrase"],
-            )
+                # Within some megabytes of text, equal 64-bit hashes mean equal phrases.
+                starts = starts[np.unique(buckets.hashes(starts, size), return_index=True)[1]]
+                first, last = words.at[starts], words.at[starts + size] - 1
+                ends = np.cumsum(last - first)
+                text = words.text[np.arange(ends[-1] if len(ends) else 0) + np.repeat(last - ends, last - first)]
+                phrases = pa.StringArray.from_buffers(len(starts), pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(text))
+                langs = pa.array(words.langs, pa.string()).take(pa.array(words.lang[starts]))
+                # In order, neighbours begin alike and compress well.
+                found = pa.table({"lang": langs, "phrase": phrases}).sort_by([("lang", "ascending"), ("phrase", "ascending")])
+                yield from found.combine_chunks().to_batches()
 
     return texts.mapInArrow(find, "lang string, phrase string").distinct()
 
@@ -222,25 +262,32 @@ class Trie:
 
 
 def _counted(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """How often each of the (id, lang, phrase) occurs: id, n. They must fit into one trie."""
+    """How often each of the phrases (lang, phrase) occurs: lang, phrase, n. They must fit into one trie."""
+    spark = texts.sparkSession
     table = phrases.toArrow()
     keys = pc.binary_join_element_wise(*(table[c].cast(pa.large_binary()) for c in ("lang", "phrase")), pa.scalar(bytes([END]), pa.large_binary()))
     order = pc.sort_indices(keys)
-    trie = Trie(keys.take(order).combine_chunks())
-    sent = texts.sparkSession.sparkContext.broadcast((trie, table["id"].take(order).to_numpy()))
-    del table, keys, trie
+    sent = spark.sparkContext.broadcast(Trie(keys.take(order).combine_chunks()))
+    size, part = len(keys), 1 << 16
+    ends = np.append(np.arange(part, size, part), size)
+    del keys
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, ids = sent.value
-        total = np.zeros(len(ids), np.int64)
+        total = np.zeros(size, np.int64)
         for words in _read(batches):
-            total += np.bincount(trie.reached(words), minlength=len(ids))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(total[some])], ["id", "n"])
-
-    counts = stored(texts.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")), "phrase-counts")
+            total += np.bincount(sent.value.reached(words), minlength=size)
+        # In each part the lowest bytes of all counts come first, then the next: nearly all others are zero and compress well.
+        planes = [np.ascontiguousarray(counts.view(np.uint8).reshape(-1, 8).T).ravel() for counts in np.split(total, ends[:-1])]
+        yield _in_parts(np.arange(len(ends)), ends * 8, np.concatenate(planes))
+
+    rows = _summed(
+        texts.mapInArrow(count, "part int, data binary"),
+        lambda data, n: np.ascontiguousarray(data.reshape(n, 8, -1).transpose(0, 2, 1)).view(np.int64).reshape(n, -1).sum(0),
+        lambda total: total,
+    )
+    counts = np.concatenate([np.frombuffer(data.as_buffer(), np.int64) for data in rows["data"]])
     sent.destroy()
-    return counts
+    return stored(spark.createDataFrame(table.take(order).append_column("n", pa.array(counts))), "phrase-counts")
 
 
 def _parts(phrase: Column) -> Column:
@@ -289,15 +336,13 @@ def phrase_counts(
     part = F.explode(_parts(F.col("phrase"))).alias("part")
     parts = candidates.select("lang", part).select("lang", F.explode(F.array("part.first", "part.rest")).alias("phrase"))
     phrases = stored(
-        reduce(DataFrame.unionByName, [candidates, parts, candidates.select("lang", F.lit("").alias("phrase"))])
-        .distinct().withColumn("id", F.monotonically_increasing_id()),
-        "phrase-parts",
+        reduce(DataFrame.unionByName, [candidates, parts, candidates.select("lang", F.lit("").alias("phrase"))]).distinct(), "phrase-parts",
     )
     # A hash deals them out evenly, so that no trie gets many more than it should.
     tries = -(-phrases.count() // trie_phrases)
     trie = F.pmod(F.xxhash64("lang", "phrase"), F.lit(max(1, tries)))
     counts = [_counted(texts, phrases.where(trie == i)) for i in range(tries)]
-    return phrases.join(reduce(DataFrame.unionByName, counts), "id").drop("id") if counts else phrases.withColumnRenamed("id", "n")
+    return reduce(DataFrame.unionByName, counts) if counts else phrases.withColumn("n", F.lit(0).cast("long"))
 
 
 def collocations(
@@ -320,14 +365,13 @@ def collocations(
     each time; no documents give no rows. ``sizes`` are those of
     ``phrase_counts``.
     """
-    counts = stored(phrase_counts(docs, lang_col, text_col, max_words, least, **sizes), "counted-phrases")
-    candidates = counts.where((F.col("n") >= least) & F.col("phrase").contains(" ")).withColumnRenamed("n", "a")
-    longer = (
-        candidates.select("lang", F.explode(_inner(F.col("phrase"))).alias("phrase"), "a")
-        .groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
-    )
-    kept = candidates.join(longer, ["lang", "phrase"], "left").where(
-        F.col("longer").isNull() | (100 * F.col("longer") < covered * F.col("a"))
+    counts = phrase_counts(docs, lang_col, text_col, max_words, least, **sizes)
+    candidates = counts.where((F.col("n") >= least) & F.col("phrase").contains(" "))
+    inner = candidates.select("lang", F.explode(_inner(F.col("phrase"))).alias("phrase"), F.lit(0).alias("a"), F.col("n").alias("longer"))
+    kept = (
+        candidates.select("lang", "phrase", F.col("n").alias("a"), F.lit(0).alias("longer")).unionByName(inner)
+        .groupBy("lang", "phrase").agg(F.max("a").alias("a"), F.max("longer").alias("longer"))
+        .where((F.col("longer") == 0) | (100 * F.col("longer") < covered * F.col("a")))
     )
     times = lambda column, name: counts.select("lang", F.col("phrase").alias(column), F.col("n").alias(name))
     cuts = (

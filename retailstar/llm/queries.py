@@ -103,8 +103,8 @@ def document_pieces(spark: SparkSession, root: str, tokenizers: str | None = Non
     """
     with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    encoded = sentencepieces.encode_texts(table(spark, root, "documents").select("doc_id", "text"), model)
-    return sentencepieces.decode_ids(encoded, model).select(
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return sentencepieces.encode_texts(docs, model, decoded_col="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -15,11 +15,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailstar.llm.frames import unused
+
 # How the library writes a blank, and the most characters of words that a task keeps.
 MARK = "▁"
 TABLE_CHARS = 64 << 20
@@ -42,50 +45,48 @@ class WordEncoder:
         if self.model.normalize(" ａ  b ") != f"{MARK * 2}ａ{MARK * 2}b{MARK}":
             raise ValueError("the model changes characters or blanks before it segments a text")
         self.most, self.kept = table_chars, 0
-        self.table: dict[str, list[int]] = {}
+        self.table: dict[str, bytes] = {}  # ids as 32-bit numbers
 
     def _learn(self, words: set[str]) -> None:
         """Segment the words that the table lacks; the model itself adds the first mark to each."""
         if self.kept > self.most:
             self.table, self.kept = {}, 0
         new = [word for word in words if word not in self.table]
-        self.table.update(zip(new, self.model.encode([word[1:] for word in new], num_threads=1)))
+        found = self.model.encode([word[1:] for word in new], num_threads=1)
+        self.table.update((word, np.array(ids, np.int32).tobytes()) for word, ids in zip(new, found))
         self.kept += sum(map(len, new))
         if MARK in words:  # to an empty text the model adds no mark
-            self.table[MARK] = [self.model.piece_to_id(MARK)]
+            self.table[MARK] = np.int32(self.model.piece_to_id(MARK)).tobytes()
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without control ids."""
-        if not text:
-            return []
-        words = _MARKED_WORD.findall(MARK + text.replace(" ", MARK))
+        words = _MARKED_WORD.findall(MARK + text.replace(" ", MARK)) if text else []
         self._learn(set(words))
-        return [i for word in words for i in self.table[word]]
+        return np.frombuffer(b"".join([self.table[word] for word in words]), np.int32)
 
 
 def encode_texts(
-    docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "ids", end: bool = True,
+    docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "ids", end: bool = True, decoded_col: str | None = None,
 ) -> DataFrame:
     """``docs`` with the ids of each text in ``ids_col`` (array<int>), which replaces a column of that name.
 
     ``model`` is the content of a SentencePiece model file. Null texts count as
-    empty. With ``end`` the model's end id closes each text.
+    empty. With ``end`` the model's end id closes each text. ``decoded_col``
+    adds what the model decodes from the ids, to see what a text loses.
     """
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = WordEncoder(model)
         close = [encoder.model.eos_id()] if end else []
         for texts in batches:
-            yield pa.array((encoder.encode(text.as_py() or "") + close for text in texts), pa.list_(pa.int32()))
-
-    return docs.withColumn(ids_col, F.arrow_udf(encode, "array<int>")(F.col(text_col)))
-
-
-def decode_ids(df: DataFrame, model: bytes, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
-    """``df`` with the text that the model decodes from each row's ids in ``text_col``; null ids give an empty text."""
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = sentencepiece.SentencePieceProcessor(model_proto=model)
-        for batch in batches:
-            # One row's ids at a time: as Python numbers they take many times the space.
-            yield pa.array((decoder.decode(ids.as_py() or []) for ids in batch), pa.string())
-
-    return df.withColumn(text_col, F.arrow_udf(decode, "string")(F.col(ids_col)))
+            ids, decoded = [], []
+            for text in texts:
+                ids.append(np.append(encoder.encode(text.as_py() or ""), close).astype(np.int32))
+                decoded.append(encoder.model.decode(ids[-1].tolist()) if decoded_col else None)
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, np.concatenate(ids) if ids else pa.array([], pa.int32()))
+            yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
+
+    result = unused(docs, "encoded")
+    encoded = docs.withColumn(result, F.arrow_udf(encode, "struct<ids: array<int>, decoded: string>")(F.col(text_col)))
+    new = {ids_col: F.col(f"{result}.ids")} | ({decoded_col: F.col(f"{result}.decoded")} if decoded_col else {})
+    return encoded.withColumns(new).drop(result)

@@ -6,7 +6,7 @@ import random
 import pytest
 import sentencepiece
 
-from retailstar.llm.sentencepieces import WordEncoder, decode_ids, encode_texts
+from retailstar.llm.sentencepieces import WordEncoder, encode_texts
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +31,7 @@ def test_equals_the_library(spark, model):
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     texts = ODD + _random_texts(300) + ODD
     docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string").repartition(3)
-    for row in decode_ids(encode_texts(docs, model), model).collect():
+    for row in encode_texts(docs, model, decoded_col="decoded").collect():
         assert row.ids == library.encode(texts[row.id] or "", add_eos=True), texts[row.id]
         assert row.decoded == library.decode(row.ids)
     plain = encode_texts(docs, model, end=False, ids_col="text").where("id = 9").first()
@@ -41,11 +41,11 @@ def test_equals_the_library(spark, model):
 def test_a_full_table_changes_nothing(model):
     small, large = WordEncoder(model, table_chars=50), WordEncoder(model)
     texts = _random_texts(200)
-    assert [small.encode(t) for t in texts] == [large.encode(t) for t in texts]
+    assert all(small.encode(t).tolist() == large.encode(t).tolist() for t in texts)
     assert len(small.table) < len(large.table)
 
 
 def test_no_documents(spark, model):
-    none = spark.createDataFrame([], "id int, text string, decoded int")
-    got = decode_ids(encode_texts(none, model), model)
-    assert got.columns == ["id", "text", "decoded", "ids"] and got.count() == 0
+    none = spark.createDataFrame([], "id int, text string, encoded int, decoded int")
+    got = encode_texts(none, model, decoded_col="decoded")
+    assert got.columns == ["id", "text", "encoded", "decoded", "ids"] and got.count() == 0
