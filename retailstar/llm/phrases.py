@@ -30,7 +30,7 @@ from retailstar.llm.frames import stored
 # Hash buckets of phrases (a power of two; one bit each is sent to all tasks), phrases in a
 # trie, and bytes of text that a task handles at a time.
 BUCKET_BITS = 27
-TRIE_PHRASES = 1 << 20
+TRIE_PHRASES = 1 << 19
 SLICE_BYTES = 4 << 20
 
 BLANK, END = 32, 10
@@ -215,16 +215,16 @@ class Trie:
         n = len(keys)
         ends = np.frombuffer(keys.buffers()[1], np.int64)[keys.offset:keys.offset + n + 1]
         data = np.frombuffer(keys.buffers()[2] or b"", np.uint8)
-        sizes, node, free = np.diff(ends), np.zeros(n, np.int64), 256
+        sizes, node, free = np.diff(ends), np.zeros(n, np.int32), 256
         rows, depth, steps = np.arange(n), 0, []
         while len(rows := rows[sizes[rows] > depth]):
-            parent, byte = node[rows], data[ends[rows] + depth].astype(np.int64)
+            parent, byte = node[rows], data[ends[rows] + depth].astype(np.int32)
             new = np.append(True, (parent[1:] != parent[:-1]) | (byte[1:] != byte[:-1]))
             parents, bytes_ = parent[new], byte[new]
             first = np.flatnonzero(np.append(True, parents[1:] != parents[:-1]))
             last = np.append(first[1:], len(parents)) - 1
             widths = bytes_[last] - bytes_[first] + 1
-            bases = free + np.cumsum(widths) - widths - bytes_[first]
+            bases = (free + np.cumsum(widths) - widths - bytes_[first]).astype(np.int32)
             places = np.repeat(bases, last - first + 1) + bytes_
             steps.append((parents[first], bases, places, parents))
             node[rows] = places[np.cumsum(new) - 1]
