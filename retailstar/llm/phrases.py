@@ -206,9 +206,10 @@ def _candidates(texts: DataFrame, max_words: int, frequent: dict[int, np.ndarray
 class Trie:
     """A double-array trie over sorted, distinct byte strings.
 
-    From node ``s``, byte ``c`` leads to node ``base[s] + c`` if ``check`` of
-    that is ``s``. ``key`` is the number of the string that ends in a node, or
-    -1. The children of a node fill a range of places that no other node uses.
+    From node ``s``, the byte with symbol ``c`` leads to node ``base[s] + c`` if
+    ``check`` of that is ``s``. ``key`` is the number of the string that ends in
+    a node, or -1. The children of a node lie in a range of places that no other
+    node uses; frequent bytes have neighbouring symbols, which keeps it narrow.
     """
 
     def __init__(self, keys: pa.LargeBinaryArray):
@@ -216,16 +217,17 @@ class Trie:
         ends = np.frombuffer(keys.buffers()[1], np.int64)[keys.offset:keys.offset + n + 1]
         data = np.frombuffer(keys.buffers()[2] or b"", np.uint8)
         sizes, node, free = np.diff(ends), np.zeros(n, np.int32), 256
+        self.symbols = np.argsort(np.argsort(-np.bincount(data, minlength=256))).astype(np.uint8)
         rows, depth, steps = np.arange(n), 0, []
         while len(rows := rows[sizes[rows] > depth]):
-            parent, byte = node[rows], data[ends[rows] + depth].astype(np.int32)
-            new = np.append(True, (parent[1:] != parent[:-1]) | (byte[1:] != byte[:-1]))
-            parents, bytes_ = parent[new], byte[new]
+            parent, symbol = node[rows], self.symbols[data[ends[rows] + depth]].astype(np.int32)
+            new = np.append(True, (parent[1:] != parent[:-1]) | (symbol[1:] != symbol[:-1]))
+            parents, symbols = parent[new], symbol[new]
             first = np.flatnonzero(np.append(True, parents[1:] != parents[:-1]))
-            last = np.append(first[1:], len(parents)) - 1
-            widths = bytes_[last] - bytes_[first] + 1
-            bases = (free + np.cumsum(widths) - widths - bytes_[first]).astype(np.int32)
-            places = np.repeat(bases, last - first + 1) + bytes_
+            least = np.minimum.reduceat(symbols, first)
+            widths = np.maximum.reduceat(symbols, first) - least + 1
+            bases = (free + np.cumsum(widths) - widths - least).astype(np.int32)
+            places = np.repeat(bases, np.diff(np.append(first, len(parents)))) + symbols
             steps.append((parents[first], bases, places, parents))
             node[rows] = places[np.cumsum(new) - 1]
             free, depth = free + int(widths.sum()), depth + 1
@@ -238,7 +240,7 @@ class Trie:
         """The node that ``prefix`` leads to, or -1."""
         node = 0
         for byte in prefix:
-            place = int(self.base[node]) + byte
+            place = int(self.base[node]) + int(self.symbols[byte])
             if self.check[place] != node:
                 return -1
             node = place
@@ -254,7 +256,7 @@ class Trie:
             byte = words.text[at]
             ended = byte == END
             found.append(self.key[node[ended | (byte == BLANK)]])
-            place = self.base[node] + byte
+            place = self.base[node] + self.symbols[byte]
             on = (self.check[place] == node) & ~ended
             node, at = place[on], at[on] + 1
         found = np.concatenate(found)
