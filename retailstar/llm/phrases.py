@@ -135,26 +135,27 @@ def _in_parts(parts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> pa.Rec
     return pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), data], ["part", "data"])
 
 
-def _summed(parts: DataFrame, count: Callable[[np.ndarray, int], np.ndarray], close: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
-    """The sum per part, in order, of what ``count`` makes of the bytes of some rows (part, data)."""
+def _summed(
+    parts: DataFrame, count: Callable[[np.ndarray, int], np.ndarray], close: Callable[[int, np.ndarray], pa.RecordBatch], schema: str,
+) -> DataFrame:
+    """What ``close`` makes of each part and the sum of what ``count`` makes of the bytes of some of its rows (part, data)."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, total = None, 0
-        row = lambda: pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([close(total).tobytes()], pa.binary())], ["part", "data"])
         for batch in batches:
             numbers, data = batch.column(0).to_numpy(), batch.column(1).cast(pa.large_binary())
             firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
             for i, j in zip(firsts, np.append(firsts[1:], len(numbers))):
                 if numbers[i] != part:
                     if part is not None:
-                        yield row()
+                        yield close(part, total)
                     part, total = int(numbers[i]), 0
                 # The rows of a part follow one another, and so do their bytes.
                 ends = np.frombuffer(data.buffers()[1], np.int64)[data.offset:]
                 total = total + count(np.frombuffer(data.buffers()[2], np.uint8)[ends[i]:ends[j]], int(j - i))
         if part is not None:
-            yield row()
+            yield close(part, total)
 
-    return parts.repartition("part").sortWithinPartitions("part").mapInArrow(add, "part int, data binary").toArrow().sort_by("part")
+    return parts.repartition("part").sortWithinPartitions("part").mapInArrow(add, schema)
 
 
 def _frequent_buckets(texts: DataFrame, size: int, least: int, frequent: dict[int, np.ndarray], bits: int) -> np.ndarray:
@@ -171,8 +172,9 @@ def _frequent_buckets(texts: DataFrame, size: int, least: int, frequent: dict[in
     rows = _summed(
         texts.mapInArrow(find, "part int, data binary"),
         lambda data, _: np.bincount(data.view(np.uint16), minlength=1 << 16),
-        lambda total: np.packbits(total >= least, bitorder="little"),
-    )
+        lambda part, total: pa.RecordBatch.from_pylist([{"part": part, "data": np.packbits(total >= least, bitorder="little").tobytes()}]),
+        "part long, data binary",
+    ).toArrow()
     out = np.zeros((max(1, 1 << bits >> 16), 1 << 13), np.uint8)
     for part, data in zip(rows["part"].to_pylist(), rows["data"]):
         out[part] = np.frombuffer(data.as_buffer(), np.uint8)
@@ -265,31 +267,33 @@ class Trie:
 
 def _counted(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """How often each of the phrases (lang, phrase) occurs: lang, phrase, n. They must fit into one trie."""
-    spark = texts.sparkSession
     table = phrases.toArrow()
     keys = pc.binary_join_element_wise(*(table[c].cast(pa.large_binary()) for c in ("lang", "phrase")), pa.scalar(bytes([END]), pa.large_binary()))
     order = pc.sort_indices(keys)
-    sent = spark.sparkContext.broadcast(Trie(keys.take(order).combine_chunks()))
-    size, part = len(keys), 1 << 16
-    ends = np.append(np.arange(part, size, part), size)
-    del keys
+    sent = texts.sparkSession.sparkContext.broadcast((Trie(keys.take(order).combine_chunks()), table.take(order).combine_chunks()))
+    size, part_size = len(keys), 1 << 16
+    ends = np.append(np.arange(part_size, size, part_size), size)
+    del table, keys, order
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
+        trie, total = sent.value[0], np.zeros(size, np.int64)
         for words in _read(batches):
-            total += np.bincount(sent.value.reached(words), minlength=size)
+            total += np.bincount(trie.reached(words), minlength=size)
         # In each part the lowest bytes of all counts come first, then the next: nearly all others are zero and compress well.
         planes = [np.ascontiguousarray(counts.view(np.uint8).reshape(-1, 8).T).ravel() for counts in np.split(total, ends[:-1])]
         yield _in_parts(np.arange(len(ends)), ends * 8, np.concatenate(planes))
 
-    rows = _summed(
+    def named(part: int, total: np.ndarray) -> pa.RecordBatch:
+        names = sent.value[1].slice(part * part_size, len(total))
+        return names.append_column("n", pa.array(total)).combine_chunks().to_batches()[0]
+
+    counts = stored(_summed(
         texts.mapInArrow(count, "part int, data binary"),
         lambda data, n: np.ascontiguousarray(data.reshape(n, 8, -1).transpose(0, 2, 1)).view(np.int64).reshape(n, -1).sum(0),
-        lambda total: total,
-    )
-    counts = np.concatenate([np.frombuffer(data.as_buffer(), np.int64) for data in rows["data"]])
+        named, "lang string, phrase string, n long",
+    ), "phrase-counts")
     sent.destroy()
-    return stored(spark.createDataFrame(table.take(order).append_column("n", pa.array(counts))), "phrase-counts")
+    return counts
 
 
 def _parts(phrase: Column) -> Column:
