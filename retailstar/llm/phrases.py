@@ -31,7 +31,7 @@ from retailstar.llm.frames import stored
 # trie, and bytes of text that a task handles at a time.
 BUCKET_BITS = 27
 TRIE_PHRASES = 1 << 20
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 BLANK, END = 32, 10
 _PLAIN = np.arange(256, dtype=np.uint8)
