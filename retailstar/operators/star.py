@@ -53,6 +53,15 @@ REQUIRED_SEPARATE_COLUMNS = {code_set: ("id", "name") for code_set in CODE_SETS}
     SEPARATE_NAMES.get(table, table): columns for table, columns in REQUIRED_COLUMNS.items() if table != "ref_code"
 }
 
+# What each star table is joined from, each source once; code lists are sources of their own.
+STAR_SOURCES = {
+    "fact_sale": ("sale", "sale_item", "product"),
+    "dim_product": ("product", "product_group", "provider"),
+    "dim_customer": ("shopper", "marital_status", "district", "city", "state", "zone"),
+    "dim_branch": ("branch", "district", "city", "state", "zone"),
+    "dim_employee": ("employee", "department"),
+}
+
 
 def fact_sale(tables: Tables, extra_sale_columns: Sequence[str] = ()) -> DataFrame:
     """One row per sale line whose sale and product exist: five keys, five measures.
