@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from retailstar.operators.checksums import checksums
 from retailstar.operators.star import star_builders
 from retailstar.plans import layers
-from retailstar.sources.jdbc import JdbcSource, read_table
+from retailstar.sources.jdbc import JdbcSource, range_bounds, read_ranges, read_table
 from retailstar.sources.lake import CONSOLIDATION, Lake
 from retailstar.sources.tables import CODE_SETS, SEPARATE_NAMES, SOURCE_TABLES, open_tables
 
@@ -34,6 +34,22 @@ def test_split_read_returns_every_row(spark):
         assert got.exceptAll(df).count() == 0 and df.exceptAll(got).count() == 0
 
 
+def test_ranges_hold_equal_shares_whatever_the_gaps(spark):
+    ids = [*range(-50, 0), *range(1, 1001), *range(10**12, 10**12 + 3000, 3), *range(10**15, 10**15 + 500), *[77] * 30, *[None] * 9]
+    df = spark.createDataFrame([(i, n) for n, i in enumerate(ids)], "id bigint, v bigint")
+    url = f"jdbc:derby:memory:t_{uuid.uuid4().hex};create=true"
+    df.write.format("jdbc").options(url=url, dbtable="t", driver=DERBY).save()
+    for parts in (2, 7, 16):
+        cuts = range_bounds(spark, url, "t", "id", parts, driver=DERBY)
+        got = read_ranges(spark, url, "t", "id", cuts, driver=DERBY)
+        sizes = sorted(len(part) for part in got.rdd.glom().collect())
+        assert len(sizes) == parts and sizes[-1] <= 2 * sizes[parts // 2]
+        assert got.exceptAll(df).count() == 0 and df.exceptAll(got).count() == 0
+    empty = df.limit(0)
+    empty.write.format("jdbc").options(url=url, dbtable="t0", driver=DERBY).save()
+    assert range_bounds(spark, url, "t0", "id", 4, driver=DERBY) == []
+
+
 def test_database_to_star(spark, data_dir, tmp_path):
     tables = open_tables(spark, f"{data_dir}/sf0.001")
     url = _load(spark, tables)
