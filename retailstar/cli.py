@@ -6,7 +6,8 @@
 
 ``land`` exports every source table over JDBC to ``<lake>/landing``;
 ``normalize``, ``consolidate`` and ``refresh`` (both) build the later layers, and
-``load`` does it all. ``--recode corrected`` is the gender recode to choose for
+``load`` does it all. ``daily`` does the same but writes only tables whose
+source has changed since its last run. ``--recode corrected`` is the gender recode to choose for
 real data, and ``--separate-lists`` is for a database of fourteen tables, with
 each code list in a table of its own.
 Each prints one JSON line with the rows written per table. JDBC credentials
@@ -35,12 +36,12 @@ SPLIT_COLUMNS = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="retailstar", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("land", "normalize", "consolidate", "refresh", "load"):
+    for name in ("land", "normalize", "consolidate", "refresh", "load", "daily"):
         p = sub.add_parser(name)
         p.add_argument("lake")
-        if name != "normalize":
+        if name not in ("normalize", "daily"):
             p.add_argument("--separate-lists", action="store_true", help="the source has fourteen tables")
-        if name in ("land", "load"):
+        if name in ("land", "load", "daily"):
             p.add_argument("--url", required=True, help="JDBC URL of the source database")
             p.add_argument("--driver", help="JDBC driver class")
             p.add_argument(
@@ -50,8 +51,9 @@ def _parser() -> argparse.ArgumentParser:
             p.add_argument("--partitions", type=int, default=8)
         if name in ("consolidate", "refresh", "load"):
             p.add_argument("--sort", action="store_true", help="sort each star table by its key")
-        if name in ("normalize", "refresh", "load"):
+        if name in ("normalize", "refresh", "load", "daily"):
             p.add_argument("--recode", choices=sorted(GENDER_PRESETS), default="as_written", help="gender recode")
+        if name in ("normalize", "refresh", "load"):
             p.add_argument(
                 "--schema", action="append", default=[], metavar="TABLE=DDL",
                 help="read TABLE with this schema instead of inferring it (one pass less)",
@@ -61,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> dict[str, int]:
     """Run one layer job and return (and print) the rows written per table."""
-    from retailstar.plans import layers
+    from retailstar.plans import daily, layers
     from retailstar.sources.jdbc import JdbcSource
     from retailstar.sources.lake import Lake
     from retailstar.sources.tables import SEPARATE_TABLES, SOURCE_TABLES
@@ -69,7 +71,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"retailstar {args.command}").getOrCreate()
     lake = Lake(args.lake)
-    if args.command in ("land", "load"):
+    if args.command in ("land", "load", "daily"):
         options = {}
         conf = spark.sparkContext.getConf()
         for key in ("user", "password"):
@@ -79,8 +81,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         if args.driver:
             options["driver"] = args.driver
         splits = SPLIT_COLUMNS | dict(s.split("=", 1) for s in args.split)
-        tables = SEPARATE_TABLES if args.separate_lists else SOURCE_TABLES
+        tables = SEPARATE_TABLES if getattr(args, "separate_lists", False) else SOURCE_TABLES
         source = JdbcSource(spark, args.url, tables, splits, args.partitions, **options)
+    if args.command in ("land", "load"):
         counts = layers.land(source, lake, tables)
     if args.command in ("normalize", "refresh", "load"):
         rules, schemas = default_rules(args.recode), dict(s.split("=", 1) for s in args.schema)
@@ -90,6 +93,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         counts = layers.consolidate(spark, lake, sort=args.sort, separate_lists=args.separate_lists)
     elif args.command in ("refresh", "load"):
         counts = layers.refresh(spark, lake.root, rules, args.sort, schemas, args.separate_lists)
+    elif args.command == "daily":
+        stored = daily.refresh_changed(spark, source, lake, default_rules(args.recode), args.recode)
+        counts = {f"{row.layer}/{row.table_name}": row.row_count for row in stored.where("rewritten").collect()}
     print(json.dumps(counts, sort_keys=True))
     return counts
 

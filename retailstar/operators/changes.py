@@ -20,6 +20,11 @@ CHANGE = "__change"
 RANGE_KEYS = 1 << 12
 
 
+def first_of_range(key: str, keys: int) -> Column:
+    """The first key of the range of ``keys`` numbers that a row's key lies in."""
+    return F.col(key) - F.pmod(F.col(key), F.lit(keys))
+
+
 def range_checksums(df: DataFrame, key_range: Column) -> DataFrame:
     """Rows and an order-independent checksum of each range of keys: key_range, rows, checksum."""
     columns = [F.col(f"`{c}`") for c in df.columns]
@@ -54,7 +59,7 @@ def row_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     Both are read once to compare checksums of key ranges. Only rows of ranges
     that differ are then shuffled and compared.
     """
-    key_range = F.expr(f"floor(`{key}` / {RANGE_KEYS})")
+    key_range = first_of_range(key, RANGE_KEYS)
     ranges = differing_ranges(old, new, key_range).select(F.col("key_range").alias("__range"))
     signed = old.withColumn(CHANGE, F.lit(-1)).unionByName(new.withColumn(CHANGE, F.lit(1)))
     return net_changes(signed.join(ranges, key_range.eqNullSafe(F.col("__range")), "left_semi"))

@@ -81,6 +81,7 @@ def normalize(
     required: Mapping[str, Iterable[str]] = REQUIRED_COLUMNS | REQUIRED_SEPARATE_COLUMNS,
     dialect: CsvDialect = LANDING_DIALECT,
     schemas: Mapping[str, object] | None = None,
+    only: Iterable[str] | None = None,
 ) -> dict[str, int]:
     """Convert every landed table to typed Parquet at ``normalization/<table>``.
 
@@ -88,12 +89,12 @@ def normalize(
     checked for the columns the star reads before anything is written; a
     table that lacks them stops the job with an error naming it. Column types
     are inferred from the text, which reads each file twice; a table given a
-    schema in ``schemas`` is read once with it. Returns the rows written per
-    table.
+    schema in ``schemas`` is read once with it. ``only`` names the tables to
+    convert. Returns the rows written per table.
     """
     rules = default_rules() if rules is None else rules
     landing = lake.layer(LANDING)
-    names = landed_tables(spark, landing)
+    names = landed_tables(spark, landing) if only is None else list(only)
     headers = {n: header_columns(spark, lake.table(LANDING, n), dialect) for n in names}
     check_columns(headers, {t: c for t, c in required.items() if t in headers})
 
@@ -143,8 +144,9 @@ def consolidate(
     sort: bool = False,
     quarantine: bool = True,
     separate_lists: bool = False,
+    only: Iterable[str] = STAR_TABLES,
 ) -> dict[str, int]:
-    """Build the fact and four dimensions from the normalization layer.
+    """Build the fact and four dimensions, or ``only`` some of them, from the normalization layer.
 
     With ``separate_lists`` the layer holds the fourteen tables of a database
     that keeps each code list in its own table. The shopper gender is already recoded there, so the customer dimension
@@ -168,8 +170,8 @@ def consolidate(
             df = df.orderBy(df.columns[0])
         return counted_write(df, lambda d: write_layer(d, lake.table(CONSOLIDATION, name)))
 
-    counts = _each_table(STAR_TABLES, one)
-    if quarantine:
+    counts = _each_table(only, one)
+    if quarantine and "fact_sale" in counts:
         orphans = orphan_sale_items(tables)
         write_layer(orphans, lake.table(CONSOLIDATION, QUARANTINE_TABLE))
     return counts

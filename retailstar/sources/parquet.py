@@ -69,6 +69,17 @@ def stored_layer(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_buckets(df: DataFrame, path: str, table: str, key: str, buckets: int) -> DataFrame:
+    """Replace the table at ``path`` with ``df``, dealt into ``buckets`` by ``key`` and sorted in each, and read it back.
+
+    Spark joins tables with equally many buckets of the join key without moving
+    their rows. It keeps what it knows of the buckets in its catalog, under the
+    name ``table``.
+    """
+    df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet layer table."""
     return spark.read.parquet(path)
