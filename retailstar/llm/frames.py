@@ -44,3 +44,9 @@ def sample_per_value(df: DataFrame, value_col: str, key_col: str, most: int) ->
     for value, count in df.where(F.col(value_col).isNotNull()).groupBy(value_col).count().collect():
         share = F.when(F.col(value_col) == value, min(1.0, 1.5 * most / count)).otherwise(share)
     return df.where(F.pmod(F.xxhash64(F.lit("sample"), key_col), F.lit(1 << 30)) < share * (1 << 30))
+
+
+def excerpt(text: Column, key: Column, chars: int) -> Column:
+    """``chars`` characters of a text, from a place that a hash of ``key`` chooses; the whole text if it has no more."""
+    start = F.pmod(F.xxhash64(F.lit("excerpt"), key), F.greatest(F.length(text) - chars + 1, F.lit(1)))
+    return F.substring(text, start.cast("int") + 1, F.lit(chars))

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.llm.frames import sample_per_value
+from retailstar.llm.frames import excerpt, sample_per_value
 
 UNKNOWN = "und"
 # Texts are encoded in blocks, so that each part of a long text is measured against the dictionaries.
@@ -70,22 +70,22 @@ def learn_languages(
 ) -> Languages:
     """Dictionaries from about ``texts`` texts per language, an excerpt of each.
 
-    Rows without a text or language are left out. Only the excerpts reach the
-    driver: at most twice ``dictionary_bytes`` characters per language.
+    An excerpt may come from anywhere in its text. Rows without a text or
+    language are left out. Only the excerpts reach the driver: at most twice ``dictionary_bytes`` characters per language.
     """
-    excerpt = dictionary_bytes // texts
     known = labelled.where(F.length(text_col) > 0).select(
         F.col(lang_col).alias("lang"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")
     )
     rows = (
         sample_per_value(known, "lang", "doc_id", texts)
-        .select("lang", "doc_id", F.substring("text", 1, excerpt).alias("text"))
+        .select("lang", "doc_id", excerpt(F.col("text"), F.col("doc_id"), dictionary_bytes // texts).alias("text"))
         .toPandas()
         .sort_values(["doc_id", "text"])
     )
     dictionaries = {}
     for lang, own in rows.groupby("lang"):
-        dictionaries[str(lang)] = "\n".join(own["text"].str.lower()).encode()[:dictionary_bytes]
+        share = dictionary_bytes // len(own)  # so that each text has a part
+        dictionaries[str(lang)] = "\n".join(own["text"].str.lower().str[:share]).encode()[:dictionary_bytes]
     return Languages(dictionaries)
 
 

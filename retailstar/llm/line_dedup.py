@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from retailstar.llm.frames import stored, unused
 
-# Lines of fewer words are copies only if all their words match.
-LEAST_WORDS = 8
 BLANKS = r"[\x20\x09-\x0D]+"
 
 
@@ -27,7 +25,7 @@ def _words(line: Column) -> Column:
     return F.filter(F.split(line, BLANKS), lambda word: word != "")
 
 
-def _half_keys(words: Column) -> Column:
+def _half_keys(words: Column, least_words: int) -> Column:
     """Keys of both halves, cut as for a copy of the same length and for one that is a word shorter."""
     size = F.size(words)
     keys = []
@@ -35,7 +33,7 @@ def _half_keys(words: Column) -> Column:
         half = F.floor(length / 2).cast("int")
         keys.append(F.xxhash64(F.lit("start"), length, F.slice(words, F.lit(1), half)))
         keys.append(F.xxhash64(F.lit("end"), length, F.slice(words, size - (length - half) + 1, length - half)))
-    return F.when(size >= LEAST_WORDS, F.array(*keys)).otherwise(F.array().cast("array<bigint>"))
+    return F.when(size >= least_words, F.array(*keys)).otherwise(F.array().cast("array<bigint>"))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -72,32 +70,35 @@ def _without(words: Column, place: Column, deleted: Column) -> Column:
     return F.concat(F.slice(words, F.lit(1), place), F.slice(words, rest + 1, F.greatest(F.size(words) - rest, F.lit(0))))
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document that has a text: doc_id, lines, dropped.
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 8) -> DataFrame:
+    """One row per document that has a text: doc_id, text_hash, lines, dropped.
 
     ``dropped`` lists, from 0 and in order, the lines that copy an earlier one:
     a line of a document with a smaller id (null comes first), or one further
     up. Blanks between words do not count, and lines without a word are never
-    dropped. Lines of ``LEAST_WORDS`` words or more may differ in one word.
-    Rows that repeat an id are taken as one document, whose lines each count once.
+    dropped. Lines of ``least_words`` words or more (2 at least) may differ in
+    one word, shorter ones in none. ``text_hash`` tells documents without an id
+    or with the same id apart, and gives their order. Rows that repeat both id
+    and text are one document, whose lines each count once.
     """
     text_lines = docs.where(F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("number", "text")
+        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.posexplode(F.split(text_col, "\n")).alias("number", "text")
     ).withColumn("words", _words(F.col("text")))
     # Two 64-bit hashes of its words stand for a content. One is enough to see that halves belong to different lines.
     content = F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit("line"), "words").alias("b")).alias("content")
     lines = stored(
-        text_lines.select("doc_id", "number", (F.size("words") > 0).alias("has_words"), content, _half_keys(F.col("words")).alias("halves")),
+        text_lines.select("doc_id", "text_hash", "number", (F.size("words") > 0).alias("has_words"), content, _half_keys(F.col("words"), least_words).alias("halves")),
         "lines",
     )
     # From here on a line's first place, document and number, identifies it.
-    firsts = lines.where("has_words").groupBy("content").agg(F.min(F.struct("doc_id", "number")).alias("line"))
+    place = F.struct("doc_id", "text_hash", "number")
+    firsts = lines.where("has_words").groupBy("content").agg(F.min(place).alias("line"))
 
     halves = lines.select(F.col("content.a").alias("a"), F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low <> high")
     candidates = halves.join(shared, "half", "left_semi").select("a").distinct()
     texts = stored(
-        text_lines.where(F.size("words") >= LEAST_WORDS).select(F.xxhash64("words").alias("a"), "text")
+        text_lines.where(F.size("words") >= least_words).select(F.xxhash64("words").alias("a"), "text")
         .join(candidates, "a", "left_semi")
         .select(_words(F.col("text")).alias("words")).select(content, "words")
         .dropDuplicates(["content"]).join(firsts, "content").select("line", "words"),
@@ -120,10 +121,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .select("line", F.lit(True).alias("copied"))
     )
     fate = firsts.join(copies, "line", "left")
-    drop = F.col("copied").isNotNull() | (F.col("line") < F.struct("doc_id", "number"))
+    drop = F.col("copied").isNotNull() | (F.col("line") < place)
     return (
-        lines.select("doc_id", "number", "content").join(fate, "content", "left")
-        .groupBy("doc_id")
+        lines.select("doc_id", "text_hash", "number", "content").join(fate, "content", "left")
+        .groupBy("doc_id", "text_hash")
         .agg(
             (F.max("number") + 1).cast("long").alias("lines"),
             F.array_sort(F.collect_set(F.when(drop, F.col("number")))).alias("dropped"),
@@ -131,10 +132,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 8) -> DataFrame:
     """``docs`` with repeated lines taken out of their texts, all other columns unchanged."""
-    found, dropped = unused(docs, "found_id"), unused(docs, "dropped")
-    repeated = repeated_lines(docs, id_col, text_col).select(F.col("doc_id").alias(found), F.col("dropped").alias(dropped))
+    found, text, dropped = (unused(docs, name) for name in ("found_id", "found_text", "dropped"))
+    repeated = repeated_lines(docs, id_col, text_col, least_words).where(F.size("dropped") > 0).select(
+        F.col("doc_id").alias(found), F.col("text_hash").alias(text), F.col("dropped").alias(dropped)
+    )
     kept = F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains(dropped, i))
-    joined = docs.join(repeated, docs[id_col].eqNullSafe(repeated[found]), "left")
-    return joined.withColumn(text_col, F.when(F.size(dropped) > 0, F.array_join(kept, "\n")).otherwise(F.col(text_col))).drop(found, dropped)
+    joined = docs.join(repeated, docs[id_col].eqNullSafe(repeated[found]) & (F.xxhash64(text_col) == F.col(text)), "left")
+    return joined.withColumn(text_col, F.when(F.size(dropped) > 0, F.array_join(kept, "\n")).otherwise(F.col(text_col))).drop(found, text, dropped)

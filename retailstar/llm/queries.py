@@ -83,7 +83,11 @@ def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """All pages, archived as WARC and read back: page_id, payload_bytes, payload_digest, record_type, refers_to."""
+    """All pages, archived as WARC and read back.
+
+    page_id, payload_bytes, payload_digest, record_type and refers_to; and of the records beside the
+    response, request_bytes (the size of the request's body) and metadata (its text).
+    """
     path = scratch_path(spark, "archives")
     warc.write_archives(table(spark, root, "pages"), path)
     page = lambda record: F.regexp_extract(record, r":(-?\d+)>$", 1).try_cast("long")
@@ -93,6 +97,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         "response.payload_digest",
         F.col("response.type").alias("record_type"),
         page(F.col("response.refers_to")).alias("refers_to"),
+        F.octet_length("request").alias("request_bytes"),
+        F.trim(F.regexp_replace(F.col("metadata").cast("string"), r"\r\n", " ")).alias("metadata"),
     )
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 BREAK = "\r\n"
 # Captures per archive file: bounds what a reading task holds at a time.
 FILE_RECORDS = 20_000
+SALTS = 16
 RECORD = (
     "record_id string, type string, concurrent_to string, refers_to string, target_uri string, "
     "payload_digest string, payload_bytes long, body binary"
@@ -63,9 +64,11 @@ def write_archives(
         base32_sha1(payload.cast("binary")).alias("digest"),
     ).withColumn("page", F.coalesce(F.col("id").cast("string"), F.concat(F.lit("none-"), F.col("digest"))))
     shared = F.octet_length("payload") >= least_revisit_bytes
+    # The pages of a frequent payload go to several tasks.
+    salt = F.pmod(F.xxhash64("page", "url"), F.lit(SALTS))
     first = (
         rows.where(shared).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-        .where("n > 1").select("digest", "first")
+        .where("n > 1").select("digest", "first", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     )
     urn = lambda kind, page: F.concat(F.lit(f"<urn:capture:{kind}:"), page.cast("string"), F.lit(">"))
     response_id = urn("response", F.col("page"))
@@ -84,7 +87,7 @@ def write_archives(
         _record("metadata", urn("metadata", F.col("page")), together, F.concat(F.lit("id: "), F.col("page"), F.lit(BREAK))),
     )
     (
-        rows.join(first, "digest", "left")
+        rows.withColumn("salt", salt).join(first, ["digest", "salt"], "left")
         .select(F.explode(records).alias("value"))
         .write.option("lineSep", BREAK * 2).option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS)
         .text(path)
@@ -167,16 +170,13 @@ def captures(records: DataFrame) -> DataFrame:
             for kind in ("request", "metadata")
         ])
     )
-    return (
-        answers.join(beside, "record_id", "left")
-        .join(sizes, "refers_to", "left")
-        .select(
-            "record_id",
-            "target_uri",
-            F.struct(
-                "type", "refers_to", "payload_digest", F.coalesce("payload_bytes", "first_bytes").alias("payload_bytes"), "body"
-            ).alias("response"),
-            "request",
-            "metadata",
-        )
+    # Responses know their own size, and without a reference they would all meet in one task.
+    revisits = answers.where("type = 'revisit'").join(sizes, "refers_to", "left")
+    sized = answers.where("type = 'response'").withColumn("first_bytes", F.col("payload_bytes")).unionByName(revisits)
+    return sized.join(beside, "record_id", "left").select(
+        "record_id",
+        "target_uri",
+        F.struct("type", "refers_to", "payload_digest", F.coalesce("payload_bytes", "first_bytes").alias("payload_bytes"), "body").alias("response"),
+        "request",
+        "metadata",
     )

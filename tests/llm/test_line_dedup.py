@@ -64,3 +64,18 @@ def test_repeated_rows_and_empty_table(spark):
     frame = spark.createDataFrame([(1, line, "x"), (1, line, "x"), (2, f"{line} nine\n{line}", "x")], SCHEMA)
     assert {r.doc_id: r.dropped for r in repeated_lines(frame).collect()} == {1: [], 2: [0, 1]}
     assert repeated_lines(frame.limit(0)).count() == drop_repeated_lines(frame.limit(0)).count() == 0
+
+
+def test_documents_without_an_id_or_with_the_same_one_keep_their_own_lines(spark):
+    a, b, c = ("one two three four five six seven eight", "another line that nobody else has written yet", "short")
+    docs = [(1, a), (2, f"{a} x\n{c}"), (2, f"{b}\n{c} too"), (None, "nine lives"), (None, "ten green bottles"), (None, "nine lives")]
+    frame = spark.createDataFrame([(*d, "x") for d in docs], SCHEMA)
+    got = sorted(r.text for r in drop_repeated_lines(frame).collect())
+    assert got == sorted([a, c, f"{b}\n{c} too", "nine lives", "ten green bottles", "nine lives"])
+    strict = sorted(r.text for r in drop_repeated_lines(frame, least_words=100).collect())
+    assert strict == sorted(text for _, text in docs)
+
+
+def test_shorter_lines_may_differ_too_if_asked(spark):
+    frame = spark.createDataFrame([(1, "a b c\na x c\na c\nz", "x"), (2, "q b c d", "x")], SCHEMA)
+    assert {r.doc_id: r.dropped for r in repeated_lines(frame, least_words=2).collect()} == {1: [1, 2], 2: []}

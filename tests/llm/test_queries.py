@@ -31,7 +31,7 @@ def test_archived_pages(spark, data_dir, folder):
         payload = (page.html or "").encode()
         same = first.setdefault(payload, page.page_id)
         kind = ("response", None) if same == page.page_id else ("revisit", same)
-        expected.append((page.page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
+        expected.append((page.page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind, 0, f"id: {page.page_id}"))
     assert sorted(map(tuple, queries.archived_pages(spark, root).collect())) == expected
 
 
