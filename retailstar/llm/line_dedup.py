@@ -81,9 +81,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     or with the same id apart, and gives their order. Rows that repeat both id
     and text are one document, whose lines each count once.
     """
-    text_lines = docs.where(F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.posexplode(F.split(text_col, "\n")).alias("number", "text")
-    ).withColumn("words", _words(F.col("text")))
+    hashed = docs.where(F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.split(text_col, "\n").alias("lines")
+    )  # in a step of its own: beside the lines, the hash would be computed for each of them
+    text_lines = hashed.select("doc_id", "text_hash", F.posexplode("lines").alias("number", "text")).withColumn("words", _words(F.col("text")))
     # Two 64-bit hashes of its words stand for a content. One is enough to see that halves belong to different lines.
     content = F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit("line"), "words").alias("b")).alias("content")
     lines = stored(
