@@ -22,7 +22,7 @@ BLANKS = r"[\x20\x09-\x0D]+"
 
 
 def _words(line: Column) -> Column:
-    return F.filter(F.split(line, BLANKS), lambda word: word != "")
+    return F.array_remove(F.split(line, BLANKS), "")
 
 
 def _half_keys(words: Column, least_words: int) -> Column:
@@ -98,8 +98,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     halves = lines.select(F.col("content.a").alias("a"), F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low <> high")
     candidates = halves.join(shared, "half", "left_semi").select("a").distinct()
+    # So many words take at least this many bytes, which are counted faster; only long enough lines are candidates.
+    long_enough = F.octet_length("text") >= 2 * least_words - 1
     texts = stored(
-        text_lines.where(F.size("words") >= least_words).select(F.xxhash64("words").alias("a"), "text")
+        text_lines.where(long_enough).select(F.xxhash64("words").alias("a"), "text")
         .join(candidates, "a", "left_semi")
         .select(_words(F.col("text")).alias("words")).select(content, "words")
         .dropDuplicates(["content"]).join(firsts, "content").select("line", "words"),
