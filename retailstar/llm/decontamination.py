@@ -12,8 +12,8 @@ reach the threshold is scored:
    on are hits;
 3. a hit is a leak if the passage has the item's question and its answer.
 
-The bounds of all passages of a document are summed at once with numpy. Scores
-are shares of what the item's own text would score, so one threshold fits all.
+The bounds of many passages are summed at once with numpy, but never of more
+than ``PASSAGES``, so that a very long text needs little memory. Scores are shares of what the item's own text would score, so one threshold fits all.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -31,12 +32,16 @@ from pyspark.sql import functions as F
 # Items per index. More are searched index by index, each small enough to broadcast.
 INDEX_ITEMS = 4096
 BLOCK_ITEMS = 2
+PASSAGES = 256
+# Characters of a text that are cut into words at a time.
+CHARS = 1 << 18
 # BM25's usual parameters.
 K1, B = 1.2, 0.75
 # Common words of an item may make up this share of its score without being looked up.
 COMMON_SHARE = 0.25
 SHINGLE = 5
 _WORD = re.compile(r"\w+")
+_GAP = re.compile(r"\W")
 
 
 def words_of(text: str | None) -> list[str]:
@@ -44,6 +49,21 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall(text.lower()) if text else []
 
 
+def _words_in_turn(text: str | None) -> Iterator[str]:
+    """The same words one after another, without a list of them all."""
+    text = text.lower() if text else ""
+
+    def parts() -> Iterator[list[str]]:
+        start = 0
+        while start < len(text):
+            gap = _GAP.search(text, start + CHARS)
+            end = gap.start() if gap else len(text)
+            yield _WORD.findall(text, start, end)
+            start = end
+
+    return chain.from_iterable(parts())
+
+
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     """The words before an item's last sentence or line, and those of it; all are question if there is one only."""
     parts = [p for p in (words_of(x) for x in re.split(r"(?<=[.!?])\s+|\n", text)) if p]
@@ -95,7 +115,10 @@ class ItemIndex:
         self.uses = np.diff(self.starts)
 
     def _passages(self, terms: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(passage, block) pairs whose bounds reach the threshold; passage p starts at word p * longest."""
+        """(passage, block) pairs whose bounds reach the threshold, of the first ``PASSAGES`` passages.
+
+        Passage p starts at word p * longest.
+        """
         at = np.flatnonzero(self.uses[terms])
         if not len(at):
             return
@@ -105,28 +128,35 @@ class ItemIndex:
         pieces, blocks = -(-len(terms) // self.longest), -(-len(self.ids) // BLOCK_ITEMS)
         place = np.repeat(at // self.longest, counts) * blocks + self.blocks[use]
         sums = np.bincount(place, self.bounds[use], (pieces + 1) * blocks).reshape(-1, blocks)
-        for passage, block in np.argwhere(sums[:-1] + sums[1:] >= self.threshold - COMMON_SHARE - 1e-9):
+        for passage, block in np.argwhere((sums[:-1] + sums[1:])[:PASSAGES] >= self.threshold - COMMON_SHARE - 1e-9):
             yield int(passage), int(block)
 
     def search(self, text: str | None) -> dict[int, tuple[float, float, float]]:
         """Hits by item: score, and the shares of question and answer found where they are best."""
-        words = words_of(text)
         unknown = len(self.terms)
         known = self.terms.get
-        terms = np.array([known(w, unknown) for w in words], np.int64)
         found: dict[int, tuple[float, float, float]] = {}
-        for passage, block in self._passages(terms):
-            span = slice(passage * self.longest, (passage + 2) * self.longest)
-            present = set(terms[span].tolist())
-            for item in range(block * BLOCK_ITEMS, min(len(self.ids), (block + 1) * BLOCK_ITEMS)):
-                score = sum(s for t, s in self.scores[item].items() if t in present)
-                if score >= self.threshold:
-                    here = shingles(words[span])
-                    question, answer = (self._overlap(part, here, words[span]) for part in self.parts[item])
-                    if item not in found or min(question, answer) > min(found[item][1:]):
-                        found[item] = score, question, answer
+        rest, step = _words_in_turn(text), PASSAGES * self.longest
+        words = list(islice(rest, step + self.longest))
+        while words:
+            terms = np.array([known(w, unknown) for w in words], np.int64)
+            for passage, block in self._passages(terms):
+                span = slice(passage * self.longest, (passage + 2) * self.longest)
+                self._score(block, words[span], set(terms[span].tolist()), found)
+            # The last passage reaches into the piece of words that the next one starts with.
+            words = words[step:] + list(islice(rest, step))
         return found
 
+    def _score(self, block: int, words: list[str], present: set[int], found: dict[int, tuple[float, float, float]]) -> None:
+        """Add the hits of a passage among a block's items to ``found``."""
+        for item in range(block * BLOCK_ITEMS, min(len(self.ids), (block + 1) * BLOCK_ITEMS)):
+            score = sum(s for t, s in self.scores[item].items() if t in present)
+            if score >= self.threshold:
+                here = shingles(words)
+                question, answer = (self._overlap(part, here, words) for part in self.parts[item])
+                if item not in found or min(question, answer) > min(found[item][1:]):
+                    found[item] = score, question, answer
+
     @staticmethod
     def _overlap(part: set, here: set, words: list[str]) -> float:
         """Share of the part's shingles in the passage; one shorter than a shingle must stand there as it is."""

@@ -1,6 +1,7 @@
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -28,7 +29,10 @@ def made_up(rng, n, vocabulary=400):
     return " ".join(f"w{int(rng.paretovariate(0.6)) % vocabulary}" for _ in range(n))
 
 
-def test_pruned_search_finds_all_that_full_scoring_finds():
+@pytest.mark.parametrize("passages, chars", [(decontamination.PASSAGES, decontamination.CHARS), (1, 1), (2, 50)])
+def test_pruned_search_finds_all_that_full_scoring_finds(monkeypatch, passages, chars):
+    monkeypatch.setattr(decontamination, "PASSAGES", passages)
+    monkeypatch.setattr(decontamination, "CHARS", chars)
     rng = random.Random(2)
     items = [(i, f"{made_up(rng, rng.randrange(5, 40))}. {made_up(rng, 6)}") for i in range(60)]
     index = ItemIndex(items, threshold=0.5)
@@ -50,6 +54,20 @@ def test_pruned_search_finds_all_that_full_scoring_finds():
     assert hits > 60
 
 
+def test_a_very_long_text_needs_little_memory():
+    rng = random.Random(4)
+    items = [(i, f"{made_up(rng, 30)}. {made_up(rng, 6)}") for i in range(2000)]
+    index = ItemIndex(items)
+    filler = " ".join(rng.choice(["other", f"w{rng.randrange(400)}"]) for _ in range(20_000))
+    text = " ".join([filler] * 20 + [items[7][1]])
+    tracemalloc.start()
+    found = index.search(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[index.ids.index(7)][1:] == (1.0, 1.0)
+    assert peak < 100 << 20
+
+
 def test_question_and_answer():
     assert question_and_answer("What is it? It is red.") == (["what", "is", "it"], ["it", "is", "red"])
     assert question_and_answer("only one part") == (["only", "one", "part"], [])
