@@ -4,7 +4,7 @@ Each source has a budget of words. A budget of several times the source is met
 with that many complete passes over it; what is left is filled with documents
 in the order of their exponential keys, ``-ln(u) / weight`` with ``u`` uniform:
 taking them from the smallest key on draws documents with chances in proportion
-to their quality weights. Keys depend on the document id and the seed alone.
+to their quality weights. ``u`` is a hash of the document's id and text and a seed.
 """
 
 from __future__ import annotations
@@ -64,30 +64,23 @@ def source_targets(sizes: DataFrame, cycle: int = 3, most_passes: int = 3) -> Da
     )
 
 
-def mix_sources(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = SEED
-) -> DataFrame:
-    """One row per row of ``docs``: doc_id, source, size, source_size, target, passes, taken.
-
-    ``size`` is the number of words, ``passes`` how often the mix takes the
-    document and ``taken`` the words that makes. The document on a budget's edge
-    is taken if at least half of it fits. Null texts have size 0; a null source
-    is a source of its own. Rows that repeat an id are each in the mix. An
-    empty table gives an empty result.
-    """
+def _mixed(docs: DataFrame, id_col: str, text_col: str, source_col: str, weight_col: str | None, seed: int) -> DataFrame:
+    """The rows of ``mix_sources``, with the hash of each text."""
     text = F.col(text_col)
+    weight = F.col(weight_col).cast("double") if weight_col else clean_share(text)
     rows = stored(
         docs.select(
             F.col(id_col).alias("doc_id"),
+            F.xxhash64(text).alias("text_hash"),
             F.col(source_col).alias("source"),
             words_in(text).alias("size"),
-            F.greatest(clean_share(text), F.lit(LEAST_WEIGHT)).alias("quality"),
+            F.greatest(F.nanvl(weight, F.lit(0.0)), F.lit(LEAST_WEIGHT)).alias("quality"),
         ),
         "sizes",
     )
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     keyed = rows.withColumn("key", -F.log(uniform) / F.col("quality"))
-    order = [F.col("source").asc_nulls_last(), F.col("key"), F.col("doc_id")]
+    order = [F.col("source").asc_nulls_last(), F.col("key"), F.col("doc_id"), F.col("text_hash")]
     ranked = global_running(keyed, order, {"until": ("sum", F.col("size"))})
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = targets.withColumnRenamed("source", "target_source")
@@ -99,18 +92,48 @@ def mix_sources(
         .withColumn("passes", F.coalesce(complete + (middle <= rest).cast("long"), F.lit(0)))
         .select(
             "doc_id", "source", "size", "source_size", "target", "passes",
-            (F.col("size") * F.col("passes")).alias("taken"),
+            (F.col("size") * F.col("passes")).alias("taken"), "text_hash",
         )
     )
 
 
-def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The documents that the mix takes, with a column ``passes``: how often to train on each."""
+def mix_sources(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+    weight_col: str | None = None, seed: int = SEED,
+) -> DataFrame:
+    """One row per row of ``docs``: doc_id, source, size, source_size, target, passes, taken.
+
+    ``size`` is the number of words, ``passes`` how often the mix takes the
+    document and ``taken`` the words that makes. The document on a budget's edge
+    is taken if at least half of it fits. ``weight_col`` holds quality weights,
+    such as the scores of a classifier; without it, texts weigh by their share
+    of letters and blanks. Null weights count as the least one.
+
+    Null texts have size 0; a null source is a source of its own. Rows that
+    repeat an id are each in the mix, and documents without an id are told apart
+    by their texts. An empty table gives an empty result.
+    """
+    return _mixed(docs, id_col, text_col, source_col, weight_col, seed).drop("text_hash")
+
+
+def take_mix(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weight_col: str | None = None
+) -> DataFrame:
+    """The documents that the mix takes, with a column ``passes``: how often to train on each.
+
+    It replaces any column of that name. Null and empty texts are never taken.
+    Rows that repeat id, text and source all get the passes of the one taken
+    most often. An empty table gives an empty result.
+    """
     passes = (
-        mix_sources(docs, id_col, text_col, source_col)
-        .groupBy(F.col("doc_id").alias("mixed_id"))
+        _mixed(docs, id_col, text_col, source_col, weight_col, SEED).where("taken > 0")
+        .groupBy(F.col("doc_id").alias("mixed_id"), F.col("text_hash").alias("mixed_text"), F.col("source").alias("mixed_source"))
         .agg(F.max("passes").alias("passes"))
-        .where("passes > 0")
     )
-    joined = docs.join(passes, docs[id_col].eqNullSafe(passes["mixed_id"]))
+    same = (
+        docs[id_col].eqNullSafe(passes["mixed_id"])
+        & F.xxhash64(docs[text_col]).eqNullSafe(passes["mixed_text"])
+        & docs[source_col].eqNullSafe(passes["mixed_source"])
+    )
+    joined = docs.join(passes, same)
     return joined.select(*[docs[c] for c in docs.columns if c.lower() != "passes"], passes["passes"])

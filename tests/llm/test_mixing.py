@@ -69,6 +69,23 @@ def test_cleaner_documents_are_drawn_more_often(spark):
     assert counts[1] > 1.5 * counts[0]
 
 
+def test_given_weights_decide_what_is_drawn(spark):
+    rows = [(i, "word " * 10, "b" if i < 4000 else "a", [0.1, 0.9][i % 2] if i % 10 else None) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, score double")
+    drawn = mix_sources(docs, weight_col="score").where("source = 'a' AND doc_id % 10 <> 0").groupBy(F.col("doc_id") % 2).sum("passes")
+    counts = dict(drawn.collect())
+    assert counts[1] > 3 * counts[0]
+
+
+def test_documents_without_an_id_are_drawn_apart(spark):
+    rows = [(None if i % 2 else 5, f"text number {i}", "b" if i < 300 else "a") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = take_mix(docs)
+    taken = {s: n for s, n in mixed.groupBy("source").agg(F.sum("passes")).collect()}
+    assert abs(taken["a"] - 200) <= 1 and abs(taken["b"] - 400) <= 1
+    assert sorted(map(str, mixed.collect())) == sorted(map(str, take_mix(docs.repartition(7)).collect()))
+
+
 def test_taking_the_mix_keeps_columns(spark):
     docs = corpus(spark)
     mixed = take_mix(docs)
