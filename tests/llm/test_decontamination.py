@@ -56,10 +56,10 @@ def test_pruned_search_finds_all_that_full_scoring_finds(monkeypatch, passages,
 
 def test_a_very_long_text_needs_little_memory():
     rng = random.Random(4)
-    items = [(i, f"{made_up(rng, 30)}. {made_up(rng, 6)}") for i in range(2000)]
-    index = ItemIndex(items)
-    filler = " ".join(rng.choice(["other", f"w{rng.randrange(400)}"]) for _ in range(20_000))
-    text = " ".join([filler] * 20 + [items[7][1]])
+    item = lambda i: " ".join(f"w{(i * 31 + n * n) % 20_000}" for n in range(30)) + ". It is so."
+    index = ItemIndex([(i, item(i)) for i in range(2000)])
+    filler = " ".join(f"w{rng.randrange(20_000)}" for _ in range(20_000))
+    text = " ".join([filler] * 20 + [item(7)])
     tracemalloc.start()
     found = index.search(text)
     peak = tracemalloc.get_traced_memory()[1]
