@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from retailstar.llm import phrases
 from retailstar.llm.phrases import Trie, _score, collocations
 
 SMALL = {"bucket_bits": 12, "trie_phrases": 40}
@@ -61,6 +62,17 @@ def test_equals_a_plain_count(spark, options):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_rare_phrases_need_no_more_passes(spark, monkeypatch):
+    draw, passes, counted = random.Random(5), [], phrases._counted
+    monkeypatch.setattr(phrases, "_counted", lambda texts, some: passes.append(1) or counted(texts, some))
+    # Made-up texts of 30 words have up to 27,900 phrases, of which nearly all are rare and all pass the few buckets.
+    rows = [("en", " ".join(f"w{draw.randint(0, 29)}" for _ in range(50))) for _ in range(200)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    got = collocations(docs, bucket_bits=4, trie_phrases=40)
+    assert sorted(map(tuple, got.collect())) == expected(rows)
+    assert len(passes) == 1
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     draw = random.Random(9)
     counts = [(a, a + draw.randint(0, 9), a * draw.randint(1, 3) + 1) for a in [10, 10**9 + 7, 10**14 + 1] for _ in range(20)]
