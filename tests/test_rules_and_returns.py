@@ -39,6 +39,8 @@ def test_finds_the_rules_and_exactly_their_exceptions(spark):
     rules, breaking = column_rules(df)
     found = breaking.where("determinant = 'city' AND dependent = 'state'").collect()
     assert {(r.id, r.expected) for r in found} == {(row[0], f"s{row[1] % 5}") for row in rows if row[2] == "wrong"}
+    # Few values have exceptions, so the rows stay where they are.
+    assert "SortMergeJoin" not in breaking._jdf.queryExecution().executedPlan().toString()
     none, nothing = column_rules(df.limit(0))
     assert none.count() == nothing.count() == 0 and none.columns == rules.columns and nothing.columns == breaking.columns
 
