@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from retailstar.functions import iso_weekday, recode_gender, utc_date, utc_hour, utc_hour_start
@@ -72,6 +73,21 @@ def test_match_name(spark):
     assert df.select(casefold("n").alias("c")).collect()[2].c == "strasse"
 
 
+def test_best_new_items_are_those_of_all_scores(spark):
+    """Every item that was not bought competes, and only the best leave a task."""
+    draw = np.random.default_rng(4)
+    users, items = draw.normal(size=(300, 4)).astype(np.float32), draw.normal(size=(2500, 4)).astype(np.float32)
+    frame = lambda factors: spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(factors)], "id int, features array<float>")
+    scores = users @ items.T
+    # The first user has bought all but two items, the others their three favourites.
+    bought = [(0, i) for i in range(2, 2500)] + [(u, int(i)) for u in range(1, 300) for i in np.argsort(-scores[u])[:3]]
+    found = models.best_new_items(frame(users), frame(items), spark.createDataFrame(bought, "__user int, __item int"), 5).collect()
+    scores[tuple(zip(*bought))] = -np.inf
+    best = {(u, int(i)) for u in range(300) for i in np.argsort(-scores[u])[:5] if scores[u, i] > -np.inf}
+    assert len(found) == len(best) == 2 + 299 * 5
+    assert {(row["__user"], row["__item"]) for row in found} == best
+
+
 def test_recommendations_with_ids_beyond_32_bits(spark, sf001):
     tables = open_tables(spark, sf001)
     big = 10**12
