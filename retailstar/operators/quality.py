@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.recode import recode_gender
 from retailstar.operators.star import district_geography, fact_sale
+from retailstar.session import scratch_path
+from retailstar.sources.parquet import stored_layer
 from retailstar.sources.tables import Tables
 
 # Every reference between the tables: (child table, child column, parent table).
@@ -53,6 +55,13 @@ def parent_ids(tables: Tables, name: str) -> DataFrame:
     return parent_rows(tables, name).select(F.col("id").alias("__parent_id")).distinct()
 
 
+def _missing_ids(child: DataFrame, key: str, tables: Tables, parent: str) -> DataFrame:
+    """The ids in ``key`` that the parent table lacks, stored: their size is known then, and few ids are joined without a shuffle."""
+    ids = parent_ids(tables, parent)
+    missing = child.select(key).where(F.col(key).isNotNull()).distinct().join(ids, F.col(key) == ids["__parent_id"], "left_anti")
+    return stored_layer(missing, scratch_path(child.sparkSession, f"missing-{parent}"))
+
+
 def orphan_sale_items(tables: Tables) -> DataFrame:
     """Sale lines whose sale or product does not exist, with the reason.
 
@@ -60,15 +69,11 @@ def orphan_sale_items(tables: Tables) -> DataFrame:
     explain every line of sale_item that is not in it.
     """
     lines = tables["sale_item"].select("id_sale", "id_product", "quantity")
-    sales = parent_ids(tables, "sale").withColumn("__has_sale", F.lit(True))
-    products = parent_ids(tables, "product").withColumnRenamed("__parent_id", "__pid").withColumn(
-        "__has_product", F.lit(True)
-    )
-    out = lines.join(sales, lines["id_sale"] == sales["__parent_id"], "left").join(
-        products, lines["id_product"] == products["__pid"], "left"
-    )
-    no_sale = F.col("__has_sale").isNull()
-    no_product = F.col("__has_product").isNull()
+    out = lines
+    for key, parent in (("id_sale", "sale"), ("id_product", "product")):
+        out = out.join(_missing_ids(lines, key, tables, parent).withColumn(f"__no_{parent}", F.lit(True)), key, "left")
+    no_sale = F.col("id_sale").isNull() | F.col("__no_sale").isNotNull()
+    no_product = F.col("id_product").isNull() | F.col("__no_product").isNotNull()
     reason = (
         F.when(no_sale & no_product, "no_sale_no_product")
         .when(no_sale, "no_sale")

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailstar.session import scratch_path
 from retailstar.sources.csv import header_columns, read_csv, write_csv
 from retailstar.sources.lake import CONSOLIDATION, LANDING, NORMALIZATION, Lake
-from retailstar.sources.parquet import write_layer
+from retailstar.sources.parquet import stored_layer, write_layer
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,7 @@ def _erase(spark: SparkSession, lake: Lake, place: Place, customers: DataFrame)
     if found:
         keep = ~F.col("__erase")
         rows = marked.where(keep) if place.own else marked.withColumn(place.column, F.when(keep, F.col(place.column)))
-        rows.select(*stored.columns).write.mode("overwrite").parquet(copy)
+        write_layer(rows.select(*stored.columns), copy)
         _log_step(spark, lake, place, total, found, False)
         _put_in_place(spark, lake, place, copy)
         _log_step(spark, lake, place, total, found, True)
@@ -118,6 +119,8 @@ def erase_customers(spark: SparkSession, lake: Lake, customers: DataFrame) -> Da
     the same customers erases nothing.
     """
     customers = customers.select(F.col("id").cast("bigint").alias("id")).where("id IS NOT NULL").distinct()
+    # Stored, their size is known: Spark then sends these few ids to the tables instead of shuffling all sales.
+    customers = stored_layer(customers, scratch_path(spark, "erased-ids"))
     rows = []
     for place in PLACES:
         before, erased = _erase(spark, lake, place, customers)

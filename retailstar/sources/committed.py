@@ -18,6 +18,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from retailstar.sources.parquet import COMPRESSION
+
 _LOG = "_commits"
 _LOG_SCHEMA = T.StructType(
     [
@@ -90,5 +92,5 @@ def read_committed(
 def write_committed(df: DataFrame, path: str, replaces: bool, high_water: int | None = None) -> None:
     """Write ``df`` to a fresh folder and commit it."""
     folder = new_data_dir(path)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=COMPRESSION)
     commit(df.sparkSession, path, folder, replaces, high_water)

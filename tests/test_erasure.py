@@ -66,3 +66,16 @@ def test_erases_customers_and_nothing_else(spark, lake, monkeypatch, stop):
         else:
             content = file.read_text("utf-8", "replace") if file.suffix == ".csv" and file.is_file() else ""
         assert not any(f"customer-{i}!" in content for i in ids)
+
+
+def test_few_customers_are_found_without_shuffling_all_sales(spark, lake, monkeypatch):
+    plans, marked = [], erasure._marked
+
+    def planned(*args):
+        found = marked(*args)
+        plans.append(found._jdf.queryExecution().sparkPlan().toString())
+        return found
+
+    monkeypatch.setattr(erasure, "_marked", planned)
+    erasure.erase_customers(spark, lake, spark.createDataFrame([(3,), (7,)], "id int"))
+    assert len(plans) == len(erasure.PLACES) and all("BroadcastHashJoin" in plan for plan in plans)
