@@ -13,6 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailstar.operators.quality import REFERENCES
+from retailstar.session import scratch_path
+from retailstar.sources.parquet import stored_layer
 from retailstar.sources.tables import CODE_SETS, Tables
 
 CHANGE = "__change"
@@ -61,6 +64,7 @@ def row_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """
     key_range = first_of_range(key, RANGE_KEYS)
     ranges = differing_ranges(old, new, key_range).select(F.col("key_range").alias("__range"))
+    ranges = stored_layer(ranges, scratch_path(new.sparkSession, "ranges"))  # few ranges are then joined without a shuffle
     signed = old.withColumn(CHANGE, F.lit(-1)).unionByName(new.withColumn(CHANGE, F.lit(1)))
     return net_changes(signed.join(ranges, key_range.eqNullSafe(F.col("__range")), "left_semi"))
 
@@ -92,6 +96,10 @@ def joined_changes(
         for sign in (1, -1):
             frames = {name: _source(new if j < i else old, name) for j, name in enumerate(sources)}
             frames[changed] = repeated(changes[changed], sign)
+            for child, column, parent in REFERENCES:
+                if parent == changed and child in frames:  # rows that name no changed one would only be dropped later
+                    ids = changes[changed].select(F.col("id").alias("__changed"))
+                    frames[child] = frames[child].join(ids, F.col(column) == F.col("__changed"), "left_semi")
             lists = [frames.pop(name) for name in sources if name in CODE_SETS]
             if lists:
                 frames["ref_code"] = reduce(DataFrame.unionByName, lists)

@@ -28,6 +28,8 @@ PART = "part"
 PART_KEYS = 1 << 20
 _LOG = "step long, snapshot string, in_place boolean"
 _CHANGED = "table_name string, part long, has_rows boolean"
+# The key of each source of the fact, and the fact's column with its values.
+_FACT_KEYS = {"sale": ("id", "sale_key"), "sale_item": ("id_sale", "sale_key"), "product": ("id", "product_key")}
 
 
 def _log(spark: SparkSession, star: str) -> list:
@@ -86,15 +88,30 @@ def _source_changes(old: Tables, new: Tables) -> dict[str, DataFrame]:
     return changes
 
 
-def _write_changed(spark: SparkSession, star: str, changes: dict[str, DataFrame]) -> None:
+def _apart(fact: DataFrame, sources: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The fact rows whose sale, line and product are as before, and the others, which may have to go."""
+    marked, touched = fact, F.lit(False)
+    for source, (key, column) in _FACT_KEYS.items():
+        if source in sources:
+            ids = sources[source].where(F.col(CHANGE) < 0).select(F.col(key).alias(f"__{source}")).where(F.col(f"__{source}").isNotNull()).distinct()
+            ids = stored_layer(ids, scratch_path(fact.sparkSession, f"removed-{source}"))  # few ids are joined without a shuffle
+            marked = marked.join(ids, F.col(column) == F.col(f"__{source}"), "left")
+            touched = touched | F.col(f"__{source}").isNotNull()
+    return marked.where(~touched).select(*fact.columns), marked.where(touched).select(*fact.columns)
+
+
+def _write_changed(spark: SparkSession, star: str, changes: dict[str, DataFrame], sources: dict[str, DataFrame]) -> None:
     """Write the parts of the star that ``changes`` touch, as they are afterwards, to ``_changed`` beside it."""
     written = []
     for name, rows in changes.items():
         rows = _in_parts(rows.select(*[c for c in rows.columns if c != CHANGE], CHANGE))
         touched = {row[PART] for row in rows.select(PART).distinct().collect()}  # one for each million keys
         before = _stored_parts(spark, star, name).where(F.col(PART).isin(touched))
-        after = before.withColumn(CHANGE, F.lit(1).cast("long")).unionByName(rows).groupBy(*before.columns).agg(F.sum(CHANGE).alias(CHANGE))
-        write_layer(repeated(after, 1), f"{star}/_changed/{name}", partition_by=[PART])
+        kept, other = _apart(before, sources) if name == "fact_sale" else (before.limit(0), before)
+        # A part's rows meet in one task, which then writes them.
+        signed = other.withColumn(CHANGE, F.lit(1).cast("long")).unionByName(rows).repartition(PART)
+        after = repeated(signed.groupBy(*before.columns).agg(F.sum(CHANGE).alias(CHANGE)), 1)
+        write_layer(kept.unionByName(after), f"{star}/_changed/{name}", partition_by=[PART], gathered=True)
         left = spark.read.schema(before.schema).parquet(f"{star}/_changed/{name}").select(PART).distinct().collect()
         written += [(name, part, part in {row[PART] for row in left}) for part in touched]
     spark.createDataFrame(written, _CHANGED).coalesce(1).write.mode("overwrite").parquet(f"{star}/_changed/parts")
@@ -107,7 +124,7 @@ def _put_in_place(spark: SparkSession, star: str) -> None:
         stored = _stored_parts(spark, star, name)
         write_layer(
             spark.read.schema(stored.schema).parquet(f"{star}/_changed/{name}"), f"{star}/{name}",
-            partition_by=[PART], replace_partitions=True,
+            partition_by=[PART], replace_partitions=True, gathered=True,
         )
         for row in parts:
             if row.table_name == name and not row.has_rows:
@@ -133,7 +150,7 @@ def update_star(spark: SparkSession, star: str, snapshot: str) -> DataFrame:
         if found is not None:
             changes[name] = stored_layer(found, scratch_path(spark, f"changed-{name}"))
     if changes:
-        _write_changed(spark, star, changes)
+        _write_changed(spark, star, changes, sources)
         _log_step(spark, star, snapshot, False)
         _put_in_place(spark, star)
     _log_step(spark, star, snapshot, True)

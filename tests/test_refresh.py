@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from retailstar.operators.changes import repeated, row_changes
 from retailstar.operators.star import STAR_TABLES, star_builders
@@ -61,5 +62,12 @@ def test_row_changes_count_copies_and_nulls(spark):
     assert _rows(repeated(changes, -1)) == Counter(old) - Counter(new)
 
 
+def test_only_rows_of_differing_ranges_are_shuffled(spark):
+    old = spark.createDataFrame([(i, i) for i in range(20_000)], "id long, a int")
+    changes = row_changes(old, old.withColumn("a", (F.col("id") == 5).cast("int") + F.col("a")), "id")
+    assert "BroadcastHashJoin" in changes._jdf.queryExecution().sparkPlan().toString()
+    assert changes.count() == 2
+
+
 def test_the_code_sets_are_sources():
     assert set(CODE_SETS) <= {source for sources in refresh.STAR_SOURCES.values() for source in sources}
