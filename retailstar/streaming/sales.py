@@ -1,10 +1,9 @@
 """Continuous versions of the fact table and two of its reports.
 
 Sale lines arrive as a stream of files, while sales and products are tables
-that grow beside it. Each micro-batch opens those tables anew and reads only
-the sales its lines belong to. A line whose sale or product is not there yet
-waits, and is tried again with every later batch, so the order of arrival does
-not change the result.
+that grow beside it. Each micro-batch opens those tables anew. A line whose
+sale or product is not there yet waits, and is tried again with every later
+batch, so the order of arrival does not change the result.
 
 Results are committed tables: a batch is visible whole or not at all, and one
 that is replayed after a failure is not counted again. Read them with
@@ -21,9 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retailstar.functions.calendar import utc_hour_start
 from retailstar.operators.incremental import FACT_SCHEMA
+from retailstar.operators.quality import orphan_sale_items
 from retailstar.operators.star import fact_sale
-from retailstar.session import shared_folder
-from retailstar.sources.committed import high_water, read_committed, write_committed
+from retailstar.session import scratch_path
+from retailstar.sources.committed import high_water, live_dirs, read_committed, write_committed
+from retailstar.sources.parquet import stored_layer
 from retailstar.sources.tables import Tables
 
 SALE_ITEM_SCHEMA = "id_sale bigint, id_product bigint, quantity int"
@@ -47,20 +48,12 @@ def read_lines(spark: SparkSession, folder: str, files_per_batch: int | None = N
 def _arrived(batch: DataFrame, batch_id: int, tables: Tables, waiting: str) -> DataFrame:
     """Fact rows, with ``sold_at``, of the new and waiting lines that have their sale and product by now."""
     spark = batch.sparkSession
-    shared_folder(spark)
     lines = batch.unionByName(read_committed(spark, waiting, SALE_ITEM_SCHEMA, before=batch_id))
-    lines = lines.where("id_sale IS NOT NULL AND id_product IS NOT NULL").checkpoint()
+    lines = stored_layer(lines.where("id_sale IS NOT NULL AND id_product IS NOT NULL"), scratch_path(spark, "lines"))
     now = tables.reopened()
-    sale = now["sale"].join(lines.select(F.col("id_sale").alias("id")).distinct(), "id", "left_semi")
-    there = lambda parent, key: parent.select(F.col("id").alias(key), F.lit(True).alias(f"__{key}")).distinct()
-    rest = (
-        lines.join(there(sale, "id_sale"), "id_sale", "left")
-        .join(there(now["product"], "id_product"), "id_product", "left")
-        .where("__id_sale IS NULL OR __id_product IS NULL")
-        .select(*lines.columns)
-    )
-    write_committed(rest, waiting, replaces=True, high_water=batch_id)
-    return fact_sale(now.with_frames(sale=sale, sale_item=lines), extra_sale_columns=("sold_at",))
+    now = now.with_frames(sale=now["sale"], product=now["product"], sale_item=lines)  # the same files for both
+    write_committed(orphan_sale_items(now).select(*lines.columns), waiting, replaces=True, high_water=batch_id)
+    return fact_sale(now, extra_sale_columns=("sold_at",))
 
 
 def _start(
@@ -128,10 +121,12 @@ def start_customer_spend(
 
     def store(facts: DataFrame, batch_id: int) -> None:
         spark, counted = facts.sparkSession, f"{target}/counted"
-        facts = facts.where(F.col("customer_key").isNotNull()).checkpoint()
+        facts = facts.where(F.col("customer_key").isNotNull()).select("customer_key", "sale_key", "amount_sale_price")
+        facts = stored_layer(facts, scratch_path(spark, "facts"))
         seen = read_committed(spark, counted, SEEN_SCHEMA, before=batch_id)
         sales = facts.select("customer_key", "sale_key").distinct().join(seen, ["customer_key", "sale_key"], "left_anti")
         write_committed(sales, counted, replaces=False, high_water=batch_id)
+        sales = spark.read.schema(SEEN_SCHEMA).parquet(live_dirs(spark, counted)[-1])  # as just written
         none = F.lit(0).cast("bigint")
         new_lines = facts.select("customer_key", none.alias("sales"), F.lit(1).alias("lines"), F.col("amount_sale_price").alias("revenue"))
         new_sales = sales.select("customer_key", F.lit(1).alias("sales"), none.alias("lines"), F.lit(None).cast("double").alias("revenue"))

@@ -115,3 +115,30 @@ def test_reading_a_committed_table_leaves_its_log_as_it_is(spark, tmp_path):
     before = sorted(path.rglob("*"))
     assert committed.read_committed(spark, str(path), "id bigint").count() == 3
     assert sorted(path.rglob("*")) == before
+
+
+def _counted(df, column):
+    """``df`` with a counter of the rows that are read from it."""
+    rows = df.sparkSession.sparkContext.accumulator(0)
+
+    def passed(value):
+        rows.add(1)
+        return value
+
+    return df.withColumn(column, F.udf(passed, "bigint").asNondeterministic()(column)), rows
+
+
+def test_the_lines_of_a_batch_are_read_once(spark, sf001, tmp_path):
+    tables = open_tables(spark, sf001)
+    lines, read = _counted(tables["sale_item"].limit(500), "id_sale")
+    assert sales._arrived(lines, 0, tables, str(tmp_path / "waiting")).count() == 500
+    assert read.value == 500
+
+
+def test_customer_spend_joins_a_batch_with_its_sales_once(spark, sf001, tmp_path):
+    tables = open_tables(spark, sf001)
+    sale, read = _counted(tables["sale"], "id")
+    tables["sale_item"].limit(500).write.parquet(str(tmp_path / "src"))
+    stream = sales.read_lines(spark, str(tmp_path / "src"))
+    sales.start_customer_spend(stream, tables.with_frames(sale=sale), str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    assert read.value <= 2 * tables["sale"].count()  # once more to find the lines that wait
