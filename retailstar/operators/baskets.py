@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.operators.star import fact_sale
+from retailstar.session import scratch_path
+from retailstar.sources.parquet import stored_layer
 from retailstar.sources.tables import Tables
 
 
@@ -72,29 +74,26 @@ def association_rules(tables: Tables, min_support: float = 0.002, min_confidence
 def product_pair_affinity(tables: Tables, min_sales: int = 20) -> DataFrame:
     """Product pairs bought together in at least ``min_sales`` sales, with lift.
 
-    A pair can't be in more sales than either product, so products in fewer
-    than ``min_sales`` are left out first. What remains of each basket is paired
-    within the basket, whose size is that of a receipt, and pairs are counted
-    before they are shuffled.
+    Baskets are stored once and paired within each, whose size is that of a
+    receipt. Pairs are first counted after they are shuffled: few baskets of one
+    task share a pair, so counting before that would keep nearly all in memory.
     """
-    baskets = transactions(tables)
-    bought = baskets.select("sale_key", F.explode("items").alias("item"))
-    sales = bought.groupBy("item").agg(F.count(F.lit(1)).alias("sales")).where(F.col("sales") >= min_sales)
-    often = (
-        bought.join(sales.select("item"), "item", "left_semi")
-        .groupBy("sale_key").agg(F.array_sort(F.collect_list("item")).alias("items"))
-    )
+    spark = tables["sale"].sparkSession
+    baskets = stored_layer(transactions(tables).select(F.array_sort("items").alias("items")), scratch_path(spark, "baskets"))
+    n = baskets.count()
+    sales = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("sales"))
+    sales = stored_layer(sales.where(F.col("sales") >= min_sales), scratch_path(spark, "product-sales"))
     pairs = (
-        often.select("items", F.posexplode("items").alias("at", "product_a"))
+        baskets.select("items", F.posexplode("items").alias("at", "product_a"))
         .select("product_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("product_b"))
+        .repartition("product_a", "product_b")
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("pair_sales"))
         .where(F.col("pair_sales") >= min_sales)
     )
     a = sales.select(F.col("item").alias("product_a"), F.col("sales").alias("sales_a"))
     b = sales.select(F.col("item").alias("product_b"), F.col("sales").alias("sales_b"))
-    n = F.broadcast(baskets.agg(F.count(F.lit(1)).alias("n")))
-    lift = F.col("pair_sales") * F.col("n") / (F.col("sales_a") * F.col("sales_b"))
-    return pairs.join(a, "product_a").join(b, "product_b").join(n).select(
+    lift = F.col("pair_sales") * F.lit(n) / (F.col("sales_a") * F.col("sales_b"))
+    return pairs.join(a, "product_a").join(b, "product_b").select(
         "product_a", "product_b", "pair_sales", "sales_a", "sales_b", lift.alias("lift")
     )

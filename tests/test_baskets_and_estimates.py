@@ -119,3 +119,8 @@ def test_merged_sketches_estimate_all_stores(spark, sf001):
     total = approx.merged_customer_estimate(approx.customer_sketches(tables)).first().approx_customers
     exact = tables["sale"].where("id_branch IS NOT NULL").select(F.countDistinct("id_customer")).first()[0]
     assert abs(total - exact) <= 0.05 * exact
+
+
+def test_pairs_come_from_baskets_that_are_built_once(spark, sf001):
+    pairs = baskets.product_pair_affinity(open_tables(spark, sf001))
+    assert not any("sale_item" in file for file in pairs.inputFiles())
