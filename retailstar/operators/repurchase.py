@@ -19,12 +19,18 @@ _FEATURES = ["recency", "frequency", "recent", "spend", "tenure"]
 
 
 def purchase_days(tables: Tables) -> DataFrame:
-    """Sales and spend per customer and UTC day; copies of a sale count once, NULL customers are left out."""
+    """Sales and spend per customer and UTC day; copies of a sale count once, NULL customers are left out.
+
+    Lines are shuffled by sale before they are summed, so that a task holds the
+    sales of its share of the shuffle and not those of a whole file.
+    """
     prices = tables["product"].select(F.col("id").alias("product_key"), "sale_price")
-    lines = tables["sale_item"].groupBy("id_sale", "id_product").agg(F.sum("quantity").alias("quantity"))
+    lines = tables["sale_item"]
     spend = (
         lines.join(prices, lines["id_product"] == prices["product_key"])
-        .groupBy("id_sale").agg(F.sum(line_amount("quantity", "sale_price")).alias("spend"))
+        .select("id_sale", line_amount("quantity", "sale_price").alias("amount"))
+        .repartition("id_sale")
+        .groupBy("id_sale").agg(F.sum("amount").alias("spend"))
     )
     sale = tables["sale"].where(F.col("id_customer").isNotNull()).dropDuplicates(["id"])
     return (

@@ -76,3 +76,8 @@ def test_histories_equal_a_scan_of_each_customers_days(spark):
     features = ["recency", "frequency", "recent", "spend", "tenure"]
     found = {(r.customer_key, r.back): (*(round(math.expm1(r[f])) for f in features), r.back == 0 or r.bought == 1) for r in got.collect()}
     assert found == expected
+
+
+def test_lines_are_shuffled_before_they_are_summed(spark, sf001):
+    plan = purchase_days(open_tables(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan[plan.index("partial_sum("):]
