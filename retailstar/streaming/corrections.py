@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from retailstar.functions.amounts import line_amount
 from retailstar.operators.incremental import FACT_SCHEMA
 from retailstar.operators.star import fact_sale
 from retailstar.sources.committed import high_water, new_data_dir, read_committed, write_committed
@@ -55,10 +56,16 @@ def _read_parts(spark: SparkSession, name: str, parts: list) -> DataFrame:
 
 
 def _write_parts(df: DataFrame, name: str, target: str) -> list[tuple[str, int, str]]:
-    """Write rows to a new folder; the rows that it adds to the table of parts."""
+    """Write rows to a new folder; the rows that it adds to the table of parts.
+
+    Amounts are left out of the shuffle that gathers the parts, of which they
+    would be half, and worked out again after it.
+    """
     folder = f"{new_data_dir(target)}-{name}"
     split = df.withColumn(PART, F.floor(F.col(df.columns[0]) / PART_SALES))
-    write_layer(split, folder, partition_by=[PART])
+    amounts = {c: line_amount("quantity", c.removeprefix("amount_")).alias(c) for c in df.columns if c.startswith("amount_")}
+    gathered = split.drop(*amounts).hint("rebalance", PART)
+    write_layer(gathered.select(*[amounts.get(c, c) for c in split.columns]), folder, partition_by=[PART], gathered=True)
     written = df.sparkSession.read.schema(split.schema).parquet(folder).select(PART).distinct().collect()
     return [(name, row[PART], folder) for row in written]
 

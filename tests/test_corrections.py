@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from made_up import SCHEMAS, made_up_tables
@@ -74,3 +75,18 @@ def test_a_batch_stopped_before_its_commit_is_applied_once(spark, tables, tmp_pa
     held = batch.where("NOT is_void").select("id", "id_customer", "id_branch", "id_employee")
     _same(corrections.read_corrected_fact(spark, target), fact_sale(tables.with_frames(sale=held)))
     assert corrections.read_corrected_fact(spark, target).where(F.col("branch_key") == 1).isEmpty()
+
+
+def test_amounts_are_not_shuffled_to_gather_the_parts(spark, tmp_path, monkeypatch):
+    written = []
+    write = corrections.write_layer
+    monkeypatch.setattr(corrections, "write_layer", lambda df, *args, **how: (written.append(df), write(df, *args, **how)))
+    names = ("customer_key", "branch_key", "employee_key", "product_key")
+    fact = spark.range(5).selectExpr(
+        "id AS sale_key", *[f"id AS {name}" for name in names], "cast(id AS int) AS quantity",
+        "0.1D AS cost_price", "id / 3 AS sale_price",
+    ).selectExpr("*", "quantity * cost_price AS amount_cost_price", "quantity * sale_price AS amount_sale_price")
+    parts = [Row(table_name=name, part=part, folder=folder) for name, part, folder in corrections._write_parts(fact, "fact", str(tmp_path))]
+    _same(corrections._read_parts(spark, "fact", parts), fact)
+    shuffled = written[0]._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")[1]
+    assert "amount_" not in shuffled
