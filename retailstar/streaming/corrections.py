@@ -74,15 +74,16 @@ def _apply(batch: DataFrame, batch_id: int, tables: Tables, target: str) -> None
     """Bring the stored fact up to date with a batch of changes."""
     spark = batch.sparkSession
     parts = read_committed(spark, target, _PARTS_SCHEMA).collect()  # two for each million sales
-    changes = stored_layer(_holding(batch.where("id IS NOT NULL")), f"{new_data_dir(target)}-changes")
+    changes = batch.where("id IS NOT NULL")
     numbers = changes.select(F.floor(F.col("id") / PART_SALES).alias(PART)).distinct().collect()
     touched = {row[PART] for row in numbers}
     before = [row for row in parts if row.part in touched]
 
     known = _read_parts(spark, "sales", before)
     numbered = known.select("id", F.col("change").alias("known"))
+    # Compared as they are dealt out by id to find those that hold, so that they are shuffled once.
     newer = stored_layer(
-        changes.join(numbered, "id", "left").where("known IS NULL OR change > known").drop("known"),
+        _holding(changes).join(numbered, "id", "left").where("known IS NULL OR change > known").drop("known"),
         f"{new_data_dir(target)}-newer",
     )
     lowest, highest = newer.agg(F.min("id"), F.max("id")).first()
@@ -97,7 +98,7 @@ def _apply(batch: DataFrame, batch_id: int, tables: Tables, target: str) -> None
     fact = fact.join(newer.select(F.col("id").alias("sale_key")), "sale_key", "left_anti").unionByName(added)
 
     rows = [tuple(row) for row in parts if row.part not in touched]
-    rows += _write_parts(sales.select(*changes.columns), "sales", target)
+    rows += _write_parts(sales.select(*newer.columns), "sales", target)
     rows += _write_parts(fact, "fact", target)
     write_committed(spark.createDataFrame(rows, _PARTS_SCHEMA).coalesce(1), target, replaces=True, high_water=batch_id)
 

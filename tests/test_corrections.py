@@ -90,3 +90,11 @@ def test_amounts_are_not_shuffled_to_gather_the_parts(spark, tmp_path, monkeypat
     _same(corrections._read_parts(spark, "fact", parts), fact)
     shuffled = written[0]._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")[1]
     assert "amount_" not in shuffled
+
+
+def test_changes_are_stored_once_in_a_batch(spark, tables, tmp_path, monkeypatch):
+    stored = []
+    store = corrections.stored_layer
+    monkeypatch.setattr(corrections, "stored_layer", lambda df, path: (stored.append(path), store(df, path))[1])
+    _arrive(spark, tables, tmp_path, monkeypatch, [[(1, 1, False, 1, 1, 1)], [(1, 2, False, 2, 2, 2)]])
+    assert len(stored) == 2
