@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions.amounts import line_amount
@@ -63,14 +63,8 @@ STAR_SOURCES = {
 }
 
 
-def fact_sale(tables: Tables, extra_sale_columns: Sequence[str] = ()) -> DataFrame:
-    """One row per sale line whose sale and product exist: five keys, five measures.
-
-    ``extra_sale_columns`` carries more sale columns (such as ``sold_at``) onto
-    each row, so reports need not join the sale table a second time.
-    The line-to-sale join is a shuffle join on the sale id (both sides grow);
-    the product side is left to Spark, which broadcasts it while it is small.
-    """
+def _fact_sources(tables: Tables, extra_sale_columns: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sales, lines and products with the columns that the fact takes from them."""
     sale = tables["sale"].select(
         F.col("id").alias("sale_key"),
         F.col("id_customer").alias("customer_key"),
@@ -82,21 +76,46 @@ def fact_sale(tables: Tables, extra_sale_columns: Sequence[str] = ()) -> DataFra
     product = tables["product"].select(
         F.col("id").alias("product_key"), "cost_price", "sale_price"
     )
-    joined = join_lines(sale, lines, key="sale_key", foreign_key="id_sale")
-    joined = joined.join(product, joined["id_product"] == product["product_key"], "inner")
-    return joined.select(
-        "sale_key",
-        "customer_key",
-        "branch_key",
-        "employee_key",
-        "product_key",
-        "quantity",
-        "cost_price",
-        "sale_price",
+    return sale, lines, product
+
+
+def _amounts() -> list[Column]:
+    return [
         line_amount("quantity", "cost_price").alias("amount_cost_price"),
         line_amount("quantity", "sale_price").alias("amount_sale_price"),
-        *extra_sale_columns,
-    )
+    ]
+
+
+def fact_sale(tables: Tables, extra_sale_columns: Sequence[str] = ()) -> DataFrame:
+    """One row per sale line whose sale and product exist: five keys, five measures.
+
+    ``extra_sale_columns`` carries more sale columns (such as ``sold_at``) onto
+    each row, so reports need not join the sale table a second time.
+    The line-to-sale join is a shuffle join on the sale id (both sides grow);
+    the product side is left to Spark, which broadcasts it while it is small.
+    """
+    sale, lines, product = _fact_sources(tables, extra_sale_columns)
+    joined = join_lines(sale, lines, key="sale_key", foreign_key="id_sale")
+    joined = joined.join(product, joined["id_product"] == product["product_key"], "inner")
+    return joined.select(*FACT_COLUMNS[:8], *_amounts(), *extra_sale_columns)
+
+
+def fact_sale_with_orphans(tables: Tables, orphan: str, extra_sale_columns: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``fact_sale``, and once each the lines whose sale or product is missing.
+
+    The column ``orphan`` is true for the latter, which have only their two ids
+    and their quantity. One join with the sales finds both.
+    """
+    sale, lines, product = _fact_sources(tables, extra_sale_columns)
+    copy = F.row_number().over(Window.partitionBy("product_key").orderBy("product_key"))
+    product = product.where(F.col("product_key").isNotNull()).withColumn("__copy", copy)
+    joined = lines.join(product, lines["id_product"] == product["product_key"], "left")
+    # Without its product a line meets no sale, so that repeated sales do not repeat it.
+    found = (joined["id_sale"] == sale["sale_key"]) & joined["product_key"].isNotNull()
+    joined = joined.join(sale, found, "left").withColumn(orphan, F.col("sale_key").isNull())
+    joined = joined.where(~F.col(orphan) | F.col("__copy").isNull() | (F.col("__copy") == 1))
+    joined = joined.withColumns({"sale_key": F.col("id_sale"), "product_key": F.col("id_product")})
+    return joined.select(*FACT_COLUMNS[:8], *_amounts(), *extra_sale_columns, orphan)
 
 
 def dim_product(tables: Tables) -> DataFrame:

@@ -12,7 +12,8 @@ that is replayed after a failure is not counted again. Read them with
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,17 +21,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retailstar.functions.calendar import utc_hour_start
 from retailstar.operators.incremental import FACT_SCHEMA
-from retailstar.operators.quality import orphan_sale_items
-from retailstar.operators.star import fact_sale
+from retailstar.operators.star import fact_sale_with_orphans
 from retailstar.session import scratch_path
-from retailstar.sources.committed import high_water, live_dirs, read_committed, write_committed
-from retailstar.sources.parquet import stored_layer
+from retailstar.sources.committed import commit, high_water, live_dirs, new_data_dir, read_committed, write_committed
+from retailstar.sources.parquet import write_layer
 from retailstar.sources.tables import Tables
 
 SALE_ITEM_SCHEMA = "id_sale bigint, id_product bigint, quantity int"
 HOURLY_SCHEMA = "branch_key bigint, hour_start timestamp, lines bigint, revenue double"
 SPEND_SCHEMA = "customer_key bigint, sales bigint, lines bigint, revenue double"
 SEEN_SCHEMA = "customer_key bigint, sale_key bigint"
+ARRIVED = "waits=false"  # where a batch's fact rows are stored, apart from the lines that wait
 
 # Default trigger: process everything that has arrived, then stop (a scheduled
 # catch-up run). Pass e.g. {"processingTime": "1 minute"} to keep running.
@@ -45,27 +46,36 @@ def read_lines(spark: SparkSession, folder: str, files_per_batch: int | None = N
     return reader.parquet(folder)
 
 
-def _arrived(batch: DataFrame, batch_id: int, tables: Tables, waiting: str) -> DataFrame:
-    """Fact rows, with ``sold_at``, of the new and waiting lines that have their sale and product by now."""
+def _arrived(
+    batch: DataFrame, batch_id: int, tables: Tables, waiting: str,
+    folder: str | None = None, sale_columns: Sequence[str] = ("sold_at",),
+) -> DataFrame:
+    """Fact rows, with ``sale_columns``, of the new and waiting lines that have their sale and product by now.
+
+    They are stored in ``folder``, in its part ``ARRIVED``, which is missing if there are none.
+    """
     spark = batch.sparkSession
+    folder = folder or scratch_path(spark, "facts")
     lines = batch.unionByName(read_committed(spark, waiting, SALE_ITEM_SCHEMA, before=batch_id))
-    lines = stored_layer(lines.where("id_sale IS NOT NULL AND id_product IS NOT NULL"), scratch_path(spark, "lines"))
-    now = tables.reopened()
-    now = now.with_frames(sale=now["sale"], product=now["product"], sale_item=lines)  # the same files for both
-    write_committed(orphan_sale_items(now).select(*lines.columns), waiting, replaces=True, high_water=batch_id)
-    return fact_sale(now, extra_sale_columns=("sold_at",))
+    now = tables.reopened().with_frames(sale_item=lines.where("id_sale IS NOT NULL AND id_product IS NOT NULL"))
+    joined = fact_sale_with_orphans(now, "waits", sale_columns)
+    write_layer(joined, folder, partition_by=["waits"], gathered=True)
+    stored = spark.read.schema(joined.schema).parquet(folder)
+    still = stored.where("waits").selectExpr("sale_key AS id_sale", "product_key AS id_product", "quantity")
+    write_committed(still, waiting, replaces=True, high_water=batch_id)
+    return stored.where("NOT waits").drop("waits")
 
 
 def _start(
     lines: DataFrame, tables: Tables, target: str, checkpoint: str, trigger: dict | None,
-    store: Callable[[DataFrame, int], None],
+    store: Callable[[Callable[..., DataFrame], int], None],
 ) -> StreamingQuery:
-    """Start a query that passes each batch's fact rows to ``store``, once."""
+    """Start a query that calls ``store`` once for each batch, with a function that gives its fact rows."""
 
     def take(batch: DataFrame, batch_id: int) -> None:
         done = high_water(batch.sparkSession, target)
         if done is None or done < batch_id:
-            store(_arrived(batch, batch_id, tables, f"{target}/waiting"), batch_id)
+            store(partial(_arrived, batch, batch_id, tables, f"{target}/waiting"), batch_id)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(take)
     return writer.trigger(**(trigger or CATCH_UP)).start()
@@ -76,8 +86,13 @@ def start_fact_sale(
 ) -> StreamingQuery:
     """Add fact rows to the table ``target`` as micro-batches complete."""
 
-    def store(facts: DataFrame, batch_id: int) -> None:
-        write_committed(facts.drop("sold_at"), target, replaces=False, high_water=batch_id)
+    def store(arrived: Callable[..., DataFrame], batch_id: int) -> None:
+        folder = new_data_dir(target)
+        facts = arrived(folder=folder, sale_columns=())
+        if facts.isEmpty():
+            write_committed(facts, target, replaces=False, high_water=batch_id)
+        else:
+            commit(facts.sparkSession, target, f"{folder}/{ARRIVED}", replaces=False, high_water=batch_id)
 
     return _start(lines, tables, target, checkpoint, trigger, store)
 
@@ -92,7 +107,8 @@ def start_hourly_revenue(
 ) -> StreamingQuery:
     """Keep lines and revenue per store and UTC hour in ``target``, however late a line arrives."""
 
-    def store(facts: DataFrame, batch_id: int) -> None:
+    def store(arrived: Callable[..., DataFrame], batch_id: int) -> None:
+        facts = arrived()
         new = facts.where(F.col("branch_key").isNotNull()).select(
             "branch_key", utc_hour_start("sold_at").alias("hour_start"), F.lit(1).alias("lines"),
             F.col("amount_sale_price").alias("revenue"),
@@ -119,10 +135,9 @@ def start_customer_spend(
     in several batches counts once.
     """
 
-    def store(facts: DataFrame, batch_id: int) -> None:
+    def store(arrived: Callable[..., DataFrame], batch_id: int) -> None:
+        facts = arrived(sale_columns=()).where(F.col("customer_key").isNotNull())
         spark, counted = facts.sparkSession, f"{target}/counted"
-        facts = facts.where(F.col("customer_key").isNotNull()).select("customer_key", "sale_key", "amount_sale_price")
-        facts = stored_layer(facts, scratch_path(spark, "facts"))
         seen = read_committed(spark, counted, SEEN_SCHEMA, before=batch_id)
         sales = facts.select("customer_key", "sale_key").distinct().join(seen, ["customer_key", "sale_key"], "left_anti")
         write_committed(sales, counted, replaces=False, high_water=batch_id)

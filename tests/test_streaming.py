@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from retailstar.operators.reports import customer_lifetime_spend
 from retailstar.operators.star import fact_sale
-from retailstar.sources.tables import open_tables
+from retailstar.sources import committed
+from retailstar.sources.tables import Tables, open_tables
 from retailstar.streaming import sales
 
 
@@ -107,8 +108,6 @@ def test_lines_wait_for_their_sale_and_product(spark, tmp_path):
 
 
 def test_reading_a_committed_table_leaves_its_log_as_it_is(spark, tmp_path):
-    from retailstar.sources import committed
-
     path = tmp_path / "table"
     assert committed.read_committed(spark, str(path), "id bigint").count() == 0 and not path.exists()
     committed.write_committed(spark.range(3), str(path), replaces=False)
@@ -142,3 +141,30 @@ def test_customer_spend_joins_a_batch_with_its_sales_once(spark, sf001, tmp_path
     stream = sales.read_lines(spark, str(tmp_path / "src"))
     sales.start_customer_spend(stream, tables.with_frames(sale=sale), str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
     assert read.value <= 2 * tables["sale"].count()  # once more to find the lines that wait
+
+
+def test_fact_stream_reads_the_sales_once_a_batch(spark, sf001, tmp_path):
+    tables = open_tables(spark, sf001)
+    sale, read = _counted(tables["sale"], "id")
+    tables["sale_item"].limit(500).write.parquet(str(tmp_path / "src"))
+    stream = sales.read_lines(spark, str(tmp_path / "src"))
+    sales.start_fact_sale(stream, tables.with_frames(sale=sale), str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    assert 0 < read.value <= tables["sale"].count()
+
+
+def test_repeated_sales_and_products_repeat_facts_but_not_waiting_lines(spark, tmp_path):
+    target, source = str(tmp_path / "out"), str(tmp_path / "src")
+    at = dt.datetime(2026, 1, 1, 10)
+    sale = spark.createDataFrame([(1, 7, 3, 4, at)] * 2, "id bigint, id_customer bigint, id_branch bigint, id_employee bigint, sold_at timestamp")
+    product = spark.createDataFrame([(10, 1.0, 2.0)] * 3, "id bigint, cost_price double, sale_price double")
+    tables = Tables(spark, frames={"sale": sale, "product": product})
+
+    def arrive(*lines):
+        spark.createDataFrame(lines, sales.SALE_ITEM_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        sales.start_fact_sale(sales.read_lines(spark, source), tables, target, str(tmp_path / "ckpt")).awaitTermination()
+        waiting = committed.read_committed(spark, f"{target}/waiting", sales.SALE_ITEM_SCHEMA).collect()
+        return sales.read_facts(spark, target).count(), sorted(tuple(r) for r in waiting)
+
+    late = [(1, 11, 5), (2, 10, 5), (2, 11, 5), (2, 11, 5)]
+    assert arrive(*late, (None, 10, 1), (1, None, 1)) == (0, late)
+    assert arrive((1, 10, 1)) == (6, late)
