star_snapshot_update: write the parts of the star without sorting them

Symptom: Tasks that write the star's parts held all their rows at once, to sort them by part. With full-size input files that no longer fits and spills to disk.
Evidence: On 8.7 million fact rows the three writing stages held up to 319, 117 and 67 MB in a task. With 128 MB of input a task, as on larger tables, one task held 1426 MB (event log). Nothing spilled at this size.
Fix: Rows that are already gathered by part are written as they come, with up to 16 files open in a task. A new star is written the same way. This also holds for the streaming tables that write gathered rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1927 -> 1945 s, shuffle 6.73 -> 6.73 GB, spill 2.80 -> 0.00 GB, read 7.84 -> 7.84 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 908 -> 599 MB; at 6 GB of input CPU 8151 -> 8511 s, shuffle 49.22 -> 49.22 GB, spill 15.77 -> 0.00 GB, read 44.83 -> 44.80 GB, longest task 82 -> 38 s, peak JVM execution memory of a task 1242 -> 1007 MB; with hot keys, at 1 GB of input CPU 2050 -> 1816 s, shuffle 5.99 -> 5.99 GB, spill 3.12 -> 0.00 GB, read 7.61 -> 7.60 GB, longest task 39 -> 25 s, peak JVM execution memory of a task 1174 -> 1174 MB.

@@ -73,7 +73,7 @@ def build_star(spark: SparkSession, star: str, snapshot: str) -> None:
     """Store the star of the normalized tables in the folder ``snapshot``, in place of any that is in ``star``."""
     tables = _snapshot(spark, snapshot)
     for name, build in star_builders(gender_preset=None).items():
-        write_layer(_in_parts(build(tables)), f"{star}/{name}", partition_by=[PART])
+        write_layer(_in_parts(build(tables)).hint("rebalance", PART), f"{star}/{name}", partition_by=[PART], gathered=True)
     _log_step(spark, star, snapshot, True)
 
 

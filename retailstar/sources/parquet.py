@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Stored tables are written once and read over a network: fewer bytes are worth the CPU time.
 COMPRESSION = "zstd"
+# A task that writes rows already gathered by partition keeps up to this many files open.
+OPEN_FILES = 16
 
 
 def _path_part(path: str) -> str:
@@ -35,6 +38,18 @@ def reads_from(df: DataFrame, path: str) -> bool:
     return any(root.startswith(target) or target.startswith(root) for root in _input_roots(df))
 
 
+@contextmanager
+def _open_files(spark: SparkSession, files: int) -> Iterator[None]:
+    """Let each task write up to ``files`` partitions at once; Spark otherwise sorts all its rows by partition first."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, files)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_layer(
     df: DataFrame,
     path: str,
@@ -51,7 +66,8 @@ def write_layer(
       ascending keys, which also tightens each file's min/max statistics.
     - ``partition_by`` writes one folder per value; with ``replace_partitions``
       only the partitions present in ``df`` are replaced. With ``gathered`` the
-      rows of a value are in few tasks already and are written from there.
+      rows of a value are in few tasks already and are written from there, as
+      they come: a task does not hold its rows to sort them.
     """
     if reads_from(df, path):
         raise ValueError(f"refusing to overwrite {path}: the data to write is read from it")
@@ -66,7 +82,8 @@ def write_layer(
         writer = writer.partitionBy(*partition_by)
     if replace_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    with _open_files(df.sparkSession, OPEN_FILES) if gathered else nullcontext():
+        writer.parquet(path)
 
 
 def stored_layer(df: DataFrame, path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from retailstar.sources.csv import CsvDialect, read_csv, write_csv
@@ -119,3 +120,21 @@ def test_landing_twice_leaves_one_exact_copy(spark, data_dir, tmp_path):
         back = read_csv(spark, lake.table(LANDING, name), schema=source.schema)
         assert counts[name] == source.count()
         assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
+
+
+def test_gathered_partitions_are_written_without_a_sort(spark, tmp_path, monkeypatch):
+    """A task that sorts its rows by partition holds them all."""
+    spark.sql(f"CREATE TABLE like_written (id LONG, part LONG) USING parquet PARTITIONED BY (part) LOCATION '{tmp_path}/table'")
+    plans, write = [], DataFrameWriter.parquet
+
+    def planned(writer, path):
+        plans.append(spark.sql("EXPLAIN INSERT INTO like_written SELECT id, id % 20 FROM range(100)").first()[0])
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", planned)
+    rows = spark.range(100).withColumn("part", F.col("id") % 20).coalesce(1)
+    for gathered in (False, True):
+        write_layer(rows, f"{tmp_path}/{gathered}", partition_by=["part"], gathered=gathered)
+        assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/{gathered}").collect())) == [(i, i % 20) for i in range(100)]
+    assert ["Sort" in plan for plan in plans] == [True, False]
+    spark.sql("DROP TABLE like_written")
