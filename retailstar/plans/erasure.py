@@ -15,7 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,15 +99,17 @@ def _erase(spark: SparkSession, lake: Lake, place: Place, customers: DataFrame)
         _empty(spark, copy)
     stored = _read(spark, lake, place)
     marked = _marked(stored, place, customers)
-    total, found = marked.agg(F.count(F.lit(1)), F.count_if("__erase")).first()
-    if found:
-        keep = ~F.col("__erase")
-        rows = marked.where(keep) if place.own else marked.withColumn(place.column, F.when(keep, F.col(place.column)))
-        write_layer(rows.select(*stored.columns), copy)
-        _log_step(spark, lake, place, total, found, False)
-        _put_in_place(spark, lake, place, copy)
-        _log_step(spark, lake, place, total, found, True)
-        _empty(spark, copy)
+    if marked.where("__erase").isEmpty():  # the search ends at the first customer
+        return before or stored.count(), erased
+    counts, keep = Observation(), ~F.col("__erase")
+    marked = marked.observe(counts, F.count(F.lit(1)).alias("total"), F.count_if("__erase").alias("found"))
+    rows = marked.where(keep) if place.own else marked.withColumn(place.column, F.when(keep, F.col(place.column)))
+    write_layer(rows.select(*stored.columns), copy)
+    total, found = counts.get["total"], counts.get["found"]
+    _log_step(spark, lake, place, total, found, False)
+    _put_in_place(spark, lake, place, copy)
+    _log_step(spark, lake, place, total, found, True)
+    _empty(spark, copy)
     return before or total, erased + found
 
 

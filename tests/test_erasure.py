@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from made_up import SCHEMAS, made_up_tables
 from retailstar.plans import erasure, layers
@@ -79,3 +80,19 @@ def test_few_customers_are_found_without_shuffling_all_sales(spark, lake, monkey
     monkeypatch.setattr(erasure, "_marked", planned)
     erasure.erase_customers(spark, lake, spark.createDataFrame([(3,), (7,)], "id int"))
     assert len(plans) == len(erasure.PLACES) and all("BroadcastHashJoin" in plan for plan in plans)
+
+
+def test_a_table_is_read_once_to_count_and_erase(spark, lake, monkeypatch):
+    """Rows read of the sales: a few to find a customer, then all of them once."""
+    place, reads = erasure.PLACES[-1], spark.sparkContext.accumulator(0)
+    columns = spark.read.parquet(lake.table(place.layer, place.table)).columns
+    fact = spark.range(0, 2000, 1, 20).select(*[(F.col("id") % 5 + 1).alias(c) for c in columns])
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(erasure, "_read", lambda *_: fact.mapInArrow(counted, fact.schema))
+    assert erasure._erase(spark, lake, place, spark.range(3, 4)) == (2000, 400)
+    assert reads.value < 2 * 2000
