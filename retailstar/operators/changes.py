@@ -28,13 +28,16 @@ def first_of_range(key: str, keys: int) -> Column:
     return F.col(key) - F.pmod(F.col(key), F.lit(keys))
 
 
-def range_checksums(df: DataFrame, key_range: Column) -> DataFrame:
-    """Rows and an order-independent checksum of each range of keys: key_range, rows, checksum."""
+def rows_and_checksum(df: DataFrame) -> list[Column]:
+    """Aggregates over ``df``: its rows, and a checksum that does not depend on their order (NULL without rows)."""
     columns = [F.col(f"`{c}`") for c in df.columns]
     row = F.xxhash64(*columns, *[c.isNull() for c in columns])  # the hash itself passes over NULLs
-    return df.groupBy(key_range.alias("key_range")).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(row.cast("decimal(38,0)")).alias("checksum")
-    )
+    return [F.count(F.lit(1)).alias("rows"), F.sum(row.cast("decimal(38,0)")).alias("checksum")]
+
+
+def range_checksums(df: DataFrame, key_range: Column) -> DataFrame:
+    """Rows and an order-independent checksum of each range of keys: key_range, rows, checksum."""
+    return df.groupBy(key_range.alias("key_range")).agg(*rows_and_checksum(df))
 
 
 def differing_ranges(old: DataFrame, new: DataFrame, key_range: Column) -> DataFrame:

@@ -81,3 +81,14 @@ def test_discovers_references(spark):
     }
     got = sorted(map(tuple, discover_references(tables).collect()))
     assert got == [("child", "a", "parent", 10, 0, 3, 3), ("child", "id", "parent", 10, 1, 3, 1)]
+
+
+def test_a_first_run_reads_its_source_once(spark, monkeypatch):
+    tables, checked = made_up_tables(random.Random(7)), []
+    tables["provider"] = []
+    checksums = daily._checksums
+    monkeypatch.setattr(daily, "_checksums", lambda source, names: checked.append(sorted(names)) or checksums(source, names))
+    lake = Lake(scratch_path(spark, "lake"))
+    assert len(_written(daily.refresh_changed(spark, _frames(spark, tables), lake))) == 25
+    assert not _written(daily.refresh_changed(spark, _frames(spark, tables), lake))  # an empty table included
+    assert checked == [[], sorted(tables)]
